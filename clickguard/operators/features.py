@@ -18,17 +18,14 @@ from clickguard.operators.stats import approx_column_quantiles, column_quantiles
 
 
 def fill_values(raw: DataFrame, quantiles=FILL_QUANTILES, approximate: bool = False, accuracy: int = 10000) -> dict:
-    """``{column: fill value}`` for the quantile fills (None when a column is all null)."""
+    """``{column: fill value}`` for the quantile fills (None when a column is all null).
+
+    All quantile fills come from one pass over the feature table.
+    """
     cols = list(quantiles)
-    by_q: dict = {}
-    for col_name in cols:
-        by_q.setdefault(quantiles[col_name], []).append(col_name)
-    values = {}
-    for q, group in by_q.items():
-        stats = approx_column_quantiles(raw, group, [q], accuracy) if approximate else column_quantiles(raw, group, [q])
-        for c in group:
-            values[c] = stats[c][float(q)]
-    return values
+    qs = sorted({float(q) for q in quantiles.values()})
+    stats = approx_column_quantiles(raw, cols, qs, accuracy) if approximate else column_quantiles(raw, cols, qs)
+    return {c: stats[c][float(quantiles[c])] for c in cols}
 
 
 def fill_features(raw: DataFrame, fills: dict | None = None, constants=FILL_CONSTANTS,

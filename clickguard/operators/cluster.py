@@ -59,17 +59,11 @@ def _assemble(df: DataFrame, cols) -> DataFrame:
 
 def _nearest(centers: np.ndarray, cols):
     """Column expression: index of the nearest centre (squared distance, ties to the lower index)."""
-    dists = [
+    dists = F.array(*[
         sum((F.col(c) - F.lit(float(centers[j, i]))) ** 2 for i, c in enumerate(cols))
         for j in range(len(centers))
-    ]
-    best = F.lit(0)
-    best_d = dists[0]
-    for j in range(1, len(dists)):
-        closer = dists[j] < best_d
-        best = F.when(closer, F.lit(j)).otherwise(best)
-        best_d = F.when(closer, dists[j]).otherwise(best_d)
-    return best
+    ])
+    return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
 
 def settle(df: DataFrame, cols, centers: np.ndarray, max_rounds: int = MAX_LLOYD_ROUNDS):
@@ -188,11 +182,11 @@ def silhouette(assigned: DataFrame, cols, k: int, key: str = "subscriber_id",
     own_sum = F.lit(0.0)
     for j in range(k):
         own_sum = F.when(F.col("cluster") == j, F.col(f"d{j}")).otherwise(own_sum)
-    a = own_sum / (own_n - 1)
+    a = F.try_divide(own_sum, (own_n - 1).cast("double"))
     others = [F.when((F.col("cluster") != j) & F.lit(sizes.get(j, 0) > 0), F.col(f"d{j}") / F.lit(max(sizes.get(j, 0), 1)))
               for j in range(k)]
     b = F.least(*others) if len(others) > 1 else others[0]
-    s = F.when(own_n <= 1, F.lit(0.0)).otherwise((b - a) / F.greatest(a, b))
+    s = F.when(own_n <= 1, F.lit(0.0)).otherwise(F.try_divide(b - a, F.greatest(a, b)))
     s = F.when(F.greatest(a, b) == 0, F.lit(0.0)).otherwise(s)
     value = totals.agg(F.avg(s)).first()[0]
     base.unpersist()

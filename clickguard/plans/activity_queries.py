@@ -252,3 +252,61 @@ def session_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
     files.write_parquet(sessions.session_measures(pipeline.clean_events(spark, data_dir)), out_dir)
     return spark.read.parquet(out_dir)
 
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) for the queries whose
+# result SQL states exactly; the tests compare each query with its statement.
+
+EVENT_TYPE_COUNTS_SQL = """
+SELECT subject_type, log_name, count(*) AS rows
+FROM activity_log
+GROUP BY subject_type, log_name
+ORDER BY rows DESC, subject_type, log_name
+"""
+
+DISTINCT_EVENT_CATEGORIES_SQL = """
+SELECT subject_type,
+       coalesce(list_sort(list_distinct(list(log_name) FILTER (WHERE log_name IS NOT NULL))), []) AS log_names
+FROM activity_log
+GROUP BY subject_type
+"""
+
+REPEATED_KEY_COUNTS_SQL = """
+SELECT 'activity_log' AS "table", 'id' AS "column", count(*) AS rows,
+       count(DISTINCT id) + max(CASE WHEN id IS NULL THEN 1 ELSE 0 END) AS distinct_values,
+       count(*) - count(DISTINCT id) - max(CASE WHEN id IS NULL THEN 1 ELSE 0 END) AS repeats
+FROM activity_log
+UNION ALL
+SELECT 'activity_log', 'subject_id', count(*),
+       count(DISTINCT subject_id) + max(CASE WHEN subject_id IS NULL THEN 1 ELSE 0 END),
+       count(*) - count(DISTINCT subject_id) - max(CASE WHEN subject_id IS NULL THEN 1 ELSE 0 END)
+FROM activity_log
+UNION ALL
+SELECT 'subscribers', 'email', count(*),
+       count(DISTINCT email) + max(CASE WHEN email IS NULL THEN 1 ELSE 0 END),
+       count(*) - count(DISTINCT email) - max(CASE WHEN email IS NULL THEN 1 ELSE 0 END)
+FROM subscribers
+"""
+
+CREATED_UPDATED_AGREEMENT_SQL = """
+SELECT count(*) AS rows,
+       count(*) FILTER (WHERE try_strptime(created_at, '%Y-%m-%d %H:%M:%S')
+                              = try_strptime(updated_at, '%Y-%m-%d %H:%M:%S')) AS equal_rows,
+       count(*) = count(*) FILTER (WHERE try_strptime(created_at, '%Y-%m-%d %H:%M:%S')
+                                         = try_strptime(updated_at, '%Y-%m-%d %H:%M:%S')) AS all_equal
+FROM activity_log
+"""
+
+EVENT_LOG_PREVIEW_SQL = """
+SELECT * FROM activity_log ORDER BY created_at, id, properties LIMIT 5
+"""
+
+OPENS_CLICKS_FILTER_SQL = """
+SELECT * FROM activity_log WHERE subject_type IN ('opens', 'clicks')
+"""
+
+PARSE_EVENT_TIMES_SQL = """
+SELECT id, strptime(created_at, '%Y-%m-%d %H:%M:%S') AS created_at,
+       strptime(updated_at, '%Y-%m-%d %H:%M:%S') AS updated_at
+FROM activity_log
+"""

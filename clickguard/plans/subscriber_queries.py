@@ -103,3 +103,53 @@ def sample_tier_ranges(spark: SparkSession, data_dir: str, sample: DataFrame | N
     out = sample.where(F.col("tier").isin("low", "mid", "high")).groupBy("tier").agg(
         F.count(F.lit(1)).alias("rows"), F.min("ctor").alias("min_ctor"), F.max("ctor").alias("max_ctor"))
     return out.select("tier", F.col("rows").cast("long"), "min_ctor", "max_ctor")
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) for the queries whose
+# result SQL states exactly; the tests compare each query with its statement.
+
+_CTOR_SQL = """CASE WHEN opens_count = 0 AND clicks_count = 0 THEN NULL
+            WHEN opens_count = 0 THEN 'Infinity'::DOUBLE
+            ELSE clicks_count::DOUBLE / opens_count * 100 END"""
+
+SUBSCRIBER_CTOR_SQL = f"""
+SELECT id, opens_count, clicks_count, {_CTOR_SQL} AS ctor FROM subscribers
+"""
+
+CTOR_TIERS_SQL = f"""
+WITH r AS (SELECT id, {_CTOR_SQL} AS ctor FROM subscribers)
+SELECT id, ctor,
+       CASE WHEN ctor = 0 THEN 'low' WHEN ctor > 0 AND ctor < 65 THEN 'mid' WHEN ctor >= 65 THEN 'high' END AS tier
+FROM r
+"""
+
+DEDUPE_SUBSCRIBERS_BY_EMAIL_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY email ORDER BY id) AS rn FROM subscribers
+) WHERE rn = 1
+"""
+
+ELIGIBLE_SUBSCRIBER_LIST_SQL = f"""
+SELECT id, sent, opens_count, clicks_count, ctor FROM (
+  SELECT *, {_CTOR_SQL} AS ctor FROM subscribers
+) WHERE sent > 0 AND ctor IS NOT NULL
+"""
+
+SUBSCRIBER_METRICS_LONG_SQL = f"""
+WITH e AS (
+  SELECT *, {_CTOR_SQL} AS ctor FROM subscribers
+), k AS (SELECT * FROM e WHERE sent > 0 AND ctor IS NOT NULL)
+SELECT id, 'sent' AS variable, sent::DOUBLE AS value FROM k
+UNION ALL SELECT id, 'opens_count', opens_count::DOUBLE FROM k
+UNION ALL SELECT id, 'clicks_count', clicks_count::DOUBLE FROM k
+UNION ALL SELECT id, 'open_rate', open_rate FROM k
+UNION ALL SELECT id, 'click_rate', click_rate FROM k
+UNION ALL SELECT id, 'ctor', ctor FROM k
+"""
+
+SAMPLE_TIER_COUNTS_SQL = f"""
+WITH d AS (SELECT *, row_number() OVER (PARTITION BY email ORDER BY id) AS rn FROM subscribers),
+e AS (SELECT *, {_CTOR_SQL} AS ctor FROM d WHERE rn = 1)
+SELECT CASE WHEN ctor = 0 THEN 'low' WHEN ctor < 65 THEN 'mid' ELSE 'high' END AS tier, count(*) AS rows
+FROM e WHERE sent > 0 AND ctor IS NOT NULL GROUP BY 1
+"""

@@ -4,14 +4,17 @@ The mail service's payloads are Python ``repr`` text (single quotes, ``None``,
 ``True``, ``False``, ``\\xa0`` escapes), and a small share are JSON. Both are
 read inside the JVM without a Python UDF:
 
-1. ``None``/``True``/``False`` outside quoted strings become ``null``/``true``/
-   ``false``. Each rewrite is one ``regexp_replace`` whose pattern walks
-   whole quoted strings (either quote kind, backslash escapes) so keywords
-   inside text are left alone.
-2. The text is wrapped as a one-element JSON array and parsed by ``from_json``
-   with single quotes and any backslash escape allowed. The wrapping makes a
-   value followed by junk, or a truncated value, fail as a whole, the way a
-   literal parser fails; a valid non-mapping value (``[]``) parses.
+1. ``None``, ``True`` and ``False`` outside quoted strings become JSON
+   ``null`` in one ``regexp_replace``. The pattern walks whole quoted strings
+   (either quote kind, backslash escapes) and runs of other characters with
+   possessive quantifiers, so keywords inside text are left alone and the
+   scan is linear. Only the ids are read from a payload, so the boolean
+   values of other keys need no faithful spelling.
+2. The text is wrapped as a one-element JSON array and parsed once by
+   ``from_json`` with single quotes and any backslash escape allowed. The
+   wrapping makes a value followed by junk, or a truncated value, fail as a
+   whole, the way a literal parser fails. Only when that parse fails is the
+   text parsed again, to tell a valid non-mapping value (``[]``) from junk.
 3. Ids are read as strings: a quoted id comes out as given, a bare integer as
    its decimal digits, so 18-digit ids never pass through a double.
 """
@@ -21,56 +24,63 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The three Python keywords that differ from JSON, with their JSON spelling.
-PYTHON_KEYWORDS = {"None": "null", "True": "true", "False": "false"}
+# Python literal keywords that JSON spells differently; all three read as null.
+PYTHON_KEYWORDS = ("None", "True", "False")
 
-# Quoted strings of either kind, with backslash escapes, matched possessively.
-_QUOTED = r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+\""""
+# Quoted strings of either kind with backslash escapes, matched possessively.
+_QUOTED = r"""'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+\""""
+
+# From the end of the previous match: skip quoted strings and runs of characters
+# that cannot start a keyword, then match one keyword.
+_KEYWORD_PATTERN = r"\G((?:" + _QUOTED + r"|[^'\"NTF]++)*+)(?:" + "|".join(PYTHON_KEYWORDS) + ")"
 
 PAYLOAD_KEYS = ("campaign_id", "automation_id")
 
 _JSON_OPTIONS = {"allowBackslashEscapingAnyCharacter": "true", "allowSingleQuotes": "true"}
 
 
-def _keyword_pattern(word: str) -> str:
-    # From the end of the previous match, skip quoted strings and any character
-    # other than a quote or the keyword's first letter, then match the keyword.
-    return r"\G((?:" + _QUOTED + r"|[^'\"" + word[0] + r"])*+)" + word
+def python_literal_to_json(text: Column) -> Column:
+    """Rewrite ``None``/``True``/``False`` outside quoted strings as JSON ``null``."""
+    return F.regexp_replace(text, _KEYWORD_PATTERN, "$1null")
 
 
-def python_literal_to_json(text: Column) -> Column:
-    """Rewrite Python keywords outside quoted strings to their JSON spelling."""
-    out = text
-    for word, json_word in PYTHON_KEYWORDS.items():
-        out = F.regexp_replace(out, _keyword_pattern(word), "$1" + json_word)
-    return out
+def _wrapped(text: Column) -> Column:
+    return F.concat(F.lit("["), python_literal_to_json(text), F.lit("]"))
+
+
+def _maps_type(keys) -> str:
+    return "array<struct<" + ",".join(f"`{k}`:string" for k in keys) + ">>"
+
+
+def _ids_from(maps: Column, wrapped: Column, keys) -> list:
+    """Id columns and ``parse_ok`` from a parsed ``maps`` column and the wrapped text."""
+    single = F.size(maps) == 1
+    # Re-parsed only for rows that are not a single mapping (rare).
+    any_value = F.from_json(wrapped, "array<string>", _JSON_OPTIONS)
+    parse_ok = F.when(maps.isNotNull(), single).otherwise(F.coalesce(F.size(any_value) == 1, F.lit(False)))
+    return [F.when(single, F.element_at(maps, 1)[k]).alias(k) for k in keys] + [parse_ok.alias("parse_ok")]
 
 
 def payload_ids(text: Column, keys: tuple[str, ...] = PAYLOAD_KEYS) -> Column:
-    """Struct of the top-level ``keys`` (as strings) plus ``parse_ok``.
+    """Struct of the top-level ``keys`` (as strings) plus ``parse_ok``, as one expression.
 
     A key is null when absent, null-valued, only nested, or when the payload
     is not a mapping. ``parse_ok`` is false when the text is neither a Python
-    literal nor JSON; all keys are then null. Null text counts as unparsable.
+    literal nor JSON; all keys are then null. Prefer ``with_payload_ids`` on a
+    DataFrame, which parses each payload once.
     """
-    wrapped = F.concat(F.lit("["), python_literal_to_json(text), F.lit("]"))
-    struct_type = "array<struct<" + ",".join(f"`{k}`:string" for k in keys) + ">>"
-    as_maps = F.from_json(wrapped, struct_type, _JSON_OPTIONS)
-    # Only needed when the payload is not a mapping: does it parse at all?
-    as_values = F.from_json(wrapped, "array<string>", _JSON_OPTIONS)
-    first = F.element_at(as_maps, 1)
-    parse_ok = F.coalesce(
-        F.when(F.size(as_maps) == 1, F.lit(True)),
-        F.when(as_maps.isNull() & (F.size(as_values) == 1), F.lit(True)),
-        F.lit(False),
-    )
-    fields = [F.when(F.size(as_maps) == 1, first[k]).alias(k) for k in keys]
-    return F.struct(*fields, parse_ok.alias("parse_ok"))
+    wrapped = _wrapped(text)
+    maps = F.from_json(wrapped, _maps_type(keys), _JSON_OPTIONS)
+    return F.struct(*_ids_from(maps, wrapped, keys))
 
 
 def with_payload_ids(df, column: str = "properties", keys: tuple[str, ...] = PAYLOAD_KEYS):
-    """Add the payload's top-level ids and ``parse_ok`` as columns."""
-    ids = payload_ids(F.col(column), keys)
-    return df.withColumn("_payload", ids).select(
-        *df.columns, *[F.col("_payload")[k].alias(k) for k in keys], F.col("_payload.parse_ok").alias("parse_ok")
-    )
+    """Add the payload's top-level ids and ``parse_ok`` as columns, parsing each payload once.
+
+    The normalised text and the parsed mappings are separate projections, so
+    the optimizer keeps each expensive expression evaluated once per row.
+    """
+    cols = list(df.columns)
+    step = df.select(*cols, _wrapped(F.col(column)).alias("_pj"))
+    step = step.select(*cols, "_pj", F.from_json(F.col("_pj"), _maps_type(keys), _JSON_OPTIONS).alias("_pm"))
+    return step.select(*cols, *_ids_from(F.col("_pm"), F.col("_pj"), keys))

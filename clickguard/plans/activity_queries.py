@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickguard.functions.columns import parse_time, parse_time_strict
-from clickguard.functions.payload import payload_ids
+from clickguard.functions.payload import with_payload_ids
 from clickguard.operators import clean, profile, sessions
 from clickguard.plans import pipeline
 from clickguard.sources import files, tables
@@ -32,11 +32,12 @@ def distinct_event_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stage_rows(log: DataFrame) -> DataFrame:
-    """Every log row tagged with the cleaning stages it survives."""
-    ids = payload_ids(F.col("properties"))
+    """Every log row tagged with the cleaning stages it survives (only open/click payloads are parsed)."""
     is_oc = F.col("subject_type").isin(*clean.OPEN_CLICK_TYPES)
-    campaign = is_oc & F.coalesce(ids["parse_ok"] & ids["campaign_id"].isNotNull(), F.lit(False))
-    return log.select("subscriber_id", is_oc.alias("_oc"), F.when(is_oc, campaign).otherwise(False).alias("_cmp"))
+    parsed = with_payload_ids(log.select("subscriber_id", "subject_type",
+                                         F.when(is_oc, F.col("properties")).alias("properties")))
+    campaign = is_oc & F.coalesce(F.col("parse_ok") & F.col("campaign_id").isNotNull(), F.lit(False))
+    return parsed.select("subscriber_id", is_oc.alias("_oc"), campaign.alias("_cmp"))
 
 
 def _stage_counts(log: DataFrame, distinct_fn) -> DataFrame:
@@ -129,15 +130,14 @@ def created_updated_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts for each cleaning condition, to check the filters against their predicates."""
     log = pipeline.activity_log(spark, data_dir)
-    ids = payload_ids(F.col("properties"))
+    parsed = with_payload_ids(log.select("subject_type", "properties"))
     is_oc = F.col("subject_type").isin(*clean.OPEN_CLICK_TYPES)
-    parsed = log.select(is_oc.alias("_oc"), ids.alias("_ids"))
     return parsed.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if("_oc").alias("open_click_rows"),
-        F.count_if(F.col("_oc") & F.col("_ids.campaign_id").isNotNull()).alias("campaign_rows"),
-        F.count_if(F.col("_oc") & F.col("_ids.automation_id").isNotNull()).alias("automation_rows"),
-        F.count_if(~F.col("_ids.parse_ok")).alias("unparsable_rows"),
+        F.count_if(is_oc).alias("open_click_rows"),
+        F.count_if(is_oc & F.col("campaign_id").isNotNull()).alias("campaign_rows"),
+        F.count_if(is_oc & F.col("automation_id").isNotNull()).alias("automation_rows"),
+        F.count_if(~F.col("parse_ok")).alias("unparsable_rows"),
     )
 
 
@@ -169,9 +169,8 @@ def subscriber_activity_lookup(spark: SparkSession, data_dir: str, subscriber_id
 def extract_payload_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """campaign_id and automation_id read from every raw payload, with a parse flag."""
     log = pipeline.activity_log(spark, data_dir)
-    ids = payload_ids(F.col("properties"))
-    return log.select("id", "subject_type", ids.alias("_ids")).select(
-        "id", "subject_type", "_ids.campaign_id", "_ids.automation_id", "_ids.parse_ok")
+    return with_payload_ids(log.select("id", "subject_type", "properties")).select(
+        "id", "subject_type", "campaign_id", "automation_id", "parse_ok")
 
 
 def opens_clicks_filter(spark: SparkSession, data_dir: str, types=clean.OPEN_CLICK_TYPES) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.functions.payload import payload_ids
+from clickguard.functions.payload import with_payload_ids
 from clickguard.operators import sessions
 from clickguard.plans import activity_queries as aq
 from clickguard.plans import feature_queries as fq
@@ -53,12 +53,12 @@ def _gap_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit of the raw log before feature building, as one long table."""
     log = pipeline.activity_log(spark, data_dir)
-    ids = log.select("subject_type", payload_ids(F.col("properties")).alias("_i"))
+    ids = with_payload_ids(log.select("subject_type", "properties"))
     payload = ids.groupBy("subject_type").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("_i.campaign_id").isNotNull()).alias("with_campaign_id"),
-        F.count_if(F.col("_i.automation_id").isNotNull()).alias("with_automation_id"),
-        F.count_if(~F.col("_i.parse_ok")).alias("unparsable"),
+        F.count_if(F.col("campaign_id").isNotNull()).alias("with_campaign_id"),
+        F.count_if(F.col("automation_id").isNotNull()).alias("with_automation_id"),
+        F.count_if(~F.col("parse_ok")).alias("unparsable"),
     )
     parts = [
         _rows(aq.event_type_counts(spark, data_dir), "event_types",

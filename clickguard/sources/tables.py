@@ -65,13 +65,36 @@ SCHEMAS = {
 }
 
 
+# Columns whose hash spreads a table's rows evenly (no hot key among them).
+SPREAD_KEYS = {
+    "subscribers": ("id",),
+    "activity_log": ("id",),
+    "subscriber_pages": ("request_cursor", "fetched_at"),
+    "activity_pages": ("subscriber_id", "page", "fetched_at"),
+}
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame, keys) -> DataFrame:
+    """Hash-spread a scan that yields fewer tasks than the cluster has cores.
+
+    A table stored as one large row group scans in one task, leaving the
+    payload parsing single-threaded. Large tables split into many tasks on
+    their own, so this never adds a shuffle to them.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, spread_small: bool = True) -> DataFrame:
     """Read one of the input tables from ``base_dir`` with its explicit schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return spread(df, SPREAD_KEYS[name]) if spread_small else df
 
 
 def read_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:

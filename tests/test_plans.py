@@ -2,22 +2,37 @@
 
 from __future__ import annotations
 
-from clickguard.operators import sessions
-from clickguard.plans import pipeline
+from clickguard.operators import clean, sessions
+from clickguard.sources import tables
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _events(spark, folder):
+    # A large table scans in many tasks, so it is read without the small-table spread.
+    return clean.clean_events(tables.read_table(spark, folder, "activity_log", spread_small=False))
+
+
 def test_session_and_subscriber_work_share_one_event_shuffle(spark, sf001):
-    plan = _plan(sessions.raw_features(pipeline.clean_events(spark, sf001)))
+    plan = _plan(sessions.raw_features(_events(spark, sf001)))
     # One exchange hashes events on the session key; the other carries session rows to the subscriber roll-up.
     assert plan.count("Exchange hashpartitioning") == 2
     assert "hashpartitioning(subscriber_id#" in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_scan_reads_only_needed_columns_and_pushes_the_type_filter(spark, sf001):
-    plan = _plan(pipeline.clean_events(spark, sf001))
-    assert "PushedFilters: [In(subject_type, [clicks,opens])]" in plan or "In(subject_type" in plan
+    plan = _plan(_events(spark, sf001))
+    assert "In(subject_type" in plan
     assert "log_name" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_spread_only_when_the_scan_is_narrow(spark, sf001):
+    raw = tables.read_table(spark, sf001, "activity_log", spread_small=False)
+    wide = raw.repartition(spark.sparkContext.defaultParallelism * 2)
+    assert tables.spread(wide, ("id",)) is wide
+    if raw.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        spread = tables.spread(raw, ("id",))
+        assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+        assert "In(subject_type" in _plan(clean.keep_event_types(spread))

@@ -77,10 +77,16 @@ def payload_ids(text: Column, keys: tuple[str, ...] = PAYLOAD_KEYS) -> Column:
 def with_payload_ids(df, column: str = "properties", keys: tuple[str, ...] = PAYLOAD_KEYS):
     """Add the payload's top-level ids and ``parse_ok`` as columns, parsing each payload once.
 
-    The normalised text and the parsed mappings are separate projections, so
-    the optimizer keeps each expensive expression evaluated once per row.
+    The parsed mapping comes out of a generator (``explode_outer`` of the
+    one-element array), so a later filter on the ids cannot be pushed below
+    it with the parse copied into the condition: every payload is normalised
+    and parsed exactly once. The wrapped array holds one mapping or fails as a
+    whole, so the generator yields exactly one row per input row.
     """
     cols = list(df.columns)
-    step = df.select(*cols, _wrapped(F.col(column)).alias("_pj"))
-    step = step.select(*cols, "_pj", F.from_json(F.col("_pj"), _maps_type(keys), _JSON_OPTIONS).alias("_pm"))
-    return step.select(*cols, *_ids_from(F.col("_pm"), F.col("_pj"), keys))
+    parsed = F.from_json(_wrapped(F.col(column)), _maps_type(keys), _JSON_OPTIONS)
+    step = df.select(*cols, F.explode_outer(parsed).alias("_m"))
+    # Only rows that are not a single mapping pay for the second, validity-only parse.
+    fallback = F.coalesce(F.size(F.from_json(_wrapped(F.col(column)), "array<string>", _JSON_OPTIONS)) == 1, F.lit(False))
+    parse_ok = F.when(F.col("_m").isNotNull(), F.lit(True)).otherwise(fallback)
+    return step.select(*cols, *[F.col("_m")[k].alias(k) for k in keys], parse_ok.alias("parse_ok"))

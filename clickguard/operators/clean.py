@@ -53,6 +53,29 @@ def clean_events(log: DataFrame, types=OPEN_CLICK_TYPES) -> DataFrame:
     return _to_clean(open_click_payloads(log, types))
 
 
+def cleaning_outcomes(log: DataFrame, types=OPEN_CLICK_TYPES) -> DataFrame:
+    """Every open/click row's cleaning outcome in one pass: ``outcome`` is 'clean',
+    'quarantine' (payload does not parse) or 'dropped' (no campaign id).
+
+    Clean rows carry the clean event columns; quarantined rows their id and
+    payload. Writing this once, partitioned by ``outcome``, produces both the
+    event table and the quarantine without parsing the log twice.
+    """
+    parsed = open_click_payloads(log, types)
+    outcome = (F.when(~F.col("parse_ok"), F.lit("quarantine"))
+               .when(F.col("campaign_id").isNotNull(), F.lit("clean")).otherwise(F.lit("dropped")))
+    is_clean = outcome == "clean"
+    return parsed.where(outcome != "dropped").select(
+        outcome.alias("outcome"),
+        "id",
+        "subscriber_id",
+        F.col("campaign_id").alias("email_id"),
+        "subject_type",
+        F.when(is_clean, parse_time_strict(F.col("created_at"), F.col("id"), "created_at")).alias("event_time"),
+        F.when(~is_clean, F.col("properties")).alias("properties"),
+    )
+
+
 def clean_and_quarantine(log: DataFrame, types=OPEN_CLICK_TYPES) -> tuple[DataFrame, DataFrame]:
     """Clean events plus the quarantined open/click rows whose payload does not parse."""
     parsed = open_click_payloads(log, types)

@@ -179,17 +179,22 @@ def opens_clicks_filter(spark: SparkSession, data_dir: str, types=clean.OPEN_CLI
 
 
 def clean_activity_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean campaign opens and clicks, written with a quarantine table of unparsable payloads.
+    """Clean campaign opens and clicks, written with a quarantine of unparsable payloads.
 
-    Writes ``events`` and ``quarantine`` parquet tables under ``out_dir`` (by
-    default a fresh folder in the shared work folder) and returns the clean
-    events read back.
+    One pass over the log writes a table partitioned by outcome under
+    ``out_dir`` (default: a fresh work folder): ``outcome=clean`` is the event
+    table, ``outcome=quarantine`` the rows whose payload does not parse, with
+    their id. Returns the clean events read back.
     """
     out_dir = out_dir or work_dir(spark, "clean_activity_log")
-    events, quarantine = clean.clean_and_quarantine(pipeline.activity_log(spark, data_dir))
-    files.write_parquet(quarantine, f"{out_dir}/quarantine")
-    files.write_parquet(events, f"{out_dir}/events")
-    return spark.read.parquet(f"{out_dir}/events")
+    outcomes = clean.cleaning_outcomes(pipeline.activity_log(spark, data_dir))
+    files.write_parquet(outcomes, out_dir, partition_by=["outcome"])
+    return spark.read.parquet(f"{out_dir}/outcome=clean").select(*clean.CLEAN_EVENT_COLUMNS)
+
+
+def clean_activity_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantined rows written by ``clean_activity_log`` into ``out_dir``."""
+    return spark.read.parquet(f"{out_dir}/outcome=quarantine").select("id", "subscriber_id", "subject_type", "properties")
 
 
 def parse_event_times(spark: SparkSession, data_dir: str) -> DataFrame:

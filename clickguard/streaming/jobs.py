@@ -70,18 +70,18 @@ def _log_in_file_order(spark: SparkSession, data_dir: str) -> tuple[DataFrame, o
 def stream_clean_events(spark: SparkSession, data_dir: str, root: str, chunks: int = 4) -> DataFrame:
     """Clean the activity log as it arrives; returns the clean event table after the last batch.
 
-    Writes ``events`` and ``quarantine`` (rows whose payload does not parse).
+    Each batch is parsed once and written partitioned by outcome:
+    ``cleaned/outcome=clean`` holds the events, ``cleaned/outcome=quarantine``
+    the rows whose payload does not parse.
     """
     log, order = _log_in_file_order(spark, data_dir)
     phases = _Phases(spark, log, order, root, chunks)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        events, quarantine = clean.clean_and_quarantine(batch)
-        write_batch(events, f"{root}/events", batch_id)
-        write_batch(quarantine, f"{root}/quarantine", batch_id)
+        write_batch(clean.cleaning_outcomes(batch), f"{root}/cleaned", batch_id, ("outcome",))
 
     phases.run(tables.ACTIVITY_LOG_SCHEMA, process, "clean_events")
-    return spark.read.parquet(f"{root}/events").drop("batch_id")
+    return spark.read.parquet(f"{root}/cleaned").where(F.col("outcome") == "clean").select(*clean.CLEAN_EVENT_COLUMNS)
 
 
 def _feature_stream(spark: SparkSession, data_dir: str, root: str, chunks: int, after_batch=None) -> None:

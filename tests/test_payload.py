@@ -70,3 +70,15 @@ def test_whole_table_matches_python_parse(spark, odd):
     rows = aq.extract_payload_ids(spark, odd).collect()
     got = Counter((r["id"], r["campaign_id"], r["automation_id"], r["parse_ok"]) for r in rows)
     assert got == expected
+
+
+def test_clean_log_writes_events_and_quarantine_once(spark, odd, tmp_path):
+    from clickguard.operators import clean
+    from clickguard.sources import tables
+    out = str(tmp_path / "clean")
+    events = aq.clean_activity_log(spark, odd, out)
+    want_events, want_quarantine = clean.clean_and_quarantine(tables.read_activity_log(spark, odd))
+    assert Counter(map(tuple, events.collect())) == Counter(map(tuple, want_events.collect()))
+    quarantined = aq.clean_activity_quarantine(spark, out)
+    assert Counter(map(tuple, quarantined.collect())) == Counter(map(tuple, want_quarantine.collect()))
+    assert quarantined.count() >= 1

@@ -27,7 +27,7 @@ def test_stream_clean_events_equals_batch(spark, odd, tmp_path):
     # Two runs over the same checkpoint: the second started where the first stopped.
     commits = os.listdir(f"{root}/checkpoint/commits")
     assert len([c for c in commits if not c.startswith(".")]) >= 2
-    quarantined = spark.read.parquet(f"{root}/quarantine").count()
+    quarantined = spark.read.parquet(f"{root}/cleaned").where("outcome = 'quarantine'").count()
     assert quarantined == clean.clean_and_quarantine(tables.read_activity_log(spark, odd))[1].count()
 
 

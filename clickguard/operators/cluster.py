@@ -4,12 +4,16 @@ Scaling is column arithmetic with exact quantiles (MLlib's ``RobustScaler``
 does not centre by default and zeroes a column whose IQR is 0; here an IQR of
 0 is replaced by 1, so a near-constant column keeps its shape).
 
-Clustering uses MLlib ``KMeans`` once per seed on a cached feature vector
-column and keeps the start with the lowest within-cluster sum of squares.
-After the fit, a distributed Lloyd check reassigns rows to the nearest mean
-of their cluster until nothing moves, so every returned clustering is a fixed
-point: non-empty clusters, each row in the cluster with the nearest centre
-(ties to the lower number). Only k centres ever reach the driver.
+Clustering runs several seeded starts and keeps the one with the lowest
+within-cluster sum of squares. MLlib's ``KMeans`` fits one start per call, and
+each of its iterations is a job, so ten starts cost ten times the jobs.
+``batched_kmeans`` instead runs all starts together: k-means++ seeding draws
+one centre per start per pass (a seeded weighted draw, as one aggregate), and
+each Lloyd iteration assigns every row for every start and aggregates the new
+means in one job. A start stops when no row changes cluster, which makes it a
+fixed point: non-empty clusters, each row in the cluster with the nearest
+centre (ties to the lower number). Only k centres per start reach the driver.
+``fit_kmeans_mllib`` keeps the MLlib path for comparison.
 
 The mean silhouette is computed exactly with Euclidean (not squared)
 distances. Distances are summed block against block inside tasks: the rows
@@ -109,7 +113,7 @@ def wcss(df: DataFrame, cols, centers: np.ndarray) -> float:
     return float(assigned.agg(F.sum(sq)).first()[0] or 0.0)
 
 
-def fit_kmeans(scaled: DataFrame, cols, k: int = 2, seeds=DEFAULT_SEEDS, max_iter: int = 300, parallel: int = 4) -> dict:
+def fit_kmeans_mllib(scaled: DataFrame, cols, k: int = 2, seeds=DEFAULT_SEEDS, max_iter: int = 300, parallel: int = 10) -> dict:
     """Best of several seeded k-means starts: ``{'k', 'seed', 'centers', 'wcss', 'sizes'}``.
 
     ``scaled`` should be cached by the caller; the starts run as concurrent
@@ -133,6 +137,122 @@ def fit_kmeans(scaled: DataFrame, cols, k: int = 2, seeds=DEFAULT_SEEDS, max_ite
     return min(fits, key=lambda f: (f["wcss"], f["seed"]))
 
 
+_UNIT = float(2 ** 53)
+
+
+def _uniform(seed, step: int, key: str):
+    """Seeded uniform in (0, 1) per row, from a hash of the seed, the step and the row key."""
+    h = F.pmod(F.xxhash64(seed, F.lit(int(step)), F.col(key)), F.lit(2 ** 53))
+    return (h.cast("double") + F.lit(0.5)) / F.lit(_UNIT)
+
+
+def _distances(centers, x):
+    """Squared distances from point ``x`` (array) to each centre of ``centers`` (array of arrays)."""
+    return F.transform(centers, lambda c: F.aggregate(
+        F.zip_with(c, x, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v))
+
+
+def _nearest_index(dists):
+    """0-based index of the smallest distance (ties to the lower index)."""
+    return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
+
+
+def _per_start(data: DataFrame, cols, seeds, center_sets: list) -> DataFrame:
+    """One row per (data row, start) with the point as an array and each start's centre sets.
+
+    ``center_sets`` are lists (one per start, in ``seeds`` order) of centre
+    arrays; they enter the plan as literals, so the expression size does not
+    grow with k or with the number of starts.
+    """
+    point = F.array(*[F.col(c).cast("double") for c in cols])
+    idx = F.explode(F.sequence(F.lit(0), F.lit(len(seeds) - 1))).alias("_i")
+    rows = data.select(*data.columns, point.alias("_x"), idx)
+    out = rows.withColumn("_seed", F.element_at(F.array(*[F.lit(int(sd)) for sd in seeds]), F.col("_i") + 1))
+    for n, sets in enumerate(center_sets):
+        lit = F.array(*[F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in cs]) for cs in sets])
+        out = out.withColumn(f"_c{n}", F.element_at(lit, F.col("_i") + 1))
+    return out
+
+
+def _kmeanspp_init(data: DataFrame, cols, k: int, seeds, key: str) -> dict:
+    """k-means++ seeding for every start at once: one aggregate job per centre."""
+    centers = {sd: [] for sd in seeds}
+    for step in range(k):
+        if step == 0:
+            base = _per_start(data, cols, seeds, [])
+            race = _uniform(F.col("_seed"), 0, key)
+        else:
+            base = _per_start(data, cols, seeds, [[centers[sd] for sd in seeds]])
+            d2 = F.array_min(_distances(F.col("_c0"), F.col("_x")))
+            # Exponential race: the smallest -log(u)/d2 is drawn with probability proportional to d2.
+            race = F.when(d2 > 0, -F.log(_uniform(F.col("_seed"), step, key)) / d2)
+        rows = base.groupBy("_seed").agg(F.min_by("_x", race).alias("_p")).collect()
+        chosen = {r["_seed"]: r["_p"] for r in rows}
+        for sd in seeds:
+            # Fewer distinct points than k repeats the last centre; that start then ends invalid.
+            point = chosen.get(sd) or centers[sd][-1]
+            centers[sd].append([float(v) for v in point])
+    return {sd: np.array(c) for sd, c in centers.items()}
+
+
+def batched_kmeans(scaled: DataFrame, cols, k: int = 2, seeds=DEFAULT_SEEDS, key: str = "subscriber_id",
+                   max_iter: int = 300) -> dict:
+    """Best of several seeded k-means starts, all run together; see the module notes.
+
+    Returns ``{'k', 'seed', 'centers', 'wcss', 'sizes'}`` of the start with the
+    lowest within-cluster sum of squares among the valid (converged,
+    non-empty) ones.
+    """
+    cols = list(cols)
+    complete = F.greatest(*[F.col(c).isNull() for c in cols]) == F.lit(False)
+    data = scaled.select(key, *cols).where(complete).cache()
+    seeds = list(seeds)
+    current = _kmeanspp_init(data, cols, k, seeds, key)
+    previous = dict(current)
+    started = set()
+    active = list(seeds)
+    done = {}
+    for _ in range(max_iter):
+        if not active:
+            break
+        rows_in = _per_start(data, cols, active, [[current[sd] for sd in active], [previous[sd] for sd in active]])
+        now_d = _distances(F.col("_c0"), F.col("_x"))
+        now = _nearest_index(now_d)
+        before = _nearest_index(_distances(F.col("_c1"), F.col("_x")))
+        scored = rows_in.select("_seed", "_x", now.alias("cluster"), (now != before).alias("_moved"),
+                                F.element_at(now_d, now + 1).alias("_d2"))
+        rows = scored.groupBy("_seed", "cluster").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if("_moved").alias("moved"), F.sum("_d2").alias("d2"),
+            *[F.avg(F.element_at("_x", i + 1)).alias(f"m{i}") for i in range(len(cols))]).collect()
+        stats = {sd: {"means": np.full((k, len(cols)), np.nan), "sizes": np.zeros(k, dtype=np.int64), "moved": 0,
+                      "wcss": 0.0} for sd in active}
+        for r in rows:
+            st = stats[r["_seed"]]
+            st["sizes"][r["cluster"]] = r["n"]
+            st["means"][r["cluster"]] = [r[f"m{i}"] for i in range(len(cols))]
+            st["moved"] += r["moved"]
+            st["wcss"] += r["d2"] or 0.0
+        still = []
+        for sd in active:
+            st = stats[sd]
+            if (st["sizes"] == 0).any():
+                continue
+            if sd in started and st["moved"] == 0:
+                done[sd] = {"k": k, "seed": sd, "centers": current[sd], "sizes": st["sizes"], "wcss": float(st["wcss"])}
+                continue
+            started.add(sd)
+            previous[sd], current[sd] = current[sd], st["means"]
+            still.append(sd)
+        active = still
+    data.unpersist()
+    if not done:
+        raise RuntimeError(f"no valid {k}-means clustering found from {len(seeds)} starts")
+    return min(done.values(), key=lambda f: (f["wcss"], f["seed"]))
+
+
+fit_kmeans = batched_kmeans
+
+
 def assign(scaled: DataFrame, cols, centers: np.ndarray) -> DataFrame:
     """Add ``cluster``: the nearest centre's index (ties to the lower index)."""
     return scaled.withColumn("cluster", _nearest(centers, list(cols)).cast("int"))
@@ -214,39 +334,21 @@ def cluster_profile(df: DataFrame, label: str, features) -> DataFrame:
         F.count(F.lit(1)).alias("subscribers"), *[F.bround(F.avg(c), 4).alias(c) for c in features])
 
 
-def sweep_kmeans(scaled: DataFrame, cols, ks=range(2, 11), seeds=DEFAULT_SEEDS, parallel: int = 8,
+def sweep_kmeans(scaled: DataFrame, cols, ks=range(2, 11), seeds=DEFAULT_SEEDS, parallel: int = 4,
                  with_silhouette: bool = True, key: str = "subscriber_id") -> list[dict]:
-    """Best-of-seeds k-means for every k, fitted once per (k, seed), with WCSS and silhouette.
+    """Best-of-seeds k-means for every k, with WCSS and (optionally) the exact silhouette.
 
-    All fits run as concurrent Spark jobs on the cached ``scaled`` input;
-    each k's best start gives both the elbow figure and the silhouette.
+    Each k runs its starts together (``batched_kmeans``); the ks run as
+    concurrent Spark jobs on the cached ``scaled`` input. Each k's best start
+    gives both its elbow figure and its silhouette.
     """
     cols = list(cols)
-    data = _assemble(scaled.select(*cols), cols).cache()
-
-    def one(task):
-        k, seed = task
-        model = KMeans(k=k, seed=seed, maxIter=300, tol=1e-6, featuresCol="_features",
-                       predictionCol="_cluster", initMode="k-means||").fit(data)
-        centers, sizes, valid = settle(scaled, cols, np.array(model.clusterCenters()))
-        if not valid:
-            return None
-        return {"k": k, "seed": seed, "centers": centers, "sizes": sizes, "wcss": wcss(scaled, cols, centers)}
-
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        fits = [f for f in pool.map(one, [(k, s) for k in ks for s in seeds]) if f is not None]
-    data.unpersist()
-    best = {}
-    for f in fits:
-        if f["k"] not in best or (f["wcss"], f["seed"]) < (best[f["k"]]["wcss"], best[f["k"]]["seed"]):
-            best[f["k"]] = f
-    missing = [k for k in ks if k not in best]
-    if missing:
-        raise RuntimeError(f"no valid k-means clustering found for k in {missing}")
+        fits = list(pool.map(lambda k: batched_kmeans(scaled, cols, k, seeds, key), list(ks)))
     results = []
-    for k in ks:
-        fit = dict(best[k])
+    for fit in fits:
+        fit = dict(fit)
         if with_silhouette:
-            fit["silhouette"] = silhouette(assign(scaled, cols, fit["centers"]), cols, k, key)
+            fit["silhouette"] = silhouette(assign(scaled, cols, fit["centers"]), cols, fit["k"], key)
         results.append(fit)
     return results

@@ -2,14 +2,17 @@
 
 Spark's exact ``percentile`` aggregate merges every distinct value into a
 single buffer, which does not survive a billion-row column. ``exact_quantiles``
-instead runs two distributed passes:
+instead runs distributed passes whose results are a few rows per group:
 
 1. per group, the row count and ``percentile_approx`` values just below and
    just above each wanted quantile (a bracket that must contain the exact
    order statistics);
-2. per group and quantile, the number of values below the bracket and the
-   distinct values inside it with their counts (a few per group, since the
-   bracket spans a tiny rank range).
+2. per group and quantile, the number of values below and inside the
+   bracket. While a bracket still holds more than ``MAX_BRACKET_ROWS`` rows
+   (very large groups), a 64-point sketch over the bracket's rows alone
+   narrows it about thirty-fold and the counts are taken again;
+3. the distinct values inside each bracket with their counts, now a bounded
+   number per group and quantile.
 
 The driver then reads the exact order statistics off those counts and
 interpolates linearly at position ``q * (n - 1)`` of the sorted non-null
@@ -30,6 +33,10 @@ from pyspark.sql import types as T
 # Relative rank accuracy of the sketch used to bracket exact quantiles.
 _SKETCH_ACCURACY = 20000
 _BRACKET_MARGIN = 4.0 / _SKETCH_ACCURACY
+# Largest bracket whose distinct values are brought to the driver.
+MAX_BRACKET_ROWS = 50_000
+_GRID = 64
+_MAX_ROUNDS = 8
 
 
 def _group_key(row, group_cols):
@@ -77,15 +84,16 @@ def exact_quantiles(long_df: DataFrame, group_cols: list[str], value_col: str, q
             brackets.append((*key, q, n, lo_v, hi_v))
     if not brackets:
         return result
+    brackets = _narrow(spark, data, group_cols, brackets)
     missed = _refine(spark, data, group_cols, brackets, result)
     if missed:
         wide = [(*b[:-2], float("-inf"), float("inf")) for b in missed]
-        still = _refine(spark, data, group_cols, wide, result)
+        still = _refine(spark, data, group_cols, _narrow(spark, data, group_cols, wide), result)
         assert not still, "exact quantile refinement failed"
     return result
 
 
-def _refine(spark, data, group_cols, brackets, result):
+def _bracket_frame(spark, data, group_cols, brackets):
     schema = T.StructType(
         [data.schema[c] for c in group_cols]
         + [T.StructField("_q", T.DoubleType()), T.StructField("_n", T.LongType()),
@@ -93,8 +101,59 @@ def _refine(spark, data, group_cols, brackets, result):
     )
     # One row per group and quantile: its size is fixed by the caller, so broadcasting it is safe.
     br = spark.createDataFrame(brackets, schema)
-    joined = data.where(F.col("_v").isNotNull()).join(F.broadcast(br), group_cols if group_cols else F.lit(True))
-    side = F.when(F.col("_v") < F.col("_lo"), F.lit(-1)).when(F.col("_v") > F.col("_hi"), F.lit(1)).otherwise(F.lit(0))
+    return data.where(F.col("_v").isNotNull()).join(F.broadcast(br), group_cols)
+
+
+def _side():
+    return F.when(F.col("_v") < F.col("_lo"), F.lit(-1)).when(F.col("_v") > F.col("_hi"), F.lit(1)).otherwise(F.lit(0))
+
+
+def _narrow(spark, data, group_cols, brackets):
+    """Shrink brackets holding more than ``MAX_BRACKET_ROWS`` rows with sketches of their rows only."""
+    g = len(group_cols)
+    if all(b[g + 1] <= MAX_BRACKET_ROWS for b in brackets):
+        # No bracket can hold more rows than its whole group.
+        return brackets
+    for _ in range(_MAX_ROUNDS):
+        joined = _bracket_frame(spark, data, group_cols, brackets)
+        counts = joined.groupBy(*group_cols, "_q", _side().alias("_side")).count().collect()
+        below, inside = defaultdict(int), defaultdict(int)
+        for row in counts:
+            k = (_group_key(row, group_cols), row["_q"])
+            if row["_side"] == -1:
+                below[k] = row["count"]
+            elif row["_side"] == 0:
+                inside[k] = row["count"]
+        big = [b for b in brackets if inside[(tuple(b[:g]), b[g])] > MAX_BRACKET_ROWS]
+        if not big:
+            return brackets
+        grid = [i / _GRID for i in range(_GRID + 1)]
+        sketched = (
+            _bracket_frame(spark, data, group_cols, big).where(_side() == 0)
+            .groupBy(*group_cols, "_q").agg(F.percentile_approx("_v", grid, _SKETCH_ACCURACY).alias("_g")).collect()
+        )
+        grids = {(_group_key(r, group_cols), r["_q"]): r["_g"] for r in sketched}
+        updated = []
+        for b in brackets:
+            key, q, n = tuple(b[:g]), b[g], b[g + 1]
+            k = (key, q)
+            if b not in big or k not in grids:
+                updated.append(b)
+                continue
+            pos = q * (n - 1)
+            m = inside[k]
+            lo_rel = (math.floor(pos) - below[k]) / m
+            hi_rel = (math.ceil(pos) + 1 - below[k]) / m
+            lo_i = max(0, math.floor(lo_rel * _GRID) - 1)
+            hi_i = min(_GRID, math.ceil(hi_rel * _GRID) + 1)
+            updated.append((*key, q, n, grids[k][lo_i], grids[k][hi_i]))
+        brackets = updated
+    return brackets
+
+
+def _refine(spark, data, group_cols, brackets, result):
+    joined = _bracket_frame(spark, data, group_cols, brackets)
+    side = _side()
     counted = (
         joined.select(*group_cols, "_q", side.alias("_side"),
                       F.when(side == 0, F.col("_v")).alias("_bv"))

@@ -43,3 +43,15 @@ def test_approximate_within_rank_error(spark):
         rank = int(np.searchsorted(vals, v, side="right"))
         lo, hi = max(1, int(np.floor((q - 0.001) * n))), min(n, int(np.ceil((q + 0.001) * n)))
         assert lo <= rank <= hi
+
+
+def test_narrowing_rounds_stay_exact(spark, monkeypatch):
+    from clickguard.operators import stats
+    # A tiny bracket limit forces the narrowing rounds that very large groups take.
+    monkeypatch.setattr(stats, "MAX_BRACKET_ROWS", 20)
+    rng = np.random.default_rng(11)
+    vals = np.concatenate([rng.normal(0, 1, 30000), np.full(5000, 0.25)])
+    df = spark.createDataFrame([("g", float(v)) for v in vals], "g string, v double").repartition(5)
+    got = exact_quantiles(df, ["g"], "v", (0.01, 0.5, 0.97, 0.99))
+    for q in (0.01, 0.5, 0.97, 0.99):
+        assert got[("g",)][q] == pytest.approx(float(np.quantile(vals, q)), rel=1e-12, abs=1e-12)

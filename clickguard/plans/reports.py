@@ -14,31 +14,37 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickguard.functions.columns import parse_time, parse_time_strict
 from clickguard.functions.payload import with_payload_ids
-from clickguard.operators import sessions
-from clickguard.plans import activity_queries as aq
-from clickguard.plans import feature_queries as fq
+from clickguard.operators import clean, profile, sessions
 from clickguard.plans import pipeline
 from clickguard.plans import subscriber_queries as sq
+from clickguard.sources import files
 
 REPORT_COLUMNS = ("section", "item", "statistic", "value")
 
 
 def _rows(df: DataFrame, section: str, item: Column, stats: dict) -> DataFrame:
-    """One report row per input row and named statistic."""
-    parts = [df.select(F.lit(section).alias("section"), item.cast("string").alias("item"),
-                       F.lit(name).alias("statistic"), expr.cast("double").alias("value"))
-             for name, expr in stats.items()]
-    return reduce(DataFrame.unionByName, parts)
+    """One report row per input row and named statistic, in one pass over ``df``."""
+    cells = F.array(*[F.struct(F.lit(name).alias("statistic"), expr.cast("double").alias("value"))
+                      for name, expr in stats.items()])
+    return df.select(F.lit(section).alias("section"), item.cast("string").alias("item"), F.inline(cells))
 
 
 def _stack(parts) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).select(*REPORT_COLUMNS)
 
 
-def _gap_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def _parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log with payload ids and parse flag, without payload text, written once for all sections."""
+    log = pipeline.activity_log(spark, data_dir)
+    parsed = with_payload_ids(log).drop("properties")
+    return files.materialize(spark, parsed, "audit_parsed_log")
+
+
+def _gap_checks(events: DataFrame) -> DataFrame:
     """Session-level checks: no negative gap survives, and a click gap exists exactly with two clicks."""
-    ses = sessions.session_measures(pipeline.clean_events(spark, data_dir))
+    ses = sessions.session_measures(events)
     agg = ses.agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if(F.col("first_opn_time").isNull()).alias("no_open"),
@@ -51,33 +57,71 @@ def _gap_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit of the raw log before feature building, as one long table."""
-    log = pipeline.activity_log(spark, data_dir)
-    ids = with_payload_ids(log.select("subject_type", "properties"))
-    payload = ids.groupBy("subject_type").agg(
+    """The audit of the raw log before feature building, as one long table.
+
+    The log is parsed once into a compact table (ids, flags and times, no
+    payload text); every section is an aggregate over that table.
+    """
+    parsed = _parsed_log(spark, data_dir)
+    is_oc = F.col("subject_type").isin(*clean.OPEN_CLICK_TYPES)
+    campaign = is_oc & F.col("campaign_id").isNotNull()
+    events = parsed.where(campaign).select(
+        "subscriber_id", F.col("campaign_id").alias("email_id"), "subject_type",
+        parse_time_strict(F.col("created_at"), F.col("id"), "created_at").alias("event_time"))
+    payload = parsed.groupBy("subject_type").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("campaign_id").isNotNull()).alias("with_campaign_id"),
         F.count_if(F.col("automation_id").isNotNull()).alias("with_automation_id"),
         F.count_if(~F.col("parse_ok")).alias("unparsable"),
     )
+    filters = parsed.agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(is_oc).alias("open_click_rows"),
+        F.count_if(campaign).alias("campaign_rows"),
+        F.count_if(is_oc & F.col("automation_id").isNotNull()).alias("automation_rows"),
+        F.count_if(~F.col("parse_ok")).alias("unparsable_rows"),
+    )
+    sid = F.col("subscriber_id")
+    stages = parsed.agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.count_distinct(sid).alias("raw_subs"),
+        F.count_if(is_oc).alias("oc_rows"), F.count_distinct(F.when(is_oc, sid)).alias("oc_subs"),
+        F.count_if(campaign).alias("cmp_rows"), F.count_distinct(F.when(campaign, sid)).alias("cmp_subs"),
+    )
+    oc = parsed.where(is_oc)
+    overlap_subs = oc.groupBy("subscriber_id").agg(
+        F.max(F.col("automation_id").isNotNull().cast("int")).alias("_a"),
+        F.max(F.col("campaign_id").isNotNull().cast("int")).alias("_c"),
+    ).agg(F.sum("_a").alias("automation_subscribers"),
+          F.count_if((F.col("_a") == 1) & (F.col("_c") == 1)).alias("also_campaign"))
+    overlap_rows = oc.agg(F.count_distinct("automation_id").alias("automation_ids"),
+                          F.count_if(F.col("campaign_id") == F.col("automation_id")).alias("same_id_rows"))
+    raw = sessions.rollup_subscribers(sessions.session_measures(events))
+    nulls = raw.groupBy(
+        F.col("opn_to_first_clk_gap_avg").isNull().alias("gap_null"),
+        F.col("min_clk_sec_gap_avg").isNull().alias("min_gap_null"),
+        F.col("click_counts_avg").isNull().alias("clicks_null"),
+    ).agg(F.count(F.lit(1)).alias("subscribers"), F.avg("clks_b4_opn_prop").alias("mean_b4_open"))
+    log = pipeline.activity_log(spark, data_dir)
     parts = [
-        _rows(aq.event_type_counts(spark, data_dir), "event_types",
+        _rows(profile.value_counts(parsed, ["subject_type", "log_name"]), "event_types",
               F.concat_ws("/", F.coalesce("subject_type", F.lit("null")), F.coalesce("log_name", F.lit("null"))),
               {"rows": F.col("rows")}),
-        _rows(aq.repeated_key_counts(spark, data_dir), "repeated_keys", F.concat_ws(".", "table", "column"),
-              {"rows": F.col("rows"), "distinct_values": F.col("distinct_values"), "repeats": F.col("repeats")}),
-        _rows(aq.created_updated_agreement(spark, data_dir), "created_updated", F.lit("activity_log"),
+        _rows(reduce(DataFrame.unionByName, [
+            profile.repeat_counts(parsed, "activity_log", "id"),
+            profile.repeat_counts(parsed, "activity_log", "subject_id"),
+            profile.repeat_counts(pipeline.subscriber_table(spark, data_dir), "subscribers", "email")]),
+            "repeated_keys", F.concat_ws(".", "table", "column"),
+            {"rows": F.col("rows"), "distinct_values": F.col("distinct_values"), "repeats": F.col("repeats")}),
+        _rows(profile.column_agreement(log, parse_time(F.col("created_at")), parse_time(F.col("updated_at"))),
+              "created_updated", F.lit("activity_log"),
               {"rows": F.col("rows"), "equal_rows": F.col("equal_rows"), "all_equal": F.col("all_equal").cast("int")}),
         _rows(payload, "payload_ids", F.coalesce("subject_type", F.lit("null")),
               {c: F.col(c) for c in ("rows", "with_campaign_id", "with_automation_id", "unparsable")}),
-        _rows(aq.event_filter_counts(spark, data_dir), "filters", F.lit("activity_log"),
-              {c: F.col(c) for c in ("rows", "open_click_rows", "campaign_rows", "automation_rows", "unparsable_rows")}),
-        _rows(aq.distinct_subscriber_counts(spark, data_dir), "stages", F.col("stage"),
-              {"rows": F.col("rows"), "subscribers": F.col("subscribers")}),
-        _rows(aq.automation_campaign_overlap(spark, data_dir), "automation_overlap", F.lit("opens_clicks"),
-              {c: F.col(c) for c in ("automation_ids", "automation_subscribers", "also_campaign", "same_id_rows")}),
-        _gap_checks(spark, data_dir),
-        _rows(fq.feature_null_patterns(spark, data_dir), "null_patterns",
+        _rows(filters, "filters", F.lit("activity_log"), {c: F.col(c) for c in filters.columns}),
+        _rows(stages, "stages", F.lit("activity_log"), {c: F.col(c) for c in stages.columns}),
+        _rows(overlap_rows, "automation_overlap", F.lit("opens_clicks"), {c: F.col(c) for c in overlap_rows.columns}),
+        _rows(overlap_subs, "automation_overlap", F.lit("opens_clicks"), {c: F.col(c) for c in overlap_subs.columns}),
+        _gap_checks(events),
+        _rows(nulls, "null_patterns",
               F.concat_ws(",", *[F.when(F.col(c), F.lit(c)).otherwise(F.lit("-")) for c in ("gap_null", "min_gap_null", "clicks_null")]),
               {"subscribers": F.col("subscribers"), "mean_b4_open": F.col("mean_b4_open")}),
     ]

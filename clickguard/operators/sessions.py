@@ -7,13 +7,16 @@ the open-to-first-click gap, the smallest gap between consecutive clicks and
 the number of click rows. Per subscriber the four session measures are
 averaged over the sessions where they are defined.
 
-Plan shape: clean events are hash-partitioned once on the session key. The
-click-gap window and the session aggregate both run on that partitioning, so
-events shuffle exactly once. Partitioning on the session key rather than on
-``subscriber_id`` spreads a very active subscriber (a shared front-desk
-address can hold a tenth of all rows) over as many tasks as it has
-campaigns. The subscriber roll-up then shuffles only session rows, after a
-map-side partial aggregate.
+Plan shape: clean events are hash-partitioned once on the session key plus
+the hour of the event. The within-hour click-gap window and a per-hour
+aggregate run on that partitioning, so events shuffle exactly once.
+Partitioning on the session key rather than on ``subscriber_id`` spreads a
+very active subscriber (a shared front-desk address can hold a tenth of all
+rows) over as many tasks as it has campaigns; adding the hour also splits a
+single session that runs for hours. The per-hour rows (a few per session)
+then meet in a small window that adds the gaps across hour boundaries and
+folds them into one row per session, and the subscriber roll-up shuffles only
+session rows, after a map-side partial aggregate.
 """
 
 from __future__ import annotations
@@ -42,39 +45,67 @@ def _is_open():
     return F.col("subject_type") == "opens"
 
 
-def partition_by_session(events: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Hash-partition clean events on the session key (one shuffle for all session work)."""
-    if num_partitions:
-        return events.repartition(num_partitions, *SESSION_KEY)
-    return events.repartition(*SESSION_KEY)
+def click_gaps(events: DataFrame, slice_seconds: int | None = None) -> DataFrame:
+    """Every clean click with ``gap_seconds`` to the previous click in its session.
 
+    Computed per time slice like ``session_measures``: a slice's first click
+    takes its gap from the last click of the session's previous slice.
+    """
+    gapped, per_slice = _sliced(events, slice_seconds or SLICE_SECONDS)
+    edges = _with_edges(per_slice).select(*SESSION_KEY, "_slice", "_prev_last")
+    clicks = gapped.where(_is_click()).join(edges, [*SESSION_KEY, "_slice"], "left")
+    gap = F.coalesce(F.col("gap_seconds"), seconds_between(F.col("_prev_last"), F.col("event_time")))
+    return clicks.select(*SESSION_KEY, "event_time", gap.alias("gap_seconds"))
 
-def with_click_gaps(events: DataFrame) -> DataFrame:
-    """Add ``gap_seconds``: seconds since the previous click of the same session.
 
-    Null for opens and for a session's first click; equal times give 0.
-    """
-    w = Window.partitionBy(*SESSION_KEY, "subject_type").orderBy("event_time")
-    return events.withColumn(
-        "gap_seconds", F.when(_is_click(), seconds_between(F.lag("event_time").over(w), F.col("event_time")))
+# Width of the time slices a session is split into for the click-gap work.
+SLICE_SECONDS = 3600
+
+
+def _slice(seconds: int):
+    return F.floor(F.unix_micros(F.col("event_time").cast("timestamp")) / F.lit(seconds * 1_000_000)).cast("long")
+
+
+def _sliced(events: DataFrame, slice_seconds: int):
+    """Events with within-slice click gaps, and one aggregate row per (session, slice)."""
+    sliced = events.withColumn("_slice", _slice(slice_seconds)).repartition(*SESSION_KEY, "_slice")
+    w = Window.partitionBy(*SESSION_KEY, "_slice", "subject_type").orderBy("event_time")
+    gapped = sliced.withColumn(
+        "gap_seconds", F.when(_is_click(), seconds_between(F.lag("event_time").over(w), F.col("event_time"))))
+    per_slice = gapped.groupBy(*SESSION_KEY, "_slice").agg(
+        F.min(F.when(_is_click(), F.col("event_time"))).alias("_first_clk"),
+        F.max(F.when(_is_click(), F.col("event_time"))).alias("_last_clk"),
+        F.min(F.when(_is_open(), F.col("event_time"))).alias("_first_opn"),
+        F.min("gap_seconds").alias("_min_gap"),
+        F.count_if(_is_click()).alias("_clicks"),
     )
+    return gapped, per_slice
 
 
-def click_gaps(events: DataFrame) -> DataFrame:
-    """Every clean click with ``gap_seconds`` to the previous click in its session."""
-    gapped = with_click_gaps(partition_by_session(events))
-    return gapped.where(_is_click()).select(*SESSION_KEY, "event_time", "gap_seconds")
+def _with_edges(per_slice: DataFrame) -> DataFrame:
+    """Add the previous clicked slice's last click and the gap from it to this slice's first click."""
+    order = Window.partitionBy(*SESSION_KEY).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    prev_last = F.last(F.col("_last_clk"), ignorenulls=True).over(order)
+    return per_slice.withColumn("_prev_last", prev_last).withColumn(
+        "_edge_gap", seconds_between(F.col("_prev_last"), F.col("_first_clk")))
 
 
-def session_measures(events: DataFrame, partitioned: bool = False) -> DataFrame:
-    """One row per session with first times and the four session measures."""
-    if not partitioned:
-        events = partition_by_session(events)
-    sessions = with_click_gaps(events).groupBy(*SESSION_KEY).agg(
-        F.min(F.when(_is_click(), F.col("event_time"))).alias("first_clk_time"),
-        F.min(F.when(_is_open(), F.col("event_time"))).alias("first_opn_time"),
-        F.min("gap_seconds").alias("min_clk_time_gap"),
-        F.nullif(F.count_if(_is_click()), F.lit(0)).alias("click_counts"),
+def session_measures(events: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """One row per session with first times and the four session measures.
+
+    Events are split into (session, time slice) groups; per slice the first
+    open and click, last click, click count and smallest within-slice click
+    gap are aggregated. Across slices, the gap from a slice's first click to
+    the previous non-empty slice's last click completes the consecutive-click
+    gaps, so the smallest gap is exact.
+    """
+    _, per_slice = _sliced(events, slice_seconds)
+    bounded = _with_edges(per_slice)
+    sessions = bounded.groupBy(*SESSION_KEY).agg(
+        F.min("_first_clk").alias("first_clk_time"),
+        F.min("_first_opn").alias("first_opn_time"),
+        F.least(F.min("_min_gap"), F.min("_edge_gap")).alias("min_clk_time_gap"),
+        F.nullif(F.sum("_clicks"), F.lit(0)).alias("click_counts"),
     )
     first_clk, first_opn = F.col("first_clk_time"), F.col("first_opn_time")
     b4 = F.when(first_clk.isNotNull() & (first_opn.isNull() | (first_clk < first_opn)), 1).otherwise(0)
@@ -86,7 +117,7 @@ def session_measures(events: DataFrame, partitioned: bool = False) -> DataFrame:
         b4.cast("int").alias("clks_b4_opn"),
         F.when(gap >= 0, gap).alias("opn_to_first_clk_gap"),
         "min_clk_time_gap",
-        "click_counts",
+        F.col("click_counts").cast("long").alias("click_counts"),
     )
 
 

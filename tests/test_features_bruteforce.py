@@ -47,3 +47,20 @@ def test_features_match_pandas(spark, request, which):
     for mine, theirs in [("clks_b4_opn_prop", "b4"), ("opn_to_first_clk_gap_avg", "og"),
                          ("min_clk_sec_gap_avg", "mg"), ("click_counts_avg", "cc")]:
         np.testing.assert_allclose(got[mine].to_numpy(dtype=float), want[theirs].to_numpy(dtype=float), rtol=1e-9, atol=1e-9)
+
+
+def test_click_gaps_match_pandas(spark, odd):
+    from collections import Counter
+    from clickguard.plans import activity_queries as aq
+    log = pq.read_table(f"{odd}/activity_log.parquet").to_pandas()
+    log = log[log["subject_type"] == "clicks"].copy()
+    log["email_id"] = log["properties"].map(lambda p: (lambda t: t[0] if t[2] else None)(python_ids(p)))
+    log = log[log["email_id"].notna()].copy()
+    log["t"] = pd.to_datetime(log["created_at"], format="%Y-%m-%d %H:%M:%S")
+    log = log.sort_values(["subscriber_id", "email_id", "t"])
+    log["gap"] = log.groupby(["subscriber_id", "email_id"])["t"].diff().dt.total_seconds()
+    want = Counter((r.subscriber_id, r.email_id, r.t.to_pydatetime(), None if pd.isna(r.gap) else r.gap)
+                   for r in log.itertuples())
+    got = Counter((r["subscriber_id"], r["email_id"], r["event_time"], r["gap_seconds"])
+                  for r in aq.click_gaps(spark, odd).collect())
+    assert got == want

@@ -15,11 +15,14 @@ def _events(spark, folder):
     return clean.clean_events(tables.read_table(spark, folder, "activity_log", spread_small=False))
 
 
-def test_session_and_subscriber_work_share_one_event_shuffle(spark, sf001):
+def test_events_shuffle_once(spark, sf001):
     plan = _plan(sessions.raw_features(_events(spark, sf001)))
-    # One exchange hashes events on the session key; the other carries session rows to the subscriber roll-up.
-    assert plan.count("Exchange hashpartitioning") == 2
-    assert "hashpartitioning(subscriber_id#" in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    # Events move once, keyed by session and time slice; per-slice rows then go to their session,
+    # and session rows to the subscriber roll-up.
+    assert len(exchanges) == 3
+    assert sum("_slice" in e for e in exchanges) == 1
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_scan_reads_only_needed_columns_and_pushes_the_type_filter(spark, sf001):

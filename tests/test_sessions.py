@@ -88,3 +88,27 @@ def test_all_null_column_stays_null(spark):
                                 "opn_to_first_clk_gap_avg double, min_clk_sec_gap_avg double, click_counts_avg double")
     r = features.fill_features(raw).first()
     assert r["opn_to_first_clk_gap_avg"] is None and r["min_clk_sec_gap_avg"] is None and r["click_counts_avg"] == 0.0
+
+
+def test_slicing_never_changes_results(events):
+    whole = sorted(map(tuple, sessions.session_measures(events, slice_seconds=10 ** 7).collect()))
+    for width in (1, 7, 3600):
+        assert sorted(map(tuple, sessions.session_measures(events, slice_seconds=width).collect())) == whole
+
+
+def test_smallest_gap_across_a_slice_boundary(spark):
+    base = dt.datetime(2024, 5, 1, 10, 0, 0)
+    times = [("o", 0), ("c", 3598), ("c", 3601), ("c", 7300), ("c", 7310)]
+    rows = [(9, "A", "opens" if k == "o" else "clicks", base + dt.timedelta(seconds=s)) for k, s in times]
+    df = spark.createDataFrame(rows, "subscriber_id long, email_id string, subject_type string, event_time timestamp_ntz")
+    r = sessions.session_measures(df).first()
+    assert r["min_clk_time_gap"] == 3.0 and r["click_counts"] == 4 and r["opn_to_first_clk_gap"] == 3598.0
+
+
+def test_click_gaps_across_slices(spark):
+    base = dt.datetime(2024, 5, 1, 10, 0, 0)
+    secs = [0, 3598, 3601, 3601, 7300]
+    rows = [(9, "A", "clicks", base + dt.timedelta(seconds=s)) for s in secs]
+    df = spark.createDataFrame(rows, "subscriber_id long, email_id string, subject_type string, event_time timestamp_ntz")
+    got = sorted(((r["event_time"] - base).total_seconds(), r["gap_seconds"]) for r in sessions.click_gaps(df).collect())
+    assert got == [(0.0, None), (3598.0, 3598.0), (3601.0, 0.0), (3601.0, 3.0), (7300.0, 3699.0)]

@@ -63,7 +63,10 @@ SLICE_SECONDS = 3600
 
 
 def _slice(seconds: int):
-    return F.floor(F.unix_micros(F.col("event_time").cast("timestamp")) / F.lit(seconds * 1_000_000)).cast("long")
+    """Index of the ``seconds``-wide slice holding the zone-less event time (no time-zone shift)."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("event_time"))
+    return F.floor(micros / F.lit(seconds * 1_000_000)).cast("long")
 
 
 def _sliced(events: DataFrame, slice_seconds: int):

@@ -22,7 +22,6 @@ from clickguard.operators import cluster, evaluate, forest, rules, sampling, sub
 from clickguard.operators.sessions import CLUSTER_FEATURES, FEATURES
 from clickguard.plans import pipeline
 from clickguard.sources import files
-from clickguard.session import work_dir
 
 log = logging.getLogger(__name__)
 
@@ -30,9 +29,16 @@ SCALED_FEATURES = tuple("s_" + c for c in CLUSTER_FEATURES)
 SCORE_COLUMNS = ("subscriber_id", *FEATURES, "ctor", "bot_probability", "bot_score")
 
 
-def feature_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Filled features of every subscriber with a clean open or click, written once."""
-    return files.materialize(spark, pipeline.feature_table(spark, data_dir), "features")
+def feature_input(spark: SparkSession, data_dir: str, ids: DataFrame | None = None) -> DataFrame:
+    """Filled features of every subscriber with a clean open or click, written once.
+
+    ``ids`` (a DataFrame with ``subscriber_id``) restricts the rows, e.g. to a
+    sample for the quadratic silhouette; fills still come from all subscribers.
+    """
+    feats = pipeline.feature_table(spark, data_dir)
+    if ids is not None:
+        feats = feats.join(ids.select("subscriber_id").distinct(), "subscriber_id", "left_semi")
+    return files.materialize(spark, feats, "features")
 
 
 def kmeans_clusters(features: DataFrame, k: int = 2, seeds=cluster.DEFAULT_SEEDS) -> tuple[DataFrame, dict]:
@@ -122,10 +128,9 @@ def score_population(spark: SparkSession, data_dir: str, out_dir: str, quotas=No
     sample = tier_sample(feats, quotas, seed, on_short)
     labelled = rules.rule_label(sample, keep_features=True)
     model, _ = train_version(labelled, "ver_b_bot", seed, f"{out_dir}/forest_B")
-    scores = forest.score(model, feats).select(*SCORE_COLUMNS)
-    files.write_csv(scores, f"{out_dir}/scores_csv")
-    files.write_parquet(scores, f"{out_dir}/scores")
+    files.write_parquet(forest.score(model, feats).select(*SCORE_COLUMNS), f"{out_dir}/scores")
     result = spark.read.parquet(f"{out_dir}/scores")
+    files.write_csv(result, f"{out_dir}/scores_csv")
     summary = evaluate.score_summary(result)
     files.write_parquet(summary, f"{out_dir}/summary")
     row = spark.read.parquet(f"{out_dir}/summary").first()
@@ -133,6 +138,3 @@ def score_population(spark: SparkSession, data_dir: str, out_dir: str, quotas=No
              row["scored"], row["flagged"], row["not_flagged"], row["share_flagged"] or 0.0)
     return result
 
-
-def default_out(spark: SparkSession, name: str) -> str:
-    return work_dir(spark, name)

@@ -14,58 +14,58 @@ from clickguard.session import work_dir
 KS = tuple(range(2, 11))
 
 
-def robust_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median/IQR-scaled clustering features of every subscriber with features."""
-    return cluster.robust_scale(detectors.feature_input(spark, data_dir))
+def robust_scaled_features(spark: SparkSession, data_dir: str, ids: DataFrame | None = None) -> DataFrame:
+    """Median/IQR-scaled clustering features of every subscriber with features (or of ``ids``)."""
+    return cluster.robust_scale(detectors.feature_input(spark, data_dir, ids))
 
 
-def kmeans_labels(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
-    """k-means cluster of every subscriber (best of ten starts) with that clustering's WCSS."""
-    assigned, fit = detectors.kmeans_clusters(detectors.feature_input(spark, data_dir), k)
+def kmeans_labels(spark: SparkSession, data_dir: str, k: int = 2, ids: DataFrame | None = None) -> DataFrame:
+    """k-means cluster of every subscriber (or of ``ids``; best of ten starts) with that clustering's WCSS."""
+    assigned, fit = detectors.kmeans_clusters(detectors.feature_input(spark, data_dir, ids), k)
     return assigned.select("subscriber_id", F.col("cluster").cast("int"), F.lit(float(fit["wcss"])).alias("wcss"))
 
 
-def _sweep(spark, data_dir, with_silhouette):
-    scaled = cluster.robust_scale(detectors.feature_input(spark, data_dir)).cache()
+def _sweep(spark, data_dir, with_silhouette, ids=None):
+    scaled = cluster.robust_scale(detectors.feature_input(spark, data_dir, ids)).cache()
     return cluster.sweep_kmeans(scaled, detectors.SCALED_FEATURES, KS, with_silhouette=with_silhouette)
 
 
-def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def elbow_curve(spark: SparkSession, data_dir: str, ids: DataFrame | None = None) -> DataFrame:
     """Within-cluster sum of squares of the best clustering for k = 2..10."""
-    fits = _sweep(spark, data_dir, with_silhouette=False)
+    fits = _sweep(spark, data_dir, False, ids)
     return spark.createDataFrame([(f["k"], float(f["wcss"])) for f in fits], "k int, wcss double")
 
 
-def silhouette_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def silhouette_by_k(spark: SparkSession, data_dir: str, ids: DataFrame | None = None) -> DataFrame:
     """Exact mean Euclidean silhouette of the best clustering for k = 2..10."""
-    fits = _sweep(spark, data_dir, with_silhouette=True)
+    fits = _sweep(spark, data_dir, True, ids)
     return spark.createDataFrame([(f["k"], float(f["silhouette"])) for f in fits], "k int, silhouette double")
 
 
-def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def choose_cluster_count(spark: SparkSession, data_dir: str, ids: DataFrame | None = None) -> DataFrame:
     """The k with the highest mean silhouette (ties to the smaller k), with the elbow figures."""
-    fits = _sweep(spark, data_dir, with_silhouette=True)
+    fits = _sweep(spark, data_dir, True, ids)
     best = max(fits, key=lambda f: (f["silhouette"], -f["k"]))["k"]
     rows = [(f["k"], float(f["wcss"]), float(f["silhouette"]), f["k"] == best) for f in fits]
     return spark.createDataFrame(rows, "k int, wcss double, silhouette double, chosen boolean")
 
 
-def cluster_to_bot_label(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+def cluster_to_bot_label(spark: SparkSession, data_dir: str, k: int = 2, ids: DataFrame | None = None) -> DataFrame:
     """Cluster numbers turned into ``kmeans_bot`` by marking the automated-looking cluster."""
-    labelled = detectors.kmeans_labels(detectors.feature_input(spark, data_dir), k)
+    labelled = detectors.kmeans_labels(detectors.feature_input(spark, data_dir, ids), k)
     return labelled.select("subscriber_id", F.col("cluster").cast("int"), F.col("kmeans_bot").cast("int"))
 
 
-def cluster_profile(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+def cluster_profile(spark: SparkSession, data_dir: str, k: int = 2, ids: DataFrame | None = None) -> DataFrame:
     """Mean unscaled features of the automated and human clusters."""
-    labelled = detectors.kmeans_labels(detectors.feature_input(spark, data_dir), k)
+    labelled = detectors.kmeans_labels(detectors.feature_input(spark, data_dir, ids), k)
     return cluster.cluster_profile(labelled, "kmeans_bot", FEATURES).select(
         F.col("kmeans_bot").cast("int"), F.col("subscribers").cast("long"), *FEATURES)
 
 
-def consensus_labels(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+def consensus_labels(spark: SparkSession, data_dir: str, k: int = 2, ids: DataFrame | None = None) -> DataFrame:
     """Both training label versions: ``ver_a_bot`` where clusters and rules agree, ``ver_b_bot`` = rules."""
-    labelled = detectors.label_sample(detectors.feature_input(spark, data_dir), k)
+    labelled = detectors.label_sample(detectors.feature_input(spark, data_dir, ids), k)
     return labelled.select("subscriber_id", "kmeans_bot", "rule_bot", "ver_a_bot", "ver_b_bot")
 
 

@@ -35,3 +35,10 @@ def test_detector_metrics_are_consistent(spark, sf001):
     sizes = {(r["version"], r["split"]): r["rows"] for r in m}
     b_total = sizes[("B", "train")] + sizes[("B", "test")]
     assert sizes[("B", "test")] == -(-b_total // 5)
+
+
+def test_clustering_on_a_sample_of_ids(spark, sf001):
+    ids = fq.rule_labels(spark, sf001).orderBy("subscriber_id").limit(40).select("subscriber_id")
+    out = mq.kmeans_labels(spark, sf001, 2, ids)
+    assert out.count() == 40 and out.select("cluster").distinct().count() == 2
+    assert out.join(ids, "subscriber_id", "left_anti").count() == 0

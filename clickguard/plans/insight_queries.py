@@ -25,7 +25,8 @@ def campaign_scanner_share(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = per_session.join(labels, "subscriber_id", "left")
     flagged = F.coalesce(F.col("rule_bot"), F.lit(0)) == 1
     per_campaign = joined.groupBy("email_id").agg(
-        F.countDistinct("subscriber_id").alias("subscribers"),
+        # One row per (campaign, subscriber) here, so counting rows counts subscribers.
+        F.count(F.lit(1)).alias("subscribers"),
         F.count_if(flagged).alias("flagged_subscribers"),
         F.sum("opens").alias("opens"), F.sum(F.when(flagged, F.col("opens")).otherwise(0)).alias("flagged_opens"),
         F.sum("clicks").alias("clicks"), F.sum(F.when(flagged, F.col("clicks")).otherwise(0)).alias("flagged_clicks"),

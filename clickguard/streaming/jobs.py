@@ -38,28 +38,34 @@ def latest_rows(table: DataFrame, key: str = "subscriber_id", version: str = "ba
 
 
 class _Phases:
-    """Deliver the first chunks, run the stream, deliver the rest, restart from the checkpoint."""
+    """Deliver the first chunks, run the stream, deliver the rest, restart from the checkpoint.
+
+    The source is cut into chunks once: a single partitioned write stages
+    every chunk, and delivering a chunk reads only its partition.
+    """
 
     def __init__(self, spark: SparkSession, source: DataFrame, order, root: str, chunks: int = 4):
         self.spark = spark
         self.root = root
         self.landing = f"{root}/landing"
         self.checkpoint = f"{root}/checkpoint"
-        # Fix each row's position once, so the chunk bounds and the chunks agree.
-        ordered = self._ordered = source.withColumn("_order", order).cache()
+        self.staged = f"{root}/staged"
+        ordered = source.withColumn("_order", order)
         bounds = chunk_bounds(ordered, F.col("_order"), chunks)
-        self.chunked = with_chunk(ordered, F.col("_order"), bounds).drop("_order")
+        with_chunk(ordered, F.col("_order"), bounds).drop("_order").write.partitionBy("_chunk").parquet(self.staged)
         self.chunks = chunks
 
+    def _deliver(self, chunk_ids) -> None:
+        staged = self.spark.read.parquet(self.staged)
+        deliver(staged, self.landing, [c for c in chunk_ids if c < self.chunks])
+
     def run(self, schema, process_batch, name: str) -> None:
         half = max(1, self.chunks // 2)
-        deliver(self.chunked, self.landing, range(0, half))
+        self._deliver(range(0, half))
         run_until_caught_up(self.spark, self.landing, schema, process_batch, self.checkpoint, name=name)
         # The query has stopped; more rows land, and a new query resumes from the checkpoint.
-        deliver(self.chunked, self.landing, range(half, self.chunks))
+        self._deliver(range(half, self.chunks))
         run_until_caught_up(self.spark, self.landing, schema, process_batch, self.checkpoint, name=name)
-        self.chunked.unpersist()
-        self._ordered.unpersist()
 
 
 def _log_in_file_order(spark: SparkSession, data_dir: str) -> tuple[DataFrame, object]:

@@ -12,7 +12,7 @@ from clickguard.plans import feature_queries as fq
 from test_payload import python_ids
 
 
-def pandas_features(folder: str) -> pd.DataFrame:
+def pandas_features(folder: str, fill: bool = True) -> pd.DataFrame:
     log = pq.read_table(f"{folder}/activity_log.parquet").to_pandas()
     log = log[log["subject_type"].isin(["opens", "clicks"])].copy()
     parsed = log["properties"].map(python_ids)
@@ -31,6 +31,8 @@ def pandas_features(folder: str) -> pd.DataFrame:
     gap = (s["fc"] - s["fo"]).dt.total_seconds()
     s["og"] = gap.where(gap >= 0)
     f = s.groupby(level=0).agg(b4=("b4", "mean"), og=("og", "mean"), mg=("mg", "mean"), cc=("cc", "mean"))
+    if not fill:
+        return f
     f["cc"] = f["cc"].fillna(0.0)
     f["og"] = f["og"].fillna(f["og"].dropna().quantile(0.5))
     f["mg"] = f["mg"].fillna(f["mg"].dropna().quantile(0.99))

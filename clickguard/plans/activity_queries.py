@@ -258,7 +258,7 @@ def session_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 
-# Reference SQL (DuckDB dialect, tables as views by name) for the queries whose
+# Expected-result SQL (DuckDB dialect, tables as views by name) for the queries whose
 # result SQL states exactly; the tests compare each query with its statement.
 
 EVENT_TYPE_COUNTS_SQL = """

@@ -105,7 +105,7 @@ def sample_tier_ranges(spark: SparkSession, data_dir: str, sample: DataFrame | N
     return out.select("tier", F.col("rows").cast("long"), "min_ctor", "max_ctor")
 
 
-# Reference SQL (DuckDB dialect, tables as views by name) for the queries whose
+# Expected-result SQL (DuckDB dialect, tables as views by name) for the queries whose
 # result SQL states exactly; the tests compare each query with its statement.
 
 _CTOR_SQL = """CASE WHEN opens_count = 0 AND clicks_count = 0 THEN NULL

@@ -1,4 +1,4 @@
-"""Queries against their reference SQL, run by DuckDB over the same tables."""
+"""Queries against their expected-result SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from clickguard.plans import subscriber_queries as sq
 
 from conftest import duck
 
-# Query, its reference SQL, and whether row order is part of the result.
+# Query, its expected-result SQL, and whether row order is part of the result.
 PAIRS = [
     (aq.event_type_counts, aq.EVENT_TYPE_COUNTS_SQL, True),
     (aq.distinct_event_categories, aq.DISTINCT_EVENT_CATEGORIES_SQL, False),

@@ -28,7 +28,7 @@ def test_exact_quantiles_match_numpy(spark):
     assert all(v is None for v in got[("empty",)].values())
 
 
-def test_reference_example(spark):
+def test_interpolation_example(spark):
     df = spark.createDataFrame([(x,) for x in (1.0, 2.0, 4.0, 10.0, 100.0)], "x double")
     assert column_quantiles(df, ["x"], [0.99])["x"][0.99] == pytest.approx(96.4)
 

@@ -17,8 +17,8 @@ centre (ties to the lower number). Only k centres per start reach the driver.
 
 The mean silhouette is computed exactly with Euclidean (not squared)
 distances. Distances are summed block against block inside tasks: the rows
-are cut into blocks, each task receives one query block and one reference
-block and returns per-row, per-cluster distance sums, which are then added
+are cut into blocks, each task receives one block of rows to score and one
+block to measure against, and returns per-row, per-cluster distance sums, which are then added
 up. Work is quadratic in the rows, as the definition is, but no task holds
 more than two blocks and no pair is ever materialised as a row.
 """

@@ -25,6 +25,7 @@ more than two blocks and no pair is ever materialised as a row.
 
 from __future__ import annotations
 
+import json
 import math
 from concurrent.futures import ThreadPoolExecutor
 
@@ -157,97 +158,130 @@ def _nearest_index(dists):
     return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
 
-def _per_start(data: DataFrame, cols, seeds, center_sets: list) -> DataFrame:
-    """One row per (data row, start) with the point as an array and each start's centre sets.
+def _per_run(data: DataFrame, cols, run_seeds, center_sets: list) -> DataFrame:
+    """One row per (data row, run) with the point as an array, the run's seed and its centre sets.
 
-    ``center_sets`` are lists (one per start, in ``seeds`` order) of centre
+    ``center_sets`` are lists (one per run, in ``run_seeds`` order) of centre
     arrays; they enter the plan as literals, so the expression size does not
-    grow with k or with the number of starts.
+    grow with k or with the number of runs.
     """
     point = F.array(*[F.col(c).cast("double") for c in cols])
-    idx = F.explode(F.sequence(F.lit(0), F.lit(len(seeds) - 1))).alias("_i")
+    idx = F.explode(F.sequence(F.lit(0), F.lit(len(run_seeds) - 1))).alias("_i")
     rows = data.select(*data.columns, point.alias("_x"), idx)
-    out = rows.withColumn("_seed", F.element_at(F.array(*[F.lit(int(sd)) for sd in seeds]), F.col("_i") + 1))
+    out = rows.withColumn("_seed", F.element_at(_json_literal([int(sd) for sd in run_seeds], "array<bigint>"),
+                                                F.col("_i") + 1))
     for n, sets in enumerate(center_sets):
-        lit = F.array(*[F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in cs]) for cs in sets])
-        out = out.withColumn(f"_c{n}", F.element_at(lit, F.col("_i") + 1))
+        nested = [[[float(v) for v in c] for c in cs] for cs in sets]
+        out = out.withColumn(f"_c{n}", F.element_at(_json_literal(nested, "array<array<array<double>>>"), F.col("_i") + 1))
     return out
 
 
-def _kmeanspp_init(data: DataFrame, cols, k: int, seeds, key: str) -> dict:
-    """k-means++ seeding for every start at once: one aggregate job per centre."""
-    centers = {sd: [] for sd in seeds}
-    for step in range(k):
+def _json_literal(value, type_string: str):
+    """A constant array built from one JSON text literal (folded once by the optimizer).
+
+    One literal keeps plan building cheap however many centres there are;
+    JSON carries doubles exactly (shortest round-trip form).
+    """
+    return F.from_json(F.lit(json.dumps(value)), type_string)
+
+
+def _kmeanspp_init(data: DataFrame, cols, runs: list, key: str) -> list:
+    """k-means++ seeding for every run ``(k, seed)`` at once: one aggregate job per centre step."""
+    centers = [[] for _ in runs]
+    for step in range(max(k for k, _ in runs)):
+        live = [r for r, (k, _) in enumerate(runs) if k > step]
+        seeds = [runs[r][1] for r in live]
         if step == 0:
-            base = _per_start(data, cols, seeds, [])
+            base = _per_run(data, cols, seeds, [])
             race = _uniform(F.col("_seed"), 0, key)
         else:
-            base = _per_start(data, cols, seeds, [[centers[sd] for sd in seeds]])
+            base = _per_run(data, cols, seeds, [[centers[r] for r in live]])
             d2 = F.array_min(_distances(F.col("_c0"), F.col("_x")))
             # Exponential race: the smallest -log(u)/d2 is drawn with probability proportional to d2.
             race = F.when(d2 > 0, -F.log(_uniform(F.col("_seed"), step, key)) / d2)
-        rows = base.groupBy("_seed").agg(F.min_by("_x", race).alias("_p")).collect()
-        chosen = {r["_seed"]: r["_p"] for r in rows}
-        for sd in seeds:
-            # Fewer distinct points than k repeats the last centre; that start then ends invalid.
-            point = chosen.get(sd) or centers[sd][-1]
-            centers[sd].append([float(v) for v in point])
-    return {sd: np.array(c) for sd, c in centers.items()}
-
-
-def batched_kmeans(scaled: DataFrame, cols, k: int = 2, seeds=DEFAULT_SEEDS, key: str = "subscriber_id",
-                   max_iter: int = 300) -> dict:
-    """Best of several seeded k-means starts, all run together; see the module notes.
-
-    Returns ``{'k', 'seed', 'centers', 'wcss', 'sizes'}`` of the start with the
-    lowest within-cluster sum of squares among the valid (converged,
-    non-empty) ones.
+        rows = base.groupBy("_i").agg(F.min_by("_x", race).alias("_p")).collect()
+        chosen = {r["_i"]: r["_p"] for r in rows}
+        for i, r in enumerate(live):
+            # Fewer distinct points than k repeats the last centre; that run then ends invalid.
+            point = chosen.get(i) or centers[r][-1]
+            centers[r].append([float(v) for v in point])
+    return [np.array(c) for c in centers]
+
+
+def kmeans_runs(scaled: DataFrame, cols, runs, key: str = "subscriber_id", max_iter: int = 300) -> list:
+    """Run every ``(k, seed)`` start together to an exact Lloyd fixed point.
+
+    Each iteration is one job: every row is assigned for every live run and
+    the new means, sizes, moved rows and within-cluster sums are aggregated
+    per (run, cluster). A run stops when no row changes cluster; a run with
+    an empty cluster is dropped. Returns, per run, ``{'k', 'seed', 'centers',
+    'wcss', 'sizes'}`` or None.
     """
     cols = list(cols)
+    runs = [(int(k), int(sd)) for k, sd in runs]
     complete = F.greatest(*[F.col(c).isNull() for c in cols]) == F.lit(False)
     data = scaled.select(key, *cols).where(complete).cache()
-    seeds = list(seeds)
-    current = _kmeanspp_init(data, cols, k, seeds, key)
-    previous = dict(current)
+    current = _kmeanspp_init(data, cols, runs, key)
+    previous = list(current)
     started = set()
-    active = list(seeds)
-    done = {}
+    active = list(range(len(runs)))
+    done = [None] * len(runs)
     for _ in range(max_iter):
         if not active:
             break
-        rows_in = _per_start(data, cols, active, [[current[sd] for sd in active], [previous[sd] for sd in active]])
+        rows_in = _per_run(data, cols, [runs[r][1] for r in active],
+                           [[current[r] for r in active], [previous[r] for r in active]])
         now_d = _distances(F.col("_c0"), F.col("_x"))
         now = _nearest_index(now_d)
         before = _nearest_index(_distances(F.col("_c1"), F.col("_x")))
-        scored = rows_in.select("_seed", "_x", now.alias("cluster"), (now != before).alias("_moved"),
+        scored = rows_in.select("_i", "_x", now.alias("cluster"), (now != before).alias("_moved"),
                                 F.element_at(now_d, now + 1).alias("_d2"))
-        rows = scored.groupBy("_seed", "cluster").agg(
+        rows = scored.groupBy("_i", "cluster").agg(
             F.count(F.lit(1)).alias("n"), F.count_if("_moved").alias("moved"), F.sum("_d2").alias("d2"),
             *[F.avg(F.element_at("_x", i + 1)).alias(f"m{i}") for i in range(len(cols))]).collect()
-        stats = {sd: {"means": np.full((k, len(cols)), np.nan), "sizes": np.zeros(k, dtype=np.int64), "moved": 0,
-                      "wcss": 0.0} for sd in active}
-        for r in rows:
-            st = stats[r["_seed"]]
-            st["sizes"][r["cluster"]] = r["n"]
-            st["means"][r["cluster"]] = [r[f"m{i}"] for i in range(len(cols))]
-            st["moved"] += r["moved"]
-            st["wcss"] += r["d2"] or 0.0
+        stats = {}
+        for i, r in enumerate(active):
+            k = runs[r][0]
+            stats[i] = {"means": np.full((k, len(cols)), np.nan), "sizes": np.zeros(k, dtype=np.int64), "moved": 0, "wcss": 0.0}
+        for row in rows:
+            st = stats[row["_i"]]
+            st["sizes"][row["cluster"]] = row["n"]
+            st["means"][row["cluster"]] = [row[f"m{i}"] for i in range(len(cols))]
+            st["moved"] += row["moved"]
+            st["wcss"] += row["d2"] or 0.0
         still = []
-        for sd in active:
-            st = stats[sd]
+        for i, r in enumerate(active):
+            st = stats[i]
             if (st["sizes"] == 0).any():
                 continue
-            if sd in started and st["moved"] == 0:
-                done[sd] = {"k": k, "seed": sd, "centers": current[sd], "sizes": st["sizes"], "wcss": float(st["wcss"])}
+            if r in started and st["moved"] == 0:
+                done[r] = {"k": runs[r][0], "seed": runs[r][1], "centers": current[r], "sizes": st["sizes"],
+                           "wcss": float(st["wcss"])}
                 continue
-            started.add(sd)
-            previous[sd], current[sd] = current[sd], st["means"]
-            still.append(sd)
+            started.add(r)
+            previous[r], current[r] = current[r], st["means"]
+            still.append(r)
         active = still
     data.unpersist()
-    if not done:
-        raise RuntimeError(f"no valid {k}-means clustering found from {len(seeds)} starts")
-    return min(done.values(), key=lambda f: (f["wcss"], f["seed"]))
+    return done
+
+
+def best_per_k(fits) -> dict:
+    """The valid run with the lowest within-cluster sum of squares for each k (ties to the lower seed)."""
+    best = {}
+    for f in fits:
+        if f is not None and (f["k"] not in best or (f["wcss"], f["seed"]) < (best[f["k"]]["wcss"], best[f["k"]]["seed"])):
+            best[f["k"]] = f
+    return best
+
+
+def batched_kmeans(scaled: DataFrame, cols, k: int = 2, seeds=DEFAULT_SEEDS, key: str = "subscriber_id",
+                   max_iter: int = 300) -> dict:
+    """Best of several seeded k-means starts, all run together; see the module notes."""
+    best = best_per_k(kmeans_runs(scaled, cols, [(k, sd) for sd in seeds], key, max_iter))
+    if k not in best:
+        raise RuntimeError(f"no valid {k}-means clustering found from {len(list(seeds))} starts")
+    return best[k]
 
 
 fit_kmeans = batched_kmeans
@@ -334,21 +368,84 @@ def cluster_profile(df: DataFrame, label: str, features) -> DataFrame:
         F.count(F.lit(1)).alias("subscribers"), *[F.bround(F.avg(c), 4).alias(c) for c in features])
 
 
-def sweep_kmeans(scaled: DataFrame, cols, ks=range(2, 11), seeds=DEFAULT_SEEDS, parallel: int = 4,
+def silhouettes(scaled: DataFrame, cols, centers_by_k: dict, key: str = "subscriber_id",
+                block_rows: int = SILHOUETTE_BLOCK_ROWS) -> dict:
+    """Exact mean silhouettes of several clusterings of the same rows, in one pass.
+
+    The pairwise distances do not depend on the clustering, so each pair of
+    blocks computes them once and sums them per cluster for every k; the
+    per-row sums are then added up across blocks. Returns ``{k: silhouette}``.
+    """
+    cols = list(cols)
+    ks = sorted(centers_by_k)
+    labelled = scaled.select(F.col(key).cast("long").alias("_row"), *cols, *[
+        _nearest(np.asarray(centers_by_k[k]), cols).alias(f"_k{k}") for k in ks]).cache()
+    n = labelled.count()
+    if n == 0:
+        labelled.unpersist()
+        return {k: float("nan") for k in ks}
+    blocks = max(1, math.ceil(n / block_rows))
+    blk = F.pmod(F.xxhash64("_row"), F.lit(blocks))
+    rng = F.sequence(F.lit(0), F.lit(blocks - 1))
+    query = labelled.select("*", blk.alias("_qb"), F.explode(rng).alias("_rb"), F.lit(0).alias("_ref"))
+    refs = labelled.select("*", F.explode(rng).alias("_qb"), blk.alias("_rb"), F.lit(1).alias("_ref"))
+
+    def block_sums(pdf: pd.DataFrame) -> pd.DataFrame:
+        q = pdf[pdf["_ref"] == 0]
+        r = pdf[pdf["_ref"] == 1]
+        xq = q[cols].to_numpy(dtype=float)
+        xr = r[cols].to_numpy(dtype=float)
+        d = np.sqrt(((xq[:, None, :] - xr[None, :, :]) ** 2).sum(axis=2))
+        parts = []
+        for k in ks:
+            rc = r[f"_k{k}"].to_numpy()
+            for j in range(k):
+                parts.append(pd.DataFrame({"_row": q["_row"].to_numpy(), "k": np.int32(k), "j": np.int32(j),
+                                           "own": q[f"_k{k}"].to_numpy().astype("int32"),
+                                           "dsum": d[:, rc == j].sum(axis=1)}))
+        return pd.concat(parts) if parts else pd.DataFrame(columns=["_row", "k", "j", "own", "dsum"])
+
+    schema = "_row long, k int, j int, own int, dsum double"
+    sums = query.unionByName(refs).groupBy("_qb", "_rb").applyInPandas(block_sums, schema)
+    totals = sums.groupBy("_row", "k", "j", "own").agg(F.sum("dsum").alias("dsum"))
+    sizes = {(r["k"], r["j"]): r["n"] for r in labelled.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("k"), F.col(f"_k{k}").alias("j")) for k in ks])).alias("s")).groupBy("s.k", "s.j")
+        .agg(F.count(F.lit(1)).alias("n")).collect()}
+    size_of = F.create_map(*[x for (k, j), m in sizes.items() for x in (F.lit(f"{k}:{j}"), F.lit(m))])
+    cluster_n = F.coalesce(size_of[F.concat_ws(":", F.col("k").cast("string"), F.col("j").cast("string"))], F.lit(0))
+    own_n = size_of[F.concat_ws(":", F.col("k").cast("string"), F.col("own").cast("string"))]
+    per_row = totals.withColumn("_n", cluster_n).groupBy("_row", "k", "own").agg(
+        F.max(F.when(F.col("j") == F.col("own"), F.col("dsum"))).alias("_own_sum"),
+        F.min(F.when((F.col("j") != F.col("own")) & (F.col("_n") > 0), F.col("dsum") / F.col("_n"))).alias("_b"),
+    ).withColumn("_own_n", own_n)
+    a = F.try_divide(F.col("_own_sum"), (F.col("_own_n") - 1).cast("double"))
+    b = F.col("_b")
+    sil = F.when(F.col("_own_n") <= 1, F.lit(0.0)).when(F.greatest(a, b) == 0, F.lit(0.0)).otherwise(
+        F.try_divide(b - a, F.greatest(a, b)))
+    out = {r["k"]: float(r["s"]) for r in per_row.groupBy("k").agg(F.avg(sil).alias("s")).collect()}
+    labelled.unpersist()
+    return {k: out.get(k, float("nan")) for k in ks}
+
+
+def sweep_kmeans(scaled: DataFrame, cols, ks=range(2, 11), seeds=DEFAULT_SEEDS,
                  with_silhouette: bool = True, key: str = "subscriber_id") -> list[dict]:
     """Best-of-seeds k-means for every k, with WCSS and (optionally) the exact silhouette.
 
-    Each k runs its starts together (``batched_kmeans``); the ks run as
-    concurrent Spark jobs on the cached ``scaled`` input. Each k's best start
-    gives both its elbow figure and its silhouette.
+    All (k, seed) starts run together (``kmeans_runs``): each Lloyd iteration
+    is one job for the whole sweep. The silhouettes of every k's best start
+    come from one pass over the row pairs (``silhouettes``).
     """
     cols = list(cols)
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        fits = list(pool.map(lambda k: batched_kmeans(scaled, cols, k, seeds, key), list(ks)))
+    ks = list(ks)
+    best = best_per_k(kmeans_runs(scaled, cols, [(k, sd) for k in ks for sd in seeds], key))
+    missing = [k for k in ks if k not in best]
+    if missing:
+        raise RuntimeError(f"no valid k-means clustering found for k in {missing}")
+    sil = silhouettes(scaled, cols, {k: best[k]["centers"] for k in ks}, key) if with_silhouette else {}
     results = []
-    for fit in fits:
-        fit = dict(fit)
+    for k in ks:
+        fit = dict(best[k])
         if with_silhouette:
-            fit["silhouette"] = silhouette(assign(scaled, cols, fit["centers"]), cols, fit["k"], key)
+            fit["silhouette"] = sil[k]
         results.append(fit)
     return results

@@ -74,3 +74,13 @@ def test_cluster_label_ignores_numbering(spark):
     flipped = df.withColumn("cluster", 1 - F.col("cluster"))
     b = {r["subscriber_id"]: r["kmeans_bot"] for r in cluster.cluster_to_label(flipped).collect()}
     assert a == b == {1: 1, 2: 1, 3: 0, 4: 0}
+
+
+def test_silhouettes_of_several_clusterings_at_once(spark):
+    df, pts = _two_groups(spark, 25)
+    cols = ("x", "y", "z")
+    fits = {k: cluster.batched_kmeans(df, cols, k, seeds=(1, 2)) for k in (2, 3, 4)}
+    together = cluster.silhouettes(df, cols, {k: f["centers"] for k, f in fits.items()}, block_rows=16)
+    for k, f in fits.items():
+        labels = np.array([r["cluster"] for r in cluster.assign(df, cols, f["centers"]).orderBy("subscriber_id").collect()])
+        assert together[k] == pytest.approx(_brute_silhouette(pts, labels), rel=1e-9)

@@ -13,7 +13,6 @@ each Lloyd iteration assigns every row for every start and aggregates the new
 means in one job. A start stops when no row changes cluster, which makes it a
 fixed point: non-empty clusters, each row in the cluster with the nearest
 centre (ties to the lower number). Only k centres per start reach the driver.
-``fit_kmeans_mllib`` keeps the MLlib path for comparison.
 
 The mean silhouette is computed exactly with Euclidean (not squared)
 distances. Distances are summed block against block inside tasks: the rows
@@ -27,12 +26,9 @@ from __future__ import annotations
 
 import json
 import math
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,7 +37,6 @@ from clickguard.operators.sessions import CLUSTER_FEATURES
 from clickguard.operators.stats import column_quantiles
 
 DEFAULT_SEEDS = tuple(range(42, 52))
-MAX_LLOYD_ROUNDS = 100
 SILHOUETTE_BLOCK_ROWS = 4096
 
 
@@ -58,10 +53,6 @@ def robust_scale(df: DataFrame, cols=CLUSTER_FEATURES, prefix: str = "s_", keep=
     return df.select(*keep, *out)
 
 
-def _assemble(df: DataFrame, cols) -> DataFrame:
-    return VectorAssembler(inputCols=list(cols), outputCol="_features", handleInvalid="error").transform(df)
-
-
 def _nearest(centers: np.ndarray, cols):
     """Column expression: index of the nearest centre (squared distance, ties to the lower index)."""
     dists = F.array(*[
@@ -71,73 +62,6 @@ def _nearest(centers: np.ndarray, cols):
     return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
 
-def settle(df: DataFrame, cols, centers: np.ndarray, max_rounds: int = MAX_LLOYD_ROUNDS):
-    """Lloyd rounds from ``centers`` until no row changes cluster.
-
-    Each round is one aggregate: the means of the clusters under the current
-    centres, and how many rows the previous centres placed elsewhere. When no
-    row moved, the centres are the means of their own members and every row
-    is nearest to its own centre. Returns ``(centers, sizes, valid)``.
-    """
-    k = len(centers)
-    current = np.asarray(centers, dtype=float)
-    previous = None
-    sizes = np.zeros(k, dtype=np.int64)
-    for _ in range(max_rounds):
-        now = _nearest(current, cols)
-        before = _nearest(previous, cols) if previous is not None else now
-        rows = (df.withColumn("cluster", now).withColumn("_moved", now != before)
-                .groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.count_if("_moved").alias("moved"),
-                                        *[F.avg(c).alias(c) for c in cols]).collect())
-        means = np.full((k, len(cols)), np.nan)
-        sizes = np.zeros(k, dtype=np.int64)
-        changed = 0
-        for r in rows:
-            sizes[r["cluster"]] = r["n"]
-            means[r["cluster"]] = [r[c] for c in cols]
-            changed += r["moved"]
-        if (sizes == 0).any():
-            return current, sizes, False
-        if previous is not None and changed == 0:
-            return current, sizes, True
-        previous, current = current, means
-    return current, sizes, False
-
-
-def wcss(df: DataFrame, cols, centers: np.ndarray) -> float:
-    """Within-cluster sum of squared distances under the nearest-centre assignment."""
-    assigned = df.withColumn("cluster", _nearest(centers, cols))
-    sq = None
-    for j in range(len(centers)):
-        d = sum((F.col(c) - F.lit(float(centers[j, i]))) ** 2 for i, c in enumerate(cols))
-        sq = F.when(F.col("cluster") == j, d) if sq is None else sq.when(F.col("cluster") == j, d)
-    return float(assigned.agg(F.sum(sq)).first()[0] or 0.0)
-
-
-def fit_kmeans_mllib(scaled: DataFrame, cols, k: int = 2, seeds=DEFAULT_SEEDS, max_iter: int = 300, parallel: int = 10) -> dict:
-    """Best of several seeded k-means starts: ``{'k', 'seed', 'centers', 'wcss', 'sizes'}``.
-
-    ``scaled`` should be cached by the caller; the starts run as concurrent
-    Spark jobs.
-    """
-    cols = list(cols)
-    data = _assemble(scaled.select(*cols), cols)
-
-    def one(seed):
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="_features",
-                       predictionCol="_cluster", initMode="k-means||").fit(data)
-        centers, sizes, valid = settle(scaled, cols, np.array(model.clusterCenters()))
-        if not valid:
-            return None
-        return {"k": k, "seed": seed, "centers": centers, "sizes": sizes, "wcss": wcss(scaled, cols, centers)}
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        fits = [f for f in pool.map(one, seeds) if f is not None]
-    if not fits:
-        raise RuntimeError(f"no valid {k}-means clustering found from {len(seeds)} starts")
-    return min(fits, key=lambda f: (f["wcss"], f["seed"]))
-
-
 _UNIT = float(2 ** 53)
 
 
@@ -284,9 +208,6 @@ def batched_kmeans(scaled: DataFrame, cols, k: int = 2, seeds=DEFAULT_SEEDS, key
     return best[k]
 
 
-fit_kmeans = batched_kmeans
-
-
 def assign(scaled: DataFrame, cols, centers: np.ndarray) -> DataFrame:
     """Add ``cluster``: the nearest centre's index (ties to the lower index)."""
     return scaled.withColumn("cluster", _nearest(centers, list(cols)).cast("int"))

@@ -44,7 +44,7 @@ def feature_input(spark: SparkSession, data_dir: str, ids: DataFrame | None = No
 def kmeans_clusters(features: DataFrame, k: int = 2, seeds=cluster.DEFAULT_SEEDS) -> tuple[DataFrame, dict]:
     """Robust-scaled k-means on the three clustering features: rows with ``cluster`` and the fit."""
     scaled = cluster.robust_scale(features).cache()
-    fit = cluster.fit_kmeans(scaled, SCALED_FEATURES, k, seeds)
+    fit = cluster.batched_kmeans(scaled, SCALED_FEATURES, k, seeds)
     assigned = cluster.assign(scaled, SCALED_FEATURES, fit["centers"])
     return assigned, fit
 

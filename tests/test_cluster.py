@@ -43,7 +43,7 @@ def _brute_silhouette(pts, labels):
 
 def test_kmeans_recovers_planted_groups_and_is_valid(spark):
     df, pts = _two_groups(spark)
-    fit = cluster.fit_kmeans(df.cache(), ("x", "y", "z"), 2, seeds=(1, 2, 3))
+    fit = cluster.batched_kmeans(df.cache(), ("x", "y", "z"), 2, seeds=(1, 2, 3))
     assigned = cluster.assign(df, ("x", "y", "z"), fit["centers"])
     pairs = {(r["truth"], r["cluster"]) for r in assigned.select("truth", "cluster").distinct().collect()}
     assert len(pairs) == 2 and len({p[1] for p in pairs}) == 2

@@ -44,7 +44,7 @@ class _Phases:
     every chunk, and delivering a chunk reads only its partition.
     """
 
-    def __init__(self, spark: SparkSession, source: DataFrame, order, root: str, chunks: int = 4):
+    def __init__(self, spark: SparkSession, source: DataFrame, order, root: str, chunks: int = 2):
         self.spark = spark
         self.root = root
         self.landing = f"{root}/landing"
@@ -73,7 +73,7 @@ def _log_in_file_order(spark: SparkSession, data_dir: str) -> tuple[DataFrame, o
     return log, F.monotonically_increasing_id()
 
 
-def stream_clean_events(spark: SparkSession, data_dir: str, root: str, chunks: int = 4) -> DataFrame:
+def stream_clean_events(spark: SparkSession, data_dir: str, root: str, chunks: int = 2) -> DataFrame:
     """Clean the activity log as it arrives; returns the clean event table after the last batch.
 
     Each batch is parsed once and written partitioned by outcome:
@@ -112,13 +112,13 @@ def _feature_stream(spark: SparkSession, data_dir: str, root: str, chunks: int,
     phases.run(tables.ACTIVITY_LOG_SCHEMA, process, "subscriber_features")
 
 
-def stream_subscriber_features(spark: SparkSession, data_dir: str, root: str, chunks: int = 4) -> DataFrame:
+def stream_subscriber_features(spark: SparkSession, data_dir: str, root: str, chunks: int = 2) -> DataFrame:
     """Unfilled per-subscriber features kept current while the log streams in."""
     _feature_stream(spark, data_dir, root, chunks)
     return latest_rows(spark.read.parquet(f"{root}/features")).select("subscriber_id", *sessions.FEATURES)
 
 
-def stream_rule_flags(spark: SparkSession, data_dir: str, root: str, chunks: int = 4) -> DataFrame:
+def stream_rule_flags(spark: SparkSession, data_dir: str, root: str, chunks: int = 2) -> DataFrame:
     """Rule flags kept current while the log streams in; fills use all subscribers seen so far.
 
     After each batch the flag table is rewritten from the current features
@@ -138,7 +138,7 @@ def stream_rule_flags(spark: SparkSession, data_dir: str, root: str, chunks: int
     return flags.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
 
-def stream_activity_pages(spark: SparkSession, data_dir: str, root: str, chunks: int = 4) -> DataFrame:
+def stream_activity_pages(spark: SparkSession, data_dir: str, root: str, chunks: int = 2) -> DataFrame:
     """Ingest saved activity pages as they arrive (in fetch order) into the event log.
 
     Each batch stores its page rows, then rebuilds the event rows of the

@@ -9,7 +9,6 @@ written to the shared work folder once instead of being recomputed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickguard.operators import clean, features, rules, sessions, subscribers
 from clickguard.sources import files, tables
@@ -61,6 +60,3 @@ def eligible_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
 def eligible_with_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscribers.with_tier(eligible_subscribers(spark, data_dir))
 
-
-def lit_double(x):
-    return F.lit(x).cast("double")

@@ -14,9 +14,13 @@ DEFAULT_TIER_CUTOFF = 65.0
 
 
 def parse_time(text: Column) -> Column:
-    """Zone-less timestamp from 'YYYY-MM-DD HH:MM:SS'; null for null or invalid text."""
-    parsed = F.try_to_timestamp(text, F.lit(TIME_FORMAT)).cast("timestamp_ntz")
-    return F.when(text.rlike(TIME_PATTERN), parsed)
+    """Zone-less timestamp from 'YYYY-MM-DD HH:MM:SS'; null for null or invalid text.
+
+    The exact form is checked first; the cast to ``timestamp_ntz`` then reads
+    the wall-clock time without any time zone, so no session zone (or its
+    daylight-saving gaps) can shift it. Impossible dates give null.
+    """
+    return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def parse_time_strict(text: Column, row_id: Column, what: str = "time") -> Column:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickguard.operators import rules, sessions, stats
 from clickguard.plans import pipeline
+from clickguard.sources import files
 
 
 def campaign_scanner_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +59,45 @@ def rule_flags_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.groupBy("domain").agg(
         F.count(F.lit(1)).alias("subscribers"), F.sum("rule_bot").cast("long").alias("flagged"),
     ).withColumn("share", F.col("flagged") / F.col("subscribers"))
+
+
+def monthly_rule_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar month, subscribers with campaign activity and how many each rule flags.
+
+    A session belongs to the month of its first open or click. Features are
+    rolled up per (subscriber, month) and filled with that month's median and
+    99th percentile, so each month is judged on its own behaviour; the share
+    flagged shows whether scanner traffic grows or fades over time.
+    """
+    ses = sessions.session_measures(pipeline.clean_events(spark, data_dir))
+    first = F.least(F.col("first_clk_time"), F.col("first_opn_time"))
+    ses = ses.withColumn("month", F.date_format(first, "yyyy-MM"))
+    raw = ses.groupBy("subscriber_id", "month").agg(
+        F.avg(F.col("clks_b4_opn").cast("double")).alias("clks_b4_opn_prop"),
+        F.avg("opn_to_first_clk_gap").alias("opn_to_first_clk_gap_avg"),
+        F.avg("min_clk_time_gap").alias("min_clk_sec_gap_avg"),
+        F.avg(F.col("click_counts").cast("double")).alias("click_counts_avg"),
+    )
+    raw = files.materialize(spark, raw, "monthly_features")
+    fill_q = sessions.FILL_QUANTILES
+    long_df = stats.to_long(raw, list(fill_q), ["month"], "variable", "value")
+    quant = stats.exact_quantiles(long_df, ["month", "variable"], "value", sorted(set(fill_q.values())))
+    # One row per month and filled feature: its size is the number of months, not of rows.
+    fills = spark.createDataFrame(
+        [(m, v, quant[(m, v)][float(fill_q[v])]) for (m, v) in quant], "month string, variable string, fill double")
+    wide = fills.groupBy("month").pivot("variable", list(fill_q)).agg(F.first("fill"))
+    filled = raw.join(F.broadcast(wide.select("month", *[F.col(c).alias(f"_f_{c}") for c in fill_q])), "month", "left")
+    filled = filled.select(
+        "subscriber_id", "month", "clks_b4_opn_prop",
+        *[F.coalesce(F.col(c), F.col(f"_f_{c}")).alias(c) for c in fill_q],
+        F.coalesce(F.col("click_counts_avg"), F.lit(0.0)).alias("click_counts_avg"),
+    )
+    names = [name for name, *_ in rules.DEFAULT_RULES]
+    labelled = filled.select("month", *rules.rule_flag_columns()).withColumn(
+        "rule_bot", F.greatest(*[F.col(f"r_{n}") for n in names]))
+    out = labelled.groupBy("month").agg(
+        F.count(F.lit(1)).alias("subscribers"),
+        *[F.sum(f"r_{n}").cast("long").alias(n) for n in names],
+        F.sum("rule_bot").cast("long").alias("flagged"),
+    )
+    return out.withColumn("share", F.col("flagged") / F.col("subscribers")).orderBy("month")

@@ -47,3 +47,35 @@ def test_rule_flags_by_domain(spark, odd):
     want = {(None if d == none else d): (len(g), int(g["rule_bot"].sum()))
             for d, g in m.groupby(m["domain"].fillna(none))}
     assert got == want
+
+
+def test_monthly_rule_shares_match_pandas(spark, odd):
+    import numpy as np
+    log = pq.read_table(f"{odd}/activity_log.parquet").to_pandas()
+    log = log[log["subject_type"].isin(["opens", "clicks"])].copy()
+    log["email_id"] = log["properties"].map(lambda p: (lambda t: t[0] if t[2] else None)(python_ids(p)))
+    log = log[log["email_id"].notna()].copy()
+    log["t"] = pd.to_datetime(log["created_at"], format="%Y-%m-%d %H:%M:%S")
+    key = ["subscriber_id", "email_id"]
+    clicks = log[log["subject_type"] == "clicks"].sort_values(key + ["t"])
+    opens = log[log["subject_type"] == "opens"]
+    clicks = clicks.assign(gap=clicks.groupby(key)["t"].diff().dt.total_seconds())
+    s = pd.concat([clicks.groupby(key)["t"].min().rename("fc"), opens.groupby(key)["t"].min().rename("fo"),
+                   clicks.groupby(key)["gap"].min().rename("mg"), clicks.groupby(key).size().rename("cc").astype(float)], axis=1)
+    s["b4"] = ((s["fc"].notna()) & (s["fo"].isna() | (s["fc"] < s["fo"]))).astype(float)
+    gap = (s["fc"] - s["fo"]).dt.total_seconds()
+    s["og"] = gap.where(gap >= 0)
+    s["month"] = s[["fc", "fo"]].min(axis=1).dt.strftime("%Y-%m")
+    s = s.reset_index()
+    f = s.groupby(["subscriber_id", "month"]).agg(b4=("b4", "mean"), og=("og", "mean"), mg=("mg", "mean"), cc=("cc", "mean")).reset_index()
+    rows = []
+    for month, g in f.groupby("month"):
+        og = g["og"].fillna(g["og"].dropna().quantile(0.5)) if g["og"].notna().any() else g["og"]
+        mg = g["mg"].fillna(g["mg"].dropna().quantile(0.99)) if g["mg"].notna().any() else g["mg"]
+        cc = g["cc"].fillna(0.0)
+        r = [(g["b4"] > 0), (og < 2), (mg < 5), (cc > 4)]
+        bot = np.logical_or.reduce(r)
+        rows.append((month, len(g), *[int(x.sum()) for x in r], int(bot.sum())))
+    got = [(r["month"], r["subscribers"], r["click_before_open"], r["fast_first_click"], r["fast_click_gap"],
+            r["many_clicks"], r["flagged"]) for r in iq.monthly_rule_shares(spark, odd).collect()]
+    assert got == rows

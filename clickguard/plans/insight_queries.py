@@ -61,13 +61,13 @@ def rule_flags_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("share", F.col("flagged") / F.col("subscribers"))
 
 
-def monthly_rule_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per calendar month, subscribers with campaign activity and how many each rule flags.
+def monthly_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule flags per (subscriber, calendar month), judged on that month's sessions.
 
     A session belongs to the month of its first open or click. Features are
     rolled up per (subscriber, month) and filled with that month's median and
-    99th percentile, so each month is judged on its own behaviour; the share
-    flagged shows whether scanner traffic grows or fades over time.
+    99th percentile; the fill values are a few scalars per month, joined back
+    as a broadcast table whose size is the number of months.
     """
     ses = sessions.session_measures(pipeline.clean_events(spark, data_dir))
     first = F.least(F.col("first_clk_time"), F.col("first_opn_time"))
@@ -82,7 +82,6 @@ def monthly_rule_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     fill_q = sessions.FILL_QUANTILES
     long_df = stats.to_long(raw, list(fill_q), ["month"], "variable", "value")
     quant = stats.exact_quantiles(long_df, ["month", "variable"], "value", sorted(set(fill_q.values())))
-    # One row per month and filled feature: its size is the number of months, not of rows.
     fills = spark.createDataFrame(
         [(m, v, quant[(m, v)][float(fill_q[v])]) for (m, v) in quant], "month string, variable string, fill double")
     wide = fills.groupBy("month").pivot("variable", list(fill_q)).agg(F.first("fill"))
@@ -93,11 +92,39 @@ def monthly_rule_shares(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("click_counts_avg"), F.lit(0.0)).alias("click_counts_avg"),
     )
     names = [name for name, *_ in rules.DEFAULT_RULES]
-    labelled = filled.select("month", *rules.rule_flag_columns()).withColumn(
+    return filled.select("subscriber_id", "month", *rules.rule_flag_columns()).withColumn(
         "rule_bot", F.greatest(*[F.col(f"r_{n}") for n in names]))
-    out = labelled.groupBy("month").agg(
+
+
+def monthly_rule_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar month, subscribers with campaign activity and how many each rule flags.
+
+    Each month is judged on its own behaviour (see ``monthly_labels``); the
+    share flagged shows whether scanner traffic grows or fades over time.
+    """
+    names = [name for name, *_ in rules.DEFAULT_RULES]
+    out = monthly_labels(spark, data_dir).groupBy("month").agg(
         F.count(F.lit(1)).alias("subscribers"),
         *[F.sum(f"r_{n}").cast("long").alias(n) for n in names],
         F.sum("rule_bot").cast("long").alias("flagged"),
     )
     return out.withColumn("share", F.col("flagged") / F.col("subscribers")).orderBy("month")
+
+
+def flagged_subscriber_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subscriber flagged in some month: first active month, first flagged month, months flagged.
+
+    Dates when a gateway started scanning an address, and whether it kept
+    doing so.
+    """
+    monthly = monthly_labels(spark, data_dir)
+    per_sub = monthly.groupBy("subscriber_id").agg(
+        F.min("month").alias("first_month"),
+        F.min(F.when(F.col("rule_bot") == 1, F.col("month"))).alias("first_flagged_month"),
+        F.max(F.when(F.col("rule_bot") == 1, F.col("month"))).alias("last_flagged_month"),
+        F.count(F.lit(1)).alias("active_months"),
+        F.sum("rule_bot").cast("long").alias("flagged_months"),
+    )
+    return per_sub.where(F.col("flagged_months") > 0).select(
+        "subscriber_id", "first_month", "first_flagged_month", "last_flagged_month",
+        F.col("active_months").cast("long"), "flagged_months")

@@ -49,9 +49,9 @@ def test_rule_flags_by_domain(spark, odd):
     assert got == want
 
 
-def test_monthly_rule_shares_match_pandas(spark, odd):
+def pandas_monthly_labels(folder):
     import numpy as np
-    log = pq.read_table(f"{odd}/activity_log.parquet").to_pandas()
+    log = pq.read_table(f"{folder}/activity_log.parquet").to_pandas()
     log = log[log["subject_type"].isin(["opens", "clicks"])].copy()
     log["email_id"] = log["properties"].map(lambda p: (lambda t: t[0] if t[2] else None)(python_ids(p)))
     log = log[log["email_id"].notna()].copy()
@@ -68,14 +68,35 @@ def test_monthly_rule_shares_match_pandas(spark, odd):
     s["month"] = s[["fc", "fo"]].min(axis=1).dt.strftime("%Y-%m")
     s = s.reset_index()
     f = s.groupby(["subscriber_id", "month"]).agg(b4=("b4", "mean"), og=("og", "mean"), mg=("mg", "mean"), cc=("cc", "mean")).reset_index()
-    rows = []
+    parts = []
     for month, g in f.groupby("month"):
-        og = g["og"].fillna(g["og"].dropna().quantile(0.5)) if g["og"].notna().any() else g["og"]
-        mg = g["mg"].fillna(g["mg"].dropna().quantile(0.99)) if g["mg"].notna().any() else g["mg"]
-        cc = g["cc"].fillna(0.0)
-        r = [(g["b4"] > 0), (og < 2), (mg < 5), (cc > 4)]
-        bot = np.logical_or.reduce(r)
-        rows.append((month, len(g), *[int(x.sum()) for x in r], int(bot.sum())))
+        g = g.copy()
+        if g["og"].notna().any():
+            g["og"] = g["og"].fillna(g["og"].dropna().quantile(0.5))
+        if g["mg"].notna().any():
+            g["mg"] = g["mg"].fillna(g["mg"].dropna().quantile(0.99))
+        g["cc"] = g["cc"].fillna(0.0)
+        g["r1"], g["r2"], g["r3"], g["r4"] = (g["b4"] > 0), (g["og"] < 2), (g["mg"] < 5), (g["cc"] > 4)
+        g["bot"] = np.logical_or.reduce([g["r1"], g["r2"], g["r3"], g["r4"]])
+        parts.append(g)
+    return pd.concat(parts)
+
+
+def test_monthly_rule_shares_match_pandas(spark, odd):
+    m = pandas_monthly_labels(odd)
+    rows = [(month, len(g), int(g["r1"].sum()), int(g["r2"].sum()), int(g["r3"].sum()), int(g["r4"].sum()), int(g["bot"].sum()))
+            for month, g in m.groupby("month")]
     got = [(r["month"], r["subscribers"], r["click_before_open"], r["fast_first_click"], r["fast_click_gap"],
             r["many_clicks"], r["flagged"]) for r in iq.monthly_rule_shares(spark, odd).collect()]
     assert got == rows
+
+
+def test_flagged_timeline_matches_pandas(spark, odd):
+    m = pandas_monthly_labels(odd)
+    want = {}
+    for sub, g in m.groupby("subscriber_id"):
+        flagged = g[g["bot"]]
+        if len(flagged):
+            want[sub] = (g["month"].min(), flagged["month"].min(), flagged["month"].max(), len(g), len(flagged))
+    got = {r["subscriber_id"]: tuple(r)[1:] for r in iq.flagged_subscriber_timeline(spark, odd).collect()}
+    assert got == want

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.operators import rules, sessions, stats
+from clickguard.functions.payload import with_payload_ids
+from clickguard.operators import clean, rules, sessions, stats
 from clickguard.plans import pipeline
 from clickguard.sources import files
 
@@ -128,3 +129,28 @@ def flagged_subscriber_timeline(spark: SparkSession, data_dir: str) -> DataFrame
     return per_sub.where(F.col("flagged_months") > 0).select(
         "subscriber_id", "first_month", "first_flagged_month", "last_flagged_month",
         F.col("active_months").cast("long"), "flagged_months")
+
+
+def scanner_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user agent of clean clicks: clicks and subscribers from rule-flagged and from other subscribers.
+
+    Names the software behind scanner clicks. Clicks are reduced to one row
+    per (subscriber, user agent) with map-side partial aggregation before the
+    join with the labels, so a very active subscriber adds one row per agent.
+    """
+    log = clean.keep_event_types(pipeline.activity_log(spark, data_dir), ("clicks",))
+    parsed = with_payload_ids(log.select("subscriber_id", "properties"), keys=("campaign_id", "user_agent"))
+    per_sub = parsed.where(F.col("campaign_id").isNotNull()).groupBy("subscriber_id", "user_agent").agg(
+        F.count(F.lit(1)).alias("clicks"))
+    labels = pipeline.rule_labels(spark, data_dir).select("subscriber_id", "rule_bot")
+    joined = per_sub.join(labels, "subscriber_id", "left")
+    flagged = F.coalesce(F.col("rule_bot"), F.lit(0)) == 1
+    out = joined.groupBy("user_agent").agg(
+        F.sum(F.when(flagged, F.col("clicks")).otherwise(0)).cast("long").alias("flagged_clicks"),
+        F.count_if(flagged).cast("long").alias("flagged_subscribers"),
+        F.sum(F.when(~flagged, F.col("clicks")).otherwise(0)).cast("long").alias("other_clicks"),
+        F.count_if(~flagged).cast("long").alias("other_subscribers"),
+    )
+    return out.withColumn(
+        "flagged_click_share", F.col("flagged_clicks") / (F.col("flagged_clicks") + F.col("other_clicks"))
+    ).orderBy(F.desc("flagged_clicks"), F.asc_nulls_last("user_agent"))

@@ -100,3 +100,35 @@ def test_flagged_timeline_matches_pandas(spark, odd):
             want[sub] = (g["month"].min(), flagged["month"].min(), flagged["month"].max(), len(g), len(flagged))
     got = {r["subscriber_id"]: tuple(r)[1:] for r in iq.flagged_subscriber_timeline(spark, odd).collect()}
     assert got == want
+
+
+def test_scanner_user_agents_match_pandas(spark, odd):
+    import ast
+    import json
+
+    def agent(text):
+        for parse in (ast.literal_eval, json.loads):
+            try:
+                v = parse(text)
+                break
+            except Exception:
+                v = None
+        if not isinstance(v, dict) or v.get("campaign_id") is None:
+            return "<drop>"
+        return v.get("user_agent")
+
+    log = pq.read_table(f"{odd}/activity_log.parquet").to_pandas()
+    clicks = log[log["subject_type"] == "clicks"].copy()
+    clicks["ua"] = clicks["properties"].map(agent)
+    clicks = clicks[clicks["ua"] != "<drop>"]
+    labels = fq.rule_labels(spark, odd).toPandas()[["subscriber_id", "rule_bot"]]
+    m = clicks.merge(labels, on="subscriber_id", how="left")
+    m["flag"] = m["rule_bot"].fillna(0) == 1
+    m["ua"] = m["ua"].fillna("<none>")
+    want = {}
+    for ua, g in m.groupby("ua"):
+        want[None if ua == "<none>" else ua] = (int(g["flag"].sum()), g.loc[g["flag"], "subscriber_id"].nunique(),
+                                                int((~g["flag"]).sum()), g.loc[~g["flag"], "subscriber_id"].nunique())
+    got = {r["user_agent"]: (r["flagged_clicks"], r["flagged_subscribers"], r["other_clicks"], r["other_subscribers"])
+           for r in iq.scanner_user_agents(spark, odd).collect()}
+    assert got == want

@@ -131,21 +131,21 @@ def flagged_subscriber_timeline(spark: SparkSession, data_dir: str) -> DataFrame
         F.col("active_months").cast("long"), "flagged_months")
 
 
-def scanner_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user agent of clean clicks: clicks and subscribers from rule-flagged and from other subscribers.
+def _flagged_click_shares(spark: SparkSession, data_dir: str, payload_key: str, value, name: str) -> DataFrame:
+    """Per value derived from a click-payload key: clicks and subscribers from flagged and other subscribers.
 
-    Names the software behind scanner clicks. Clicks are reduced to one row
-    per (subscriber, user agent) with map-side partial aggregation before the
-    join with the labels, so a very active subscriber adds one row per agent.
+    Clicks are reduced to one row per (subscriber, value) with map-side
+    partial aggregation before the join with the labels, so a very active
+    subscriber adds one row per value.
     """
     log = clean.keep_event_types(pipeline.activity_log(spark, data_dir), ("clicks",))
-    parsed = with_payload_ids(log.select("subscriber_id", "properties"), keys=("campaign_id", "user_agent"))
-    per_sub = parsed.where(F.col("campaign_id").isNotNull()).groupBy("subscriber_id", "user_agent").agg(
-        F.count(F.lit(1)).alias("clicks"))
+    parsed = with_payload_ids(log.select("subscriber_id", "properties"), keys=("campaign_id", payload_key))
+    per_sub = parsed.where(F.col("campaign_id").isNotNull()).select("subscriber_id", value(F.col(payload_key)).alias(name)) \
+        .groupBy("subscriber_id", name).agg(F.count(F.lit(1)).alias("clicks"))
     labels = pipeline.rule_labels(spark, data_dir).select("subscriber_id", "rule_bot")
     joined = per_sub.join(labels, "subscriber_id", "left")
     flagged = F.coalesce(F.col("rule_bot"), F.lit(0)) == 1
-    out = joined.groupBy("user_agent").agg(
+    out = joined.groupBy(name).agg(
         F.sum(F.when(flagged, F.col("clicks")).otherwise(0)).cast("long").alias("flagged_clicks"),
         F.count_if(flagged).cast("long").alias("flagged_subscribers"),
         F.sum(F.when(~flagged, F.col("clicks")).otherwise(0)).cast("long").alias("other_clicks"),
@@ -153,4 +153,26 @@ def scanner_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return out.withColumn(
         "flagged_click_share", F.col("flagged_clicks") / (F.col("flagged_clicks") + F.col("other_clicks"))
-    ).orderBy(F.desc("flagged_clicks"), F.asc_nulls_last("user_agent"))
+    ).orderBy(F.desc("flagged_clicks"), F.asc_nulls_last(name))
+
+
+def scanner_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user agent of clean clicks: clicks and subscribers from rule-flagged and from other subscribers.
+
+    Names the software behind scanner clicks.
+    """
+    return _flagged_click_shares(spark, data_dir, "user_agent", lambda c: c, "user_agent")
+
+
+def ipv4_block(ip):
+    """The /24 block of a dotted IPv4 address ('a.b.c.0/24'); null for anything else."""
+    valid = ip.rlike(r"^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}$")
+    return F.when(valid, F.concat(F.substring_index(ip, ".", 3), F.lit(".0/24")))
+
+
+def scanner_ip_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per /24 address block of clean clicks: clicks and subscribers from flagged and from other subscribers.
+
+    Finds the address blocks gateways click from.
+    """
+    return _flagged_click_shares(spark, data_dir, "ip", ipv4_block, "ip_block")

@@ -102,25 +102,37 @@ def test_flagged_timeline_matches_pandas(spark, odd):
     assert got == want
 
 
-def test_scanner_user_agents_match_pandas(spark, odd):
+def _payload_value(text, key):
     import ast
     import json
-
-    def agent(text):
-        for parse in (ast.literal_eval, json.loads):
-            try:
-                v = parse(text)
-                break
-            except Exception:
-                v = None
-        if not isinstance(v, dict) or v.get("campaign_id") is None:
-            return "<drop>"
-        return v.get("user_agent")
-
+    for parse in (ast.literal_eval, json.loads):
+        try:
+            v = parse(text)
+            break
+        except Exception:
+            v = None
+    if not isinstance(v, dict) or v.get("campaign_id") is None:
+        return "<drop>"
+    return v.get(key)
+
+
+def _block(ip):
+    import re
+    if isinstance(ip, str) and re.fullmatch(r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}", ip):
+        return ip.rsplit(".", 1)[0] + ".0/24"
+    return None
+
+
+@pytest.mark.parametrize("query,key,derive,col", [
+    (iq.scanner_user_agents, "user_agent", lambda v: v, "user_agent"),
+    (iq.scanner_ip_ranges, "ip", _block, "ip_block"),
+])
+def test_flagged_click_shares_match_pandas(spark, odd, query, key, derive, col):
     log = pq.read_table(f"{odd}/activity_log.parquet").to_pandas()
     clicks = log[log["subject_type"] == "clicks"].copy()
-    clicks["ua"] = clicks["properties"].map(agent)
-    clicks = clicks[clicks["ua"] != "<drop>"]
+    raw = clicks["properties"].map(lambda t: _payload_value(t, key))
+    clicks = clicks[raw != "<drop>"].copy()
+    clicks["ua"] = raw[raw != "<drop>"].map(derive)
     labels = fq.rule_labels(spark, odd).toPandas()[["subscriber_id", "rule_bot"]]
     m = clicks.merge(labels, on="subscriber_id", how="left")
     m["flag"] = m["rule_bot"].fillna(0) == 1
@@ -129,6 +141,6 @@ def test_scanner_user_agents_match_pandas(spark, odd):
     for ua, g in m.groupby("ua"):
         want[None if ua == "<none>" else ua] = (int(g["flag"].sum()), g.loc[g["flag"], "subscriber_id"].nunique(),
                                                 int((~g["flag"]).sum()), g.loc[~g["flag"], "subscriber_id"].nunique())
-    got = {r["user_agent"]: (r["flagged_clicks"], r["flagged_subscribers"], r["other_clicks"], r["other_subscribers"])
-           for r in iq.scanner_user_agents(spark, odd).collect()}
+    got = {r[col]: (r["flagged_clicks"], r["flagged_subscribers"], r["other_clicks"], r["other_subscribers"])
+           for r in query(spark, odd).collect()}
     assert got == want

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +43,7 @@ SCRIPTS = sorted({name for _, name in SCRIPT_RANGES})
 _SCRIPT_STARTS = np.array([first for first, _ in SCRIPT_RANGES])
 _SCRIPT_IDS = np.array([SCRIPTS.index(name) for _, name in SCRIPT_RANGES])
 
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())]))
 PREDICTION = "lang_pred string, score double, spans array<struct<start:long,end:long,lang:string>>"
 
 
@@ -177,11 +179,11 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0, text:
     schema = T.StructType([*kept.schema.fields[:-1], *T._parse_datatype_string(PREDICTION).fields])
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def label(frames):
+    def label(batches):
         m = shared.value
-        limit = max(1 << 18, tb.BLOCK_CHARS // max(1, len(m.languages) // 8))
-        for frame in frames:
-            texts = frame.pop("__text").tolist()
+        limit = max(1 << 16, tb.BLOCK_CHARS // max(1, len(m.languages) // 8))
+        for batch in batches:
+            texts = batch.column(batch.num_columns - 1).to_pylist()
             found = [(w.row, w.start, w.end, _scores(w, m)) for w in _words(texts, limit)]
             lang, score, spans = [UNDETERMINED] * len(texts), np.zeros(len(texts)), [[] for _ in texts]
             if found:
@@ -196,6 +198,7 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0, text:
                 tails = np.append(heads[1:], len(row)) - 1
                 for h, t in zip(heads.tolist(), tails.tolist()):
                     spans[row[h]].append({"start": int(start[h]), "end": int(end[t]), "lang": m.languages[path[h]]})
-            yield frame.assign(lang_pred=lang, score=score, spans=spans)
+            added = [pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(spans, _SPANS)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *added], schema.fieldNames())
 
-    return kept.mapInPandas(label, schema)
+    return kept.mapInArrow(label, schema)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickguard.sources.files import materialize
+
 BLANKS = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -43,6 +45,8 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     shared = lines.groupBy("h1", "h2", "id").agg(F.lit(1).alias("one")) \
         .groupBy("h1", "h2").agg(F.count("one").alias("docs"), F.max("id").alias("keeper")) \
         .filter(F.col("docs") >= min_docs).select("h1", "h2", "keeper")
+    # As a written table it has its own exchange in the join, so a very common line can be split over tasks.
+    shared = materialize(docs.sparkSession, shared, "shared_lines")
     dropped = lines.join(shared, ["h1", "h2"]).filter(~F.col("id").eqNullSafe(F.col("keeper"))) \
         .groupBy("id", "version").agg(F.array_sort(F.collect_set("pos")).alias("gone")) \
         .withColumnsRenamed({"id": "drop_id", "version": "drop_version"})

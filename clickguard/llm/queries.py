@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.llm import language, line_dedup
+from clickguard.llm import decontamination, language, line_dedup, near_duplicates, packing
 from clickguard.sources.tables import table_path
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
@@ -22,7 +29,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify(docs, model, keep=("doc_id", held_out))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each occurrence of a benchmark passage in a document."""
+    benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
+    return decontamination.find_passages(documents(spark, data_dir), benchmark)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their word pairs, one of each kept."""
+    return near_duplicates.near_duplicates(documents(spark, data_dir), words=2)
+
+
 def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines before and dropped, and a digest of the text that stays, per document."""
     kept = line_dedup.drop_shared_lines(documents(spark, data_dir).select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as pieces of training sequences of 2048 tokens, with a checksum of each piece's ids."""
+    return packing.pack_documents(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"), with_ids=False)

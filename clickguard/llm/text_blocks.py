@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 
-BLOCK_CHARS = 1 << 22
+BLOCK_CHARS = 1 << 20
 OTHER, LETTER, NUMBER, SPACE = 0, 1, 2, 3
 
 #: Code points with the Unicode property White_Space.
@@ -95,7 +95,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=4)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(_MULTIPLIER, -1, 1 << 64)
     up, down = np.full(n, _MULTIPLIER, np.uint64), np.full(n, inverse, np.uint64)
@@ -110,7 +110,7 @@ class SpanHashes:
     """
 
     def __init__(self, symbols: np.ndarray):
-        size = 1 << max(16, int(len(symbols) + 1).bit_length())
+        size = 1 << max(21, int(len(symbols) + 1).bit_length())
         up, self._down = _powers(size)
         self._sums = np.zeros(len(symbols) + 1, np.uint64)
         np.cumsum(mix(symbols.astype(np.uint64) + np.uint64(1)) * up[:len(symbols)], out=self._sums[1:])

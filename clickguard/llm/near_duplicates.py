@@ -3,13 +3,15 @@
 A text's shingles are hashed once, dealt into bins by their hash, and each bin
 keeps its smallest (one-permutation hashing). An empty bin borrows from a full
 one that its own random order of bins picks (optimal densification). Bands of
-bins are bucket keys. In each bucket all documents are paired with the smallest
-id only, so the number of pairs is at most the number of bucket entries.
-
-Every pair is confirmed on the full shingle sets. Buckets that still hold
-several groups after that are finished by pairing the documents outside their
-largest group with the rest, so no link depends on which document was the
-smallest. Documents with equal shingle sets are merged before all this.
+bins are bucket keys. In each bucket all documents are paired with one hub only,
+the document that shares the most buckets with others, so the number of pairs is
+at most the number of bucket entries. Every pair is confirmed on the full sets.
+
+Two documents around a hub can be linked without being linked to the hub. Then
+they share more shingles than each shares with the hub, so they also share some
+that the hub lacks. Documents outside the largest group of a hub are paired with
+others by those shingles, and the pairs are confirmed in the same way. Documents
+with equal shingle sets are merged before all this.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from __future__ import annotations
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,8 +105,18 @@ def _similar_size(a: str, b: str, percent: int):
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets reach the similarity."""
+def _least_common(n: int, percent: int) -> int:
+    """Fewest shingles that a set of ``n`` shares with any set linked to it."""
+    return -(-n * percent // 100)
+
+
+def compare(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Compare the full shingle sets of each pair (``a``, ``b``).
+
+    Returns ``a``, ``b``, ``n`` (size of a's set), ``common`` (shingles in both),
+    ``linked``, and ``rest``: shingles of a that b lacks. Of these the largest
+    hashes are left out, as many as a document linked to a must share besides one.
+    """
     left = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text"))
     right = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text"))
 
@@ -113,14 +126,59 @@ def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
                 rows = frame.iloc[start:start + 500]
                 texts = dict(zip(rows["a"], rows["a_text"])) | dict(zip(rows["b"], rows["b_text"]))
                 sets = dict(zip(texts, shingle_sets(list(texts.values()), words)))
-                linked = []
-                for a, b in zip(rows["a"], rows["b"]):
-                    both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-                    linked.append(100 * both >= percent * (len(sets[a]) + len(sets[b]) - both))
-                yield rows.loc[linked, ["a", "b"]]
+                found = []
+                for a, b in zip(rows["a"].tolist(), rows["b"].tolist()):
+                    own, other = sets[a], sets[b]
+                    rest = own[~np.isin(own, other, assume_unique=True)]
+                    common = len(own) - len(rest)
+                    linked = 100 * common >= percent * (len(other) + len(rest))
+                    needed = max(1, _least_common(len(own), percent) - common)
+                    found.append((a, b, len(own), common, linked, rest[:max(0, len(rest) - needed + 1)].view(np.int64)))
+                yield pd.DataFrame(found, columns=["a", "b", "n", "common", "linked", "rest"])
 
     return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "a_text", "b_text") \
-        .mapInPandas(check, "a long, b long")
+        .mapInPandas(check, "a long, b long, n long, common long, linked boolean, rest array<long>")
+
+
+def _hub_pairs(classes: DataFrame) -> DataFrame:
+    """Each document of a shared bucket (``a``) with the bucket's hub (``b``)."""
+    spark = classes.sparkSession
+    entries = classes.select(F.explode("bands").alias("key"), "id")
+    shared = materialize(spark, entries.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1"), "buckets")
+    members = materialize(spark, entries.join(shared, "key"), "members")
+    weights = materialize(spark, members.groupBy("id").agg(F.sum("size").alias("weight")), "weights")
+    hubs = members.join(weights, "id").groupBy("key") \
+        .agg(F.max(F.struct("weight", (-F.col("id")).alias("minus_id"))).alias("top")) \
+        .select("key", (-F.col("top.minus_id")).alias("hub"))
+    hubs = materialize(spark, hubs, "hubs")
+    return members.join(hubs, "key").filter("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+
+
+def _open_pairs(stars: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs around a hub that can be linked although their groups differ so far."""
+    spark = stars.sparkSession
+    around = stars.join(groups.withColumnRenamed("id", "a"), "a", "left") \
+        .select(F.col("b").alias("hub"), F.col("a").alias("id"), "n", "common", "rest",
+                F.coalesce("component", "a").alias("component"))
+    main = around.groupBy("hub", "component").agg(F.count("*").alias("size")) \
+        .groupBy("hub").agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("groups")) \
+        .filter("groups > 1").select("hub", F.col("main.component").alias("main"))
+    around = materialize(spark, around.join(materialize(spark, main, "main_groups"), "hub"), "around_hubs")
+
+    def outside(df: DataFrame, *more: str) -> DataFrame:
+        return df.filter("component <> main").select(
+            "hub", *more, *[F.col(c).alias(f"x_{c}") for c in ("id", "n", "common", "component")])
+
+    differ = (F.col("component") != F.col("x_component")) & _similar_size("n", "x_n", percent) \
+        & ((F.col("component") == F.col("main")) | (F.col("x_id") > F.col("id")))
+    # What both share with the hub can be enough only if one set is smaller than the hub's.
+    enough = F.least("common", "x_common") * (100 + percent) >= (F.col("n") + F.col("x_n")) * percent
+    bare = around.drop("rest")
+    by_size = bare.join(outside(bare), "hub").filter(differ & enough)
+    listed = around.withColumn("shingle", F.explode("rest")).drop("rest")
+    by_shingle = listed.join(outside(listed, "shingle"), ["hub", "shingle"]).filter(differ & ~enough)
+    pair = F.greatest("x_id", "id").alias("a"), F.least("x_id", "id").alias("b")
+    return by_size.select(*pair).unionByName(by_shingle.select(*pair)).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: int = BANDS,
@@ -139,23 +197,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = materialize(spark, _signatures(docs, words, bands, band_rows), "signatures")
     classes = signed.filter("doc_id is not null and n_shingles > 0").groupBy("s1", "s2") \
-        .agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"))
-    classes = materialize(spark, classes.select("s1", "s2", F.col("first.doc_id").alias("id"),
-                                                F.col("first.n_shingles").alias("n"), "first.bands"), "classes")
-
-    entries = classes.select(F.explode("bands").alias("key"), "id", "n")
-    buckets = entries.groupBy("key").agg(F.min(F.struct("id", "n")).alias("hub"), F.count("*").alias("size")) \
-        .filter("size > 1").select("key", F.col("hub.id").alias("hub"), F.col("hub.n").alias("hub_n"))
-    members = materialize(spark, entries.join(materialize(spark, buckets, "buckets"), "key"), "members")
-    stars = members.filter(F.col("id") != F.col("hub")).filter(_similar_size("n", "hub_n", percent)) \
-        .select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    stars = materialize(spark, stars, "stars")
-    texts = materialize(spark, with_ids(docs, members.select("id").distinct()).dropDuplicates(["doc_id"]), "texts")
-    links = materialize(spark, confirm(stars, texts, words, percent), "confirmed")
-    groups = materialize(spark, connected_components(links), "groups")
-
-    rest = materialize(spark, _open_pairs(members, groups, percent).join(stars, ["a", "b"], "left_anti"), "open_pairs")
-    more = materialize(spark, confirm(rest, texts, words, percent), "confirmed")
+        .agg(F.min(F.struct("doc_id", "bands")).alias("first"))
+    classes = materialize(spark, classes.select("s1", "s2", F.col("first.doc_id").alias("id"), "first.bands"), "classes")
+
+    pairs = materialize(spark, _hub_pairs(classes), "hub_pairs")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = materialize(spark, with_ids(docs, involved).dropDuplicates(["doc_id"]), "texts")
+    stars = materialize(spark, compare(pairs, texts, words, percent), "compared")
+    groups = materialize(spark, connected_components(stars.filter("linked").select("a", "b")), "groups")
+
+    rest = materialize(spark, _open_pairs(stars, groups, percent), "open_pairs")
+    more = materialize(spark, compare(rest, texts, words, percent).filter("linked").select("a", "b"), "compared")
     if not more.isEmpty():
         # The groups stand for the links found so far.
         found = groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more)
@@ -167,19 +219,3 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     return signed.select("doc_id", "n_shingles", "s1", "s2").join(named, ["s1", "s2"], "left") \
         .select("doc_id", "n_shingles", component.alias("component_id")) \
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
-
-
-def _open_pairs(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different groups in one bucket: those outside its largest group, with all others."""
-    grouped = members.select("key", "id", "n").join(groups, "id", "left") \
-        .withColumn("component", F.coalesce("component", "id"))
-    mixed = grouped.groupBy("key", "component").agg(F.count("*").alias("size")) \
-        .groupBy("key").agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("groups")) \
-        .filter("groups > 1").select("key", F.col("main.component").alias("main"))
-    mixed = materialize(members.sparkSession, grouped.join(mixed, "key"), "mixed_buckets")
-    outside = mixed.filter("component <> main").select("key", F.col("id").alias("x"), F.col("n").alias("x_n"),
-                                                       F.col("component").alias("x_component"))
-    return outside.join(mixed, "key").filter(F.col("component") != F.col("x_component")) \
-        .filter((F.col("component") == F.col("main")) | (F.col("x") > F.col("id"))) \
-        .filter(_similar_size("n", "x_n", percent)) \
-        .select(F.greatest("x", "id").alias("a"), F.least("x", "id").alias("b")).distinct()

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.llm import decontamination, language, line_dedup, near_duplicates, packing
+from clickguard.llm import decontamination, embedding_duplicates, language, line_dedup, near_duplicates, packing
+from clickguard.llm import secret_scan, token_counts
 from clickguard.sources.tables import table_path
 
 
@@ -49,3 +50,27 @@ def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFr
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as pieces of training sequences of 2048 tokens, with a checksum of each piece's ids."""
     return packing.pack_documents(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"), with_ids=False)
+
+
+def near_equal_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of vectors of one label with a cosine of 0.98 or more."""
+    return embedding_duplicates.embedding_duplicates(spark.read.parquet(table_path(data_dir, "embeddings")))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and greedy word pieces of each document."""
+    return token_counts.count_tokens(documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers of secrets of the known shapes per document, and the places of all secrets."""
+    found = secret_scan.scan_secrets(documents(spark, data_dir))
+
+    def places(secrets):
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("secrets", lambda s: s["kind"].isin(*secret_scan.BASE_KINDS))
+    counts = [F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in secret_scan.BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(places(base).cast("binary"), 256).alias("base_sha256"),
+                        places(F.col("secrets")).alias("spans"))

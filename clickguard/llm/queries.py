@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickguard.llm import decontamination, embedding_duplicates, language, line_dedup, near_duplicates, packing
-from clickguard.llm import secret_scan, token_counts
+from clickguard.llm import secret_scan, surrogates, token_counts
 from clickguard.sources.tables import table_path
 
 
@@ -74,3 +74,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
               for kind in secret_scan.BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(places(base).cast("binary"), 256).alias("base_sha256"),
                         places(F.col("secrets")).alias("spans"))
+
+
+def documents_with_surrogates(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:
+    """All documents with surrogates for personal data. Pass a secret ``key`` where the texts leave the house."""
+    return surrogates.replace_personal_data(documents(spark, data_dir), key)

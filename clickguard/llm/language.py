@@ -182,8 +182,8 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0, text:
     def label(batches):
         m = shared.value
         limit = max(1 << 16, tb.BLOCK_CHARS // max(1, len(m.languages) // 8))
-        for batch in batches:
-            texts = batch.column(batch.num_columns - 1).to_pylist()
+        for batch, texts in ((b.slice(i, j - i), t[i:j]) for b in batches
+                             for t in [b.column(b.num_columns - 1).to_pylist()] for i, j in tb.slices(t)):
             found = [(w.row, w.start, w.end, _scores(w, m)) for w in _words(texts, limit)]
             lang, score, spans = [UNDETERMINED] * len(texts), np.zeros(len(texts)), [[] for _ in texts]
             if found:

@@ -90,8 +90,9 @@ def _signatures(docs: DataFrame, words: int, bands: int, band_rows: int) -> Data
     """Per document: size and 128-bit digest of its shingle set, and its bucket keys."""
 
     def sign(batches):
-        for batch in batches:
-            sets = shingle_sets(batch.column(1).to_pylist(), words)
+        for batch, texts in ((b.slice(i, j - i), t[i:j]) for b in batches
+                             for t in [b.column(1).to_pylist()] for i, j in tb.slices(t)):
+            sets = shingle_sets(texts, words)
             digests = [[f(s).sum(dtype=np.uint64).astype(np.int64) for s in sets] for f in (lambda s: s, _second)]
             keys = [band_keys(s, bands, band_rows).view(np.int64) if len(s) else [] for s in sets]
             yield pa.RecordBatch.from_arrays(

@@ -55,6 +55,16 @@ def blocks(texts, limit: int = BLOCK_CHARS) -> Iterator[tuple[np.ndarray, list[s
         yield np.array(rows), held
 
 
+def slices(texts, limit: int = 2 * BLOCK_CHARS) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of rows with about ``limit`` characters each."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        size += len(text or "")
+        if size >= limit or i == len(texts) - 1:
+            yield start, i + 1
+            start, size = i + 1, 0
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 

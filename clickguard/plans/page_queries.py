@@ -42,25 +42,31 @@ def refresh_subscriber_snapshot(spark: SparkSession, data_dir: str, store: str |
     """Upsert the latest subscriber pages into the stored subscriber table by id.
 
     The store holds numbered versions; each refresh writes the next version
-    from the current one, so a reader always sees a complete table. Applying
-    the same pages twice gives the same table.
+    from the newest one, so a reader always sees a complete table. An empty store
+    starts with the subscriber export. Applying the same pages twice gives the
+    same table.
     """
     store = store or work_dir(spark, "subscriber_store")
-    current = pipeline.subscriber_table(spark, data_dir).select(*pages.SNAPSHOT_COLUMNS)
-    files.write_parquet(current, f"{store}/v0")
-    updated = pages.upsert_snapshot(spark.read.parquet(f"{store}/v0"), tables.read_subscriber_pages(spark, data_dir))
-    files.write_parquet(updated, f"{store}/v1")
-    return spark.read.parquet(f"{store}/v1")
+    if files.stored_table(spark, f"{store}/v0") is None:
+        files.write_parquet(pipeline.subscriber_table(spark, data_dir).select(*pages.SNAPSHOT_COLUMNS), f"{store}/v0")
+    version = 0
+    while files.stored_table(spark, f"{store}/v{version + 1}") is not None:
+        version += 1
+    current = spark.read.parquet(f"{store}/v{version}")
+    updated = pages.upsert_snapshot(current, tables.read_subscriber_pages(spark, data_dir))
+    files.write_parquet(updated, f"{store}/v{version + 1}")
+    return spark.read.parquet(f"{store}/v{version + 1}")
 
 
 def append_activity_pages(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Merge page events into the stored event log by event id; a rerun adds nothing.
 
-    The stored log starts as the activity log; events whose id it lacks are
+    An empty store starts as the activity log; events whose id it lacks are
     appended as new files, and the number added is logged.
     """
     store = store or work_dir(spark, "event_store")
-    files.write_parquet(pipeline.activity_log(spark, data_dir).select(*pages.EVENT_COLUMNS), store)
+    if files.stored_table(spark, store) is None:
+        files.write_parquet(pipeline.activity_log(spark, data_dir).select(*pages.EVENT_COLUMNS), store)
     new_events = pages.events_from_pages(tables.read_activity_pages(spark, data_dir))
     added = append_events(spark, store, new_events)
     log.info("appended %d new events to %s", added, store)

@@ -10,12 +10,13 @@ read inside the JVM without a Python UDF:
    possessive quantifiers, so keywords inside text are left alone and the
    scan is linear. Only the ids are read from a payload, so the boolean
    values of other keys need no faithful spelling.
-2. The text is wrapped as a one-element JSON array and parsed once by
-   ``from_json`` with single quotes and any backslash escape allowed. The
-   wrapping makes a value followed by junk, or a truncated value, fail as a
-   whole, the way a literal parser fails. Only when that parse fails is the
-   text parsed again, to tell a valid non-mapping value (``[]``) from junk.
-3. Ids are read as strings: a quoted id comes out as given, a bare integer as
+2. The text is wrapped as a JSON array and parsed once by ``from_json`` with
+   single quotes and any backslash escape allowed. The wrapping makes a value
+   followed by junk, or a truncated value, fail as a whole, the way a literal
+   parser fails.
+3. Only texts that fail are rewritten further (tuples, bytes, trailing commas,
+   keys that are no text) and parsed again.
+4. Ids are read as strings: a quoted id comes out as given, a bare integer as
    its decimal digits, so 18-digit ids never pass through a double.
 """
 
@@ -30,63 +31,62 @@ PYTHON_KEYWORDS = ("None", "True", "False")
 # Quoted strings of either kind with backslash escapes, matched possessively.
 _QUOTED = r"""'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+\""""
 
-# From the end of the previous match: skip quoted strings and runs of characters
-# that cannot start a keyword, then match one keyword.
-_KEYWORD_PATTERN = r"\G((?:" + _QUOTED + r"|[^'\"NTF]++)*+)(?:" + "|".join(PYTHON_KEYWORDS) + ")"
-
 PAYLOAD_KEYS = ("campaign_id", "automation_id")
 
 _JSON_OPTIONS = {"allowBackslashEscapingAnyCharacter": "true", "allowSingleQuotes": "true"}
 
 
-def python_literal_to_json(text: Column) -> Column:
-    """Rewrite ``None``/``True``/``False`` outside quoted strings as JSON ``null``."""
-    return F.regexp_replace(text, _KEYWORD_PATTERN, "$1null")
+def _replace_outside_strings(text: Column, first: str, token: str, replacement: str) -> Column:
+    """Replace ``token``, which starts with one of the characters ``first``, outside quoted strings."""
+    other = rf"[^'\"{first}]++|(?!{token})[{first}]"
+    return F.regexp_replace(text, rf"\G((?:{_QUOTED}|{other})*+){token}", "$1" + replacement)
 
 
-def _wrapped(text: Column) -> Column:
-    return F.concat(F.lit("["), python_literal_to_json(text), F.lit("]"))
+def _decode_escapes(text: Column) -> Column:
+    r"""Write ``\xHH`` and ``\U0000HHHH`` as ``\uHHHH``, which JSON knows too."""
+    escape = r"(?<!\\)((?:\\\\)*+)\\"
+    decoded = F.regexp_replace(text, escape + "x([0-9a-fA-F]{2})", r"$1\\u00$2")
+    decoded = F.regexp_replace(decoded, escape + "U0000([0-9a-fA-F]{4})", r"$1\\u$2")
+    return F.when(text.contains("\\x") | text.contains("\\U"), decoded).otherwise(text)
 
 
-def _maps_type(keys) -> str:
-    return "array<struct<" + ",".join(f"`{k}`:string" for k in keys) + ">>"
+def python_literal_to_json(text: Column) -> Column:
+    """Rewrite ``None``/``True``/``False`` outside quoted strings as JSON ``null``."""
+    return _replace_outside_strings(text, "NTF", f"(?:{'|'.join(PYTHON_KEYWORDS)})", "null")
 
 
-def _ids_from(maps: Column, wrapped: Column, keys) -> list:
-    """Id columns and ``parse_ok`` from a parsed ``maps`` column and the wrapped text."""
-    single = F.size(maps) == 1
-    # Re-parsed only for rows that are not a single mapping (rare).
-    any_value = F.from_json(wrapped, "array<string>", _JSON_OPTIONS)
-    parse_ok = F.when(maps.isNotNull(), single).otherwise(F.coalesce(F.size(any_value) == 1, F.lit(False)))
-    return [F.when(single, F.element_at(maps, 1)[k]).alias(k) for k in keys] + [parse_ok.alias("parse_ok")]
+def _without_python_forms(text: Column) -> Column:
+    """Rewrite what else Python literals allow: tuples, bytes, trailing commas, numbers and null as keys."""
+    text = _replace_outside_strings(text, "(", r"\(", "[")
+    text = _replace_outside_strings(text, ")", r"\)", "]")
+    text = _replace_outside_strings(text, "bB", r"[bB](?=['\"])", "")
+    text = _replace_outside_strings(text, ",", r",(?=\s*[\]}])", "")
+    return _replace_outside_strings(text, "{,", r"([{,]\s*)(-?\d+(?:\.\d+)?|null)(?=\s*:)", '$2"$3"')
 
 
-def payload_ids(text: Column, keys: tuple[str, ...] = PAYLOAD_KEYS) -> Column:
-    """Struct of the top-level ``keys`` (as strings) plus ``parse_ok``, as one expression.
+def with_payload_ids(df, column: str = "properties", keys: tuple[str, ...] = PAYLOAD_KEYS):
+    """Add the payload's top-level ``keys`` (as strings) and ``parse_ok`` as columns; one row out per row in.
 
     A key is null when absent, null-valued, only nested, or when the payload
-    is not a mapping. ``parse_ok`` is false when the text is neither a Python
-    literal nor JSON; all keys are then null. Prefer ``with_payload_ids`` on a
-    DataFrame, which parses each payload once.
-    """
-    wrapped = _wrapped(text)
-    maps = F.from_json(wrapped, _maps_type(keys), _JSON_OPTIONS)
-    return F.struct(*_ids_from(maps, wrapped, keys))
-
-
-def with_payload_ids(df, column: str = "properties", keys: tuple[str, ...] = PAYLOAD_KEYS):
-    """Add the payload's top-level ids and ``parse_ok`` as columns, parsing each payload once.
+    is not a mapping. ``parse_ok`` is false when the text is null or neither a
+    Python literal nor JSON; all keys are then null.
 
-    The parsed mapping comes out of a generator (``explode_outer`` of the
-    one-element array), so a later filter on the ids cannot be pushed below
-    it with the parse copied into the condition: every payload is normalised
-    and parsed exactly once. The wrapped array holds one mapping or fails as a
-    whole, so the generator yields exactly one row per input row.
+    The parsed payload comes out of a generator over a one-element array, so a
+    later filter on the ids cannot be pushed below it with the parse copied
+    into the condition: every payload is normalised and parsed exactly once.
     """
     cols = list(df.columns)
-    parsed = F.from_json(_wrapped(F.col(column)), _maps_type(keys), _JSON_OPTIONS)
-    step = df.select(*cols, F.explode_outer(parsed).alias("_m"))
-    # Only rows that are not a single mapping pay for the second, validity-only parse.
-    fallback = F.coalesce(F.size(F.from_json(_wrapped(F.col(column)), "array<string>", _JSON_OPTIONS)) == 1, F.lit(False))
-    parse_ok = F.when(F.col("_m").isNotNull(), F.lit(True)).otherwise(fallback)
-    return step.select(*cols, *[F.col("_m")[k].alias(k) for k in keys], parse_ok.alias("parse_ok"))
+    maps = "array<struct<" + ",".join(f"`{k}`:string" for k in keys) + ">>"
+
+    def parse(text: Column, as_type: str) -> Column:
+        return F.from_json(F.concat(F.lit("["), text, F.lit("]")), as_type, _JSON_OPTIONS)
+
+    plain = python_literal_to_json(_decode_escapes(F.col(column)))
+    rewritten = _without_python_forms(plain)
+    parsed = F.coalesce(parse(plain, maps), parse(rewritten, maps))
+    step = df.select(*cols, F.explode_outer(F.array(parsed)).alias("_m"))
+    # Only payloads that hold no mapping pay for the last, validity-only parse.
+    values = F.coalesce(F.array_size("_m"), F.array_size(parse(rewritten, "array<string>")), F.lit(0))
+    # Several values side by side are a tuple, which has no keys.
+    ids = [F.when(F.array_size("_m") == 1, F.get("_m", F.lit(0))[k]).alias(k) for k in keys]
+    return step.select(*cols, *ids, (values > 0).alias("parse_ok"))

@@ -7,9 +7,10 @@ the open-to-first-click gap, the smallest gap between consecutive clicks and
 the number of click rows. Per subscriber the four session measures are
 averaged over the sessions where they are defined.
 
-Plan shape: clean events are hash-partitioned once on the session key plus
-the hour of the event. The within-hour click-gap window and a per-hour
-aggregate run on that partitioning, so events shuffle exactly once.
+Plan shape: equal events (same session, kind and second) are counted before
+and after a first shuffle. The counted rows are hash-partitioned on the
+session key plus the hour of the event, where the click-gap window and a
+per-hour aggregate run; an hour has at most 3,600 rows of each kind.
 Partitioning on the session key rather than on ``subscriber_id`` spreads a
 very active subscriber (a shared front-desk address can hold a tenth of all
 rows) over as many tasks as it has campaigns; adding the hour also splits a
@@ -36,7 +37,6 @@ FILL_CONSTANTS = {"click_counts_avg": 0.0}
 FILL_QUANTILES = {"opn_to_first_clk_gap_avg": 0.5, "min_clk_sec_gap_avg": 0.99}
 
 
-
 def _is_click():
     return F.col("subject_type") == "clicks"
 
@@ -45,19 +45,6 @@ def _is_open():
     return F.col("subject_type") == "opens"
 
 
-def click_gaps(events: DataFrame, slice_seconds: int | None = None) -> DataFrame:
-    """Every clean click with ``gap_seconds`` to the previous click in its session.
-
-    Computed per time slice like ``session_measures``: a slice's first click
-    takes its gap from the last click of the session's previous slice.
-    """
-    gapped, per_slice = _sliced(events, slice_seconds or SLICE_SECONDS)
-    edges = _with_edges(per_slice).select(*SESSION_KEY, "_slice", "_prev_last")
-    clicks = gapped.where(_is_click()).join(edges, [*SESSION_KEY, "_slice"], "left")
-    gap = F.coalesce(F.col("gap_seconds"), seconds_between(F.col("_prev_last"), F.col("event_time")))
-    return clicks.select(*SESSION_KEY, "event_time", gap.alias("gap_seconds"))
-
-
 # Width of the time slices a session is split into for the click-gap work.
 SLICE_SECONDS = 3600
 
@@ -69,28 +56,50 @@ def _slice(seconds: int):
     return F.floor(micros / F.lit(seconds * 1_000_000)).cast("long")
 
 
-def _sliced(events: DataFrame, slice_seconds: int):
-    """Events with within-slice click gaps, and one aggregate row per (session, slice)."""
-    sliced = events.withColumn("_slice", _slice(slice_seconds)).repartition(*SESSION_KEY, "_slice")
-    w = Window.partitionBy(*SESSION_KEY, "_slice", "subject_type").orderBy("event_time")
-    gapped = sliced.withColumn(
-        "gap_seconds", F.when(_is_click(), seconds_between(F.lag("event_time").over(w), F.col("event_time"))))
-    per_slice = gapped.groupBy(*SESSION_KEY, "_slice").agg(
+def _clicks_and_opens(events: DataFrame, slice_seconds: int, with_clicks: bool = False) -> DataFrame:
+    """One row per (session, slice) with the slice's first times, smallest click gap and click count.
+
+    Equal events are counted first, partly before the shuffle. Event times
+    have whole seconds, so a slice of an hour has at most 3,600 click rows left
+    however many clicks it saw. ``with_clicks`` adds them as ``_times``. The
+    last column is ``_prev_last``, the last click of the session's earlier slices.
+    """
+    counted = events.withColumn("_slice", _slice(slice_seconds)) \
+        .groupBy(*SESSION_KEY, "_slice", "subject_type", "event_time").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*SESSION_KEY, "_slice").orderBy("subject_type", "event_time")
+    before = F.when(F.lag("subject_type").over(w) == F.col("subject_type"), F.lag("event_time").over(w))
+    timed = counted.repartition(*SESSION_KEY, "_slice").withColumn("_gap", seconds_between(before, F.col("event_time")))
+    repeated = (F.col("_n") > 1) & F.col("event_time").isNotNull()
+    clicks = F.collect_list(F.when(_is_click(), F.struct("event_time", "_n", "_gap"))).alias("_times")
+    per_slice = timed.groupBy(*SESSION_KEY, "_slice").agg(
         F.min(F.when(_is_click(), F.col("event_time"))).alias("_first_clk"),
         F.max(F.when(_is_click(), F.col("event_time"))).alias("_last_clk"),
         F.min(F.when(_is_open(), F.col("event_time"))).alias("_first_opn"),
-        F.min("gap_seconds").alias("_min_gap"),
-        F.count_if(_is_click()).alias("_clicks"),
+        F.min(F.when(_is_click(), F.when(repeated, F.lit(0.0)).otherwise(F.col("_gap")))).alias("_min_gap"),
+        F.sum(F.when(_is_click(), F.col("_n")).otherwise(0)).alias("_clicks"),
+        *([clicks] if with_clicks else []),
     )
-    return gapped, per_slice
+    earlier = Window.partitionBy(*SESSION_KEY).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    return per_slice.withColumn("_prev_last", F.last("_last_clk", ignorenulls=True).over(earlier))
+
+
+# Repeats of one click are written out this many at a time.
+_REPEATS = 10_000
 
 
-def _with_edges(per_slice: DataFrame) -> DataFrame:
-    """Add the previous clicked slice's last click and the gap from it to this slice's first click."""
-    order = Window.partitionBy(*SESSION_KEY).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    prev_last = F.last(F.col("_last_clk"), ignorenulls=True).over(order)
-    return per_slice.withColumn("_prev_last", prev_last).withColumn(
-        "_edge_gap", seconds_between(F.col("_prev_last"), F.col("_first_clk")))
+def click_gaps(events: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """Every clean click with ``gap_seconds`` to the previous click in its session.
+
+    A slice's first click takes its gap from the last click of the session's
+    earlier slices. Clicks at the same time have one such gap, and 0 for the others.
+    """
+    clicks = _clicks_and_opens(events, slice_seconds, with_clicks=True) \
+        .select(*SESSION_KEY, "_prev_last", F.explode("_times").alias("_t")).select(*SESSION_KEY, "_prev_last", "_t.*")
+    gap = F.coalesce(F.col("_gap"), seconds_between(F.col("_prev_last"), F.col("event_time")))
+    runs = clicks.withColumn("_gap", gap).withColumn("_from", F.explode(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(_REPEATS))))
+    each = runs.withColumn("_i", F.explode(F.sequence("_from", F.least(F.col("_from") + _REPEATS, F.col("_n")) - 1)))
+    repeat = (F.col("_i") > 0) & F.col("event_time").isNotNull()
+    return each.select(*SESSION_KEY, "event_time", F.when(repeat, F.lit(0.0)).otherwise(F.col("_gap")).alias("gap_seconds"))
 
 
 def session_measures(events: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
@@ -102,12 +111,12 @@ def session_measures(events: DataFrame, slice_seconds: int = SLICE_SECONDS) -> D
     the previous non-empty slice's last click completes the consecutive-click
     gaps, so the smallest gap is exact.
     """
-    _, per_slice = _sliced(events, slice_seconds)
-    bounded = _with_edges(per_slice)
+    bounded = _clicks_and_opens(events, slice_seconds)
+    edge_gap = seconds_between(F.col("_prev_last"), F.col("_first_clk"))
     sessions = bounded.groupBy(*SESSION_KEY).agg(
         F.min("_first_clk").alias("first_clk_time"),
         F.min("_first_opn").alias("first_opn_time"),
-        F.least(F.min("_min_gap"), F.min("_edge_gap")).alias("min_clk_time_gap"),
+        F.least(F.min("_min_gap"), F.min(edge_gap)).alias("min_clk_time_gap"),
         F.nullif(F.sum("_clicks"), F.lit(0)).alias("click_counts"),
     )
     first_clk, first_opn = F.col("first_clk_time"), F.col("first_opn_time")

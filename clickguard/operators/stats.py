@@ -8,9 +8,10 @@ instead runs distributed passes whose results are a few rows per group:
    just above each wanted quantile (a bracket that must contain the exact
    order statistics);
 2. per group and quantile, the number of values below and inside the
-   bracket. While a bracket still holds more than ``MAX_BRACKET_ROWS`` rows
-   (very large groups), a 64-point sketch over the bracket's rows alone
-   narrows it about thirty-fold and the counts are taken again;
+   bracket. While a bracket still holds more than about
+   ``MAX_BRACKET_VALUES`` distinct values, a 64-point sketch over the
+   bracket's rows alone narrows it about thirty-fold and the counts are taken
+   again. Repeated values count once, so ties need no narrowing;
 3. the distinct values inside each bracket with their counts, now a bounded
    number per group and quantile.
 
@@ -33,10 +34,9 @@ from pyspark.sql import types as T
 # Relative rank accuracy of the sketch used to bracket exact quantiles.
 _SKETCH_ACCURACY = 20000
 _BRACKET_MARGIN = 4.0 / _SKETCH_ACCURACY
-# Largest bracket whose distinct values are brought to the driver.
-MAX_BRACKET_ROWS = 50_000
+# Most distinct values of a bracket that are brought to the driver.
+MAX_BRACKET_VALUES = 5_000
 _GRID = 64
-_MAX_ROUNDS = 8
 
 
 def _group_key(row, group_cols):
@@ -109,22 +109,23 @@ def _side():
 
 
 def _narrow(spark, data, group_cols, brackets):
-    """Shrink brackets holding more than ``MAX_BRACKET_ROWS`` rows with sketches of their rows only."""
+    """Shrink brackets holding more than ``MAX_BRACKET_VALUES`` distinct values with sketches of their rows only."""
     g = len(group_cols)
-    if all(b[g + 1] <= MAX_BRACKET_ROWS for b in brackets):
-        # No bracket can hold more rows than its whole group.
+    if all(b[g + 1] <= MAX_BRACKET_VALUES or b[-2] == b[-1] for b in brackets):
+        # No bracket can hold more values than its whole group has rows.
         return brackets
-    for _ in range(_MAX_ROUNDS):
+    while True:
         joined = _bracket_frame(spark, data, group_cols, brackets)
-        counts = joined.groupBy(*group_cols, "_q", _side().alias("_side")).count().collect()
-        below, inside = defaultdict(int), defaultdict(int)
+        counts = joined.groupBy(*group_cols, "_q", _side().alias("_side")).agg(
+            F.count(F.lit(1)).alias("count"), F.approx_count_distinct("_v").alias("values")).collect()
+        below, inside, values = defaultdict(int), defaultdict(int), defaultdict(int)
         for row in counts:
             k = (_group_key(row, group_cols), row["_q"])
             if row["_side"] == -1:
                 below[k] = row["count"]
             elif row["_side"] == 0:
-                inside[k] = row["count"]
-        big = [b for b in brackets if inside[(tuple(b[:g]), b[g])] > MAX_BRACKET_ROWS]
+                inside[k], values[k] = row["count"], row["values"]
+        big = [b for b in brackets if values[(tuple(b[:g]), b[g])] > MAX_BRACKET_VALUES]
         if not big:
             return brackets
         grid = [i / _GRID for i in range(_GRID + 1)]
@@ -147,8 +148,9 @@ def _narrow(spark, data, group_cols, brackets):
             lo_i = max(0, math.floor(lo_rel * _GRID) - 1)
             hi_i = min(_GRID, math.ceil(hi_rel * _GRID) + 1)
             updated.append((*key, q, n, grids[k][lo_i], grids[k][hi_i]))
+        if updated == brackets:
+            return brackets
         brackets = updated
-    return brackets
 
 
 def _refine(spark, data, group_cols, brackets, result):

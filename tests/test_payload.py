@@ -7,9 +7,8 @@ import json
 from collections import Counter
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
-from clickguard.functions.payload import payload_ids
+from clickguard.functions.payload import with_payload_ids
 from clickguard.plans import activity_queries as aq
 
 CASES = [
@@ -27,6 +26,15 @@ CASES = [
     ("{'n': 'Noneish', 'b': [True, False, None], 'campaign_id': '18', 'automation_id': 5}", "18", "5", True),
     ("{'campaign_id': '19', 'n': 'x\\\\', 'z': None}", "19", None, True),
     ("{'u': 'ünïcødé Ω', 'campaign_id': '20'}", "20", None, True),
+    ("{'campaign_id': '22', 't': (1, 'a(b'), 'e': ()}", "22", None, True),
+    ("{'campaign_id': '23', 'raw': b'x\\x00', 'z': None,}", "23", None, True),
+    ("{1: 'a', None: 2, 'n': [1, 2, ], 'campaign_id': 24}", "24", None, True),
+    ("{'campaign_id': '\\x31\\x32'}", "12", None, True),
+    ("{'campaign_id': '\\\\x31'}", "\\x31", None, True),
+    ("{'campaign_id': '25'}, {'campaign_id': '26'}", None, None, True),
+    ("None", None, None, True),
+    ("", None, None, False),
+    (None, None, None, False),
     # Made-up damaged payloads: truncated text, junk after a value, plain words.
     ('{"campaign_id": null, "campaign_name": "Survey", "url": "h', None, None, False),
     ("{'campaign_id': '21'} trailing", None, None, False),
@@ -36,7 +44,9 @@ CASES = [
 
 def test_hand_made_payloads(spark):
     df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(CASES)], "i int, p string")
-    got = {r["i"]: r for r in df.select("i", payload_ids(F.col("p")).alias("x")).select("i", "x.*").collect()}
+    rows = with_payload_ids(df, "p").collect()
+    assert len(rows) == len(CASES)
+    got = {r["i"]: r for r in rows}
     for i, (text, campaign, automation, ok) in enumerate(CASES):
         r = got[i]
         assert (r["campaign_id"], r["automation_id"], r["parse_ok"]) == (campaign, automation, ok), text

@@ -112,3 +112,14 @@ def test_click_gaps_across_slices(spark):
     df = spark.createDataFrame(rows, "subscriber_id long, email_id string, subject_type string, event_time timestamp_ntz")
     got = sorted(((r["event_time"] - base).total_seconds(), r["gap_seconds"]) for r in sessions.click_gaps(df).collect())
     assert got == [(0.0, None), (3598.0, 3598.0), (3601.0, 0.0), (3601.0, 3.0), (7300.0, 3699.0)]
+
+
+def test_burst_within_an_hour_is_counted_per_second(spark):
+    start = F.lit("2024-05-01 10:00:00").cast("timestamp_ntz")
+    burst = spark.range(40_000).select(
+        F.lit(9).cast("long").alias("subscriber_id"), F.lit("A").alias("email_id"), F.lit("clicks").alias("subject_type"),
+        (start + F.make_dt_interval(secs=(F.col("id") % 3600))).alias("event_time"))
+    rows = sessions._clicks_and_opens(burst, 3600, with_clicks=True).collect()
+    assert [(len(r["_times"]), r["_clicks"], r["_min_gap"]) for r in rows] == [(3600, 40_000, 0.0)]
+    gaps = {r["gap_seconds"]: r["count"] for r in sessions.click_gaps(burst).groupBy("gap_seconds").count().collect()}
+    assert gaps == {None: 1, 1.0: 3599, 0.0: 40_000 - 3600}

@@ -48,10 +48,26 @@ def test_approximate_within_rank_error(spark):
 def test_narrowing_rounds_stay_exact(spark, monkeypatch):
     from clickguard.operators import stats
     # A tiny bracket limit forces the narrowing rounds that very large groups take.
-    monkeypatch.setattr(stats, "MAX_BRACKET_ROWS", 20)
+    monkeypatch.setattr(stats, "MAX_BRACKET_VALUES", 20)
     rng = np.random.default_rng(11)
     vals = np.concatenate([rng.normal(0, 1, 30000), np.full(5000, 0.25)])
     df = spark.createDataFrame([("g", float(v)) for v in vals], "g string, v double").repartition(5)
     got = exact_quantiles(df, ["g"], "v", (0.01, 0.5, 0.97, 0.99))
     for q in (0.01, 0.5, 0.97, 0.99):
         assert got[("g",)][q] == pytest.approx(float(np.quantile(vals, q)), rel=1e-12, abs=1e-12)
+
+
+def test_ties_take_three_passes(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    vals = np.concatenate([np.zeros(60_000), np.ones(55_000), rng.exponential(3, 10_000)])
+    df = spark.createDataFrame([("g", float(v)) for v in vals], "g string, v double").repartition(4).cache()
+    df.count()
+    passes = []
+    frame = type(df)
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda self: passes.append(1) or collect(self))
+    got = exact_quantiles(df, ["g"], "v", (0.25, 0.48, 0.5, 0.99))
+    df.unpersist()
+    assert len(passes) <= 3
+    for q, v in got[("g",)].items():
+        assert v == pytest.approx(float(np.quantile(vals, q)), rel=1e-12)

@@ -4,40 +4,42 @@ Scaling is column arithmetic with exact quantiles (MLlib's ``RobustScaler``
 does not centre by default and zeroes a column whose IQR is 0; here an IQR of
 0 is replaced by 1, so a near-constant column keeps its shape).
 
-Clustering runs several seeded starts and keeps the one with the lowest
-within-cluster sum of squares. MLlib's ``KMeans`` fits one start per call, and
-each of its iterations is a job, so ten starts cost ten times the jobs.
-``batched_kmeans`` instead runs all starts together: k-means++ seeding draws
-one centre per start per pass (a seeded weighted draw, as one aggregate), and
-each Lloyd iteration assigns every row for every start and aggregates the new
-means in one job. A start stops when no row changes cluster, which makes it a
-fixed point: non-empty clusters, each row in the cluster with the nearest
-centre (ties to the lower number). Only k centres per start reach the driver.
+Clustering runs several seeded starts of MLlib's ``KMeans`` and takes the one
+with the lowest within-cluster sum of squares. MLlib stops a start when its
+centres hardly move. The kept start therefore goes on until no row changes
+cluster, however long that takes: then every row is in the cluster with the
+nearest mean. Only k centres per start reach the driver.
 
 The mean silhouette is computed exactly with Euclidean (not squared)
-distances. Distances are summed block against block inside tasks: the rows
-are cut into blocks, each task receives one block of rows to score and one
-block to measure against, and returns per-row, per-cluster distance sums, which are then added
-up. Work is quadratic in the rows, as the definition is, but no task holds
-more than two blocks and no pair is ever materialised as a row.
+distances. Equal points are merged into one with a weight. Distances are
+summed block against block inside tasks: the points are cut into blocks, each
+task receives one block to score and one to measure against, and returns per
+point the distance sum to each cluster of every clustering, which are then
+added up. Work is quadratic in the distinct points, as the definition is, but
+no task holds more than two blocks and no pair is ever materialised as a row.
 """
 
 from __future__ import annotations
 
-import json
 import math
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickguard.operators.sessions import CLUSTER_FEATURES
 from clickguard.operators.stats import column_quantiles
 
 DEFAULT_SEEDS = tuple(range(42, 52))
-SILHOUETTE_BLOCK_ROWS = 4096
+# Two blocks of this size need about 32 MB for each array of their distances.
+SILHOUETTE_BLOCK_ROWS = 2048
+# Starts fitted at the same time; each is a series of short jobs.
+PARALLEL_FITS = 8
 
 
 def robust_scale(df: DataFrame, cols=CLUSTER_FEATURES, prefix: str = "s_", keep=("subscriber_id",)) -> DataFrame:
@@ -62,212 +64,69 @@ def _nearest(centers: np.ndarray, cols):
     return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
 
-_UNIT = float(2 ** 53)
+def _complete(scaled: DataFrame, cols) -> DataFrame:
+    return scaled.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna()
 
 
-def _uniform(seed, step: int, key: str):
-    """Seeded uniform in (0, 1) per row, from a hash of the seed, the step and the row key."""
-    h = F.pmod(F.xxhash64(seed, F.lit(int(step)), F.col(key)), F.lit(2 ** 53))
-    return (h.cast("double") + F.lit(0.5)) / F.lit(_UNIT)
+def _until_settled(data: DataFrame, cols, centers: np.ndarray) -> dict | None:
+    """Move ``centers`` to their clusters' means until no row changes cluster; None if a cluster runs empty."""
+    previous = None
+    while True:
+        cluster = _nearest(centers, cols)
+        moved = F.lit(True) if previous is None else cluster != _nearest(previous, cols)
+        rows = data.select(*cols, cluster.alias("cluster"), moved.alias("_moved")).groupBy("cluster").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if("_moved").alias("moved"),
+            *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
+            *[F.sum((F.col(c) - _of_cluster(centers[:, i])) ** 2).alias(f"d{i}") for i, c in enumerate(cols)],
+        ).orderBy("cluster").collect()
+        if len(rows) < len(centers):
+            return None
+        if not any(r["moved"] for r in rows):
+            return {"k": len(centers), "centers": centers, "wcss": float(sum(r[f"d{i}"] for r in rows for i in range(len(cols))))}
+        previous, centers = centers, np.array([[r[f"m{i}"] for i in range(len(cols))] for r in rows])
 
 
-def _distances(centers, x):
-    """Squared distances from point ``x`` (array) to each centre of ``centers`` (array of arrays)."""
-    return F.transform(centers, lambda c: F.aggregate(
-        F.zip_with(c, x, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v))
+def _of_cluster(values):
+    """The value of the row's cluster."""
+    return F.element_at(F.array(*[F.lit(float(v)) for v in values]), F.col("cluster") + 1)
 
 
-def _nearest_index(dists):
-    """0-based index of the smallest distance (ties to the lower index)."""
-    return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
-
-
-def _per_run(data: DataFrame, cols, run_seeds, center_sets: list) -> DataFrame:
-    """One row per (data row, run) with the point as an array, the run's seed and its centre sets.
+def best_kmeans(scaled: DataFrame, cols, ks=(2,), seeds=DEFAULT_SEEDS) -> dict:
+    """``{k: {'k', 'centers', 'wcss'}}`` of the best of several seeded starts for each k.
 
-    ``center_sets`` are lists (one per run, in ``run_seeds`` order) of centre
-    arrays; they enter the plan as literals, so the expression size does not
-    grow with k or with the number of runs.
-    """
-    point = F.array(*[F.col(c).cast("double") for c in cols])
-    idx = F.explode(F.sequence(F.lit(0), F.lit(len(run_seeds) - 1))).alias("_i")
-    rows = data.select(*data.columns, point.alias("_x"), idx)
-    out = rows.withColumn("_seed", F.element_at(_json_literal([int(sd) for sd in run_seeds], "array<bigint>"),
-                                                F.col("_i") + 1))
-    for n, sets in enumerate(center_sets):
-        nested = [[[float(v) for v in c] for c in cs] for cs in sets]
-        out = out.withColumn(f"_c{n}", F.element_at(_json_literal(nested, "array<array<array<double>>>"), F.col("_i") + 1))
-    return out
-
-
-def _json_literal(value, type_string: str):
-    """A constant array built from one JSON text literal (folded once by the optimizer).
-
-    One literal keeps plan building cheap however many centres there are;
-    JSON carries doubles exactly (shortest round-trip form).
-    """
-    return F.from_json(F.lit(json.dumps(value)), type_string)
-
-
-def _kmeanspp_init(data: DataFrame, cols, runs: list, key: str) -> list:
-    """k-means++ seeding for every run ``(k, seed)`` at once: one aggregate job per centre step."""
-    centers = [[] for _ in runs]
-    for step in range(max(k for k, _ in runs)):
-        live = [r for r, (k, _) in enumerate(runs) if k > step]
-        seeds = [runs[r][1] for r in live]
-        if step == 0:
-            base = _per_run(data, cols, seeds, [])
-            race = _uniform(F.col("_seed"), 0, key)
-        else:
-            base = _per_run(data, cols, seeds, [[centers[r] for r in live]])
-            d2 = F.array_min(_distances(F.col("_c0"), F.col("_x")))
-            # Exponential race: the smallest -log(u)/d2 is drawn with probability proportional to d2.
-            race = F.when(d2 > 0, -F.log(_uniform(F.col("_seed"), step, key)) / d2)
-        rows = base.groupBy("_i").agg(F.min_by("_x", race).alias("_p")).collect()
-        chosen = {r["_i"]: r["_p"] for r in rows}
-        for i, r in enumerate(live):
-            # Fewer distinct points than k repeats the last centre; that run then ends invalid.
-            point = chosen.get(i) or centers[r][-1]
-            centers[r].append([float(v) for v in point])
-    return [np.array(c) for c in centers]
-
-
-def kmeans_runs(scaled: DataFrame, cols, runs, key: str = "subscriber_id", max_iter: int = 300) -> list:
-    """Run every ``(k, seed)`` start together to an exact Lloyd fixed point.
-
-    Each iteration is one job: every row is assigned for every live run and
-    the new means, sizes, moved rows and within-cluster sums are aggregated
-    per (run, cluster). A run stops when no row changes cluster; a run with
-    an empty cluster is dropped. Returns, per run, ``{'k', 'seed', 'centers',
-    'wcss', 'sizes'}`` or None.
+    Rows with a null in ``cols`` take no part. A start that loses a cluster is
+    passed over for the next best; without any other, the job fails.
     """
-    cols = list(cols)
-    runs = [(int(k), int(sd)) for k, sd in runs]
-    complete = F.greatest(*[F.col(c).isNull() for c in cols]) == F.lit(False)
-    data = scaled.select(key, *cols).where(complete).cache()
-    current = _kmeanspp_init(data, cols, runs, key)
-    previous = list(current)
-    started = set()
-    active = list(range(len(runs)))
-    done = [None] * len(runs)
-    for _ in range(max_iter):
-        if not active:
-            break
-        rows_in = _per_run(data, cols, [runs[r][1] for r in active],
-                           [[current[r] for r in active], [previous[r] for r in active]])
-        now_d = _distances(F.col("_c0"), F.col("_x"))
-        now = _nearest_index(now_d)
-        before = _nearest_index(_distances(F.col("_c1"), F.col("_x")))
-        scored = rows_in.select("_i", "_x", now.alias("cluster"), (now != before).alias("_moved"),
-                                F.element_at(now_d, now + 1).alias("_d2"))
-        rows = scored.groupBy("_i", "cluster").agg(
-            F.count(F.lit(1)).alias("n"), F.count_if("_moved").alias("moved"), F.sum("_d2").alias("d2"),
-            *[F.avg(F.element_at("_x", i + 1)).alias(f"m{i}") for i in range(len(cols))]).collect()
-        stats = {}
-        for i, r in enumerate(active):
-            k = runs[r][0]
-            stats[i] = {"means": np.full((k, len(cols)), np.nan), "sizes": np.zeros(k, dtype=np.int64), "moved": 0, "wcss": 0.0}
-        for row in rows:
-            st = stats[row["_i"]]
-            st["sizes"][row["cluster"]] = row["n"]
-            st["means"][row["cluster"]] = [row[f"m{i}"] for i in range(len(cols))]
-            st["moved"] += row["moved"]
-            st["wcss"] += row["d2"] or 0.0
-        still = []
-        for i, r in enumerate(active):
-            st = stats[i]
-            if (st["sizes"] == 0).any():
-                continue
-            if r in started and st["moved"] == 0:
-                done[r] = {"k": runs[r][0], "seed": runs[r][1], "centers": current[r], "sizes": st["sizes"],
-                           "wcss": float(st["wcss"])}
-                continue
-            started.add(r)
-            previous[r], current[r] = current[r], st["means"]
-            still.append(r)
-        active = still
+    cols, ks = list(cols), list(ks)
+    data = _complete(scaled, cols).cache()
+    points = data.select(array_to_vector(F.array(*cols)).alias("features")).cache()
+    points.count()
+
+    def fit(start):
+        k, seed = start
+        model = KMeans(k=k, seed=seed, maxIter=100).fit(points)
+        return k, model.summary.trainingCost, seed, np.array(model.clusterCenters())
+
+    def settle(k):
+        ranked = sorted((f for f in fits if f[0] == k and len(f[3]) == k), key=lambda f: f[1:3])
+        return next(filter(None, (_until_settled(data, cols, f[3]) for f in ranked)), None)
+
+    with ThreadPool(PARALLEL_FITS) as pool:
+        fits = pool.map(inheritable_thread_target(scaled.sparkSession)(fit), [(k, seed) for k in ks for seed in seeds], chunksize=1)
+        best = dict(zip(ks, pool.map(inheritable_thread_target(scaled.sparkSession)(settle), ks, chunksize=1)))
+    points.unpersist()
     data.unpersist()
-    return done
-
-
-def best_per_k(fits) -> dict:
-    """The valid run with the lowest within-cluster sum of squares for each k (ties to the lower seed)."""
-    best = {}
-    for f in fits:
-        if f is not None and (f["k"] not in best or (f["wcss"], f["seed"]) < (best[f["k"]]["wcss"], best[f["k"]]["seed"])):
-            best[f["k"]] = f
+    missing = [k for k in ks if best[k] is None]
+    if missing:
+        raise RuntimeError(f"no k-means clustering without empty clusters found for k in {missing}")
     return best
 
 
-def batched_kmeans(scaled: DataFrame, cols, k: int = 2, seeds=DEFAULT_SEEDS, key: str = "subscriber_id",
-                   max_iter: int = 300) -> dict:
-    """Best of several seeded k-means starts, all run together; see the module notes."""
-    best = best_per_k(kmeans_runs(scaled, cols, [(k, sd) for sd in seeds], key, max_iter))
-    if k not in best:
-        raise RuntimeError(f"no valid {k}-means clustering found from {len(list(seeds))} starts")
-    return best[k]
-
-
 def assign(scaled: DataFrame, cols, centers: np.ndarray) -> DataFrame:
     """Add ``cluster``: the nearest centre's index (ties to the lower index)."""
     return scaled.withColumn("cluster", _nearest(centers, list(cols)).cast("int"))
 
 
-def _silhouette_sums_schema(k: int) -> T.StructType:
-    return T.StructType([T.StructField("_row", T.LongType()), T.StructField("cluster", T.IntegerType())]
-                        + [T.StructField(f"d{j}", T.DoubleType()) for j in range(k)])
-
-
-def silhouette(assigned: DataFrame, cols, k: int, key: str = "subscriber_id",
-               block_rows: int = SILHOUETTE_BLOCK_ROWS) -> float:
-    """Exact mean silhouette (Euclidean) of a clustering with ``cluster`` in 0..k-1.
-
-    ``key`` identifies rows uniquely. A row in a one-member cluster scores 0.
-    """
-    cols = list(cols)
-    base = assigned.select(F.col(key).cast("long").alias("_row"), "cluster", *cols).cache()
-    n = base.count()
-    if n == 0:
-        base.unpersist()
-        return float("nan")
-    blocks = max(1, math.ceil(n / block_rows))
-    blk = F.pmod(F.xxhash64("_row"), F.lit(blocks))
-    rng = F.sequence(F.lit(0), F.lit(blocks - 1))
-    query = base.select("*", blk.alias("_qb"), F.explode(rng).alias("_rb"), F.lit(0).alias("_ref"))
-    refs = base.select("*", F.explode(rng).alias("_qb"), blk.alias("_rb"), F.lit(1).alias("_ref"))
-    tagged = query.unionByName(refs)
-
-    def block_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["_ref"] == 0]
-        r = pdf[pdf["_ref"] == 1]
-        xq = q[cols].to_numpy(dtype=float)
-        xr = r[cols].to_numpy(dtype=float)
-        d = np.sqrt(((xq[:, None, :] - xr[None, :, :]) ** 2).sum(axis=2)) if len(xq) and len(xr) else np.zeros((len(xq), 0))
-        out = {"_row": q["_row"].to_numpy(), "cluster": q["cluster"].to_numpy().astype("int32")}
-        rc = r["cluster"].to_numpy()
-        for j in range(k):
-            out[f"d{j}"] = d[:, rc == j].sum(axis=1) if d.shape[1] else np.zeros(len(xq))
-        return pd.DataFrame(out)
-
-    sums = tagged.groupBy("_qb", "_rb").applyInPandas(block_sums, _silhouette_sums_schema(k))
-    totals = sums.groupBy("_row", "cluster").agg(*[F.sum(f"d{j}").alias(f"d{j}") for j in range(k)])
-    sizes = {r["cluster"]: r["n"] for r in base.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
-    size_map = F.create_map(*[x for c, m in sizes.items() for x in (F.lit(c), F.lit(m))])
-    own_n = size_map[F.col("cluster")]
-    own_sum = F.lit(0.0)
-    for j in range(k):
-        own_sum = F.when(F.col("cluster") == j, F.col(f"d{j}")).otherwise(own_sum)
-    a = F.try_divide(own_sum, (own_n - 1).cast("double"))
-    others = [F.when((F.col("cluster") != j) & F.lit(sizes.get(j, 0) > 0), F.col(f"d{j}") / F.lit(max(sizes.get(j, 0), 1)))
-              for j in range(k)]
-    b = F.least(*others) if len(others) > 1 else others[0]
-    s = F.when(own_n <= 1, F.lit(0.0)).otherwise(F.try_divide(b - a, F.greatest(a, b)))
-    s = F.when(F.greatest(a, b) == 0, F.lit(0.0)).otherwise(s)
-    value = totals.agg(F.avg(s)).first()[0]
-    base.unpersist()
-    return float(value) if value is not None else float("nan")
-
-
 def cluster_to_label(df: DataFrame, cluster: str = "cluster", by: str = "clks_b4_opn_prop",
                      then: str = "click_counts_avg", label: str = "kmeans_bot") -> DataFrame:
     """Mark the cluster that looks automated as 1.
@@ -289,84 +148,56 @@ def cluster_profile(df: DataFrame, label: str, features) -> DataFrame:
         F.count(F.lit(1)).alias("subscribers"), *[F.bround(F.avg(c), 4).alias(c) for c in features])
 
 
-def silhouettes(scaled: DataFrame, cols, centers_by_k: dict, key: str = "subscriber_id",
-                block_rows: int = SILHOUETTE_BLOCK_ROWS) -> dict:
-    """Exact mean silhouettes of several clusterings of the same rows, in one pass.
+def silhouettes(scaled: DataFrame, cols, centers_by_k: dict, block_rows: int = SILHOUETTE_BLOCK_ROWS) -> dict:
+    """Exact mean silhouettes of several clusterings of the same rows, in one pass: ``{k: silhouette}``.
 
-    The pairwise distances do not depend on the clustering, so each pair of
-    blocks computes them once and sums them per cluster for every k; the
-    per-row sums are then added up across blocks. Returns ``{k: silhouette}``.
+    A row in a one-member cluster scores 0. Rows with a null in ``cols`` take no part.
     """
-    cols = list(cols)
-    ks = sorted(centers_by_k)
-    labelled = scaled.select(F.col(key).cast("long").alias("_row"), *cols, *[
+    cols, ks = list(cols), sorted(centers_by_k)
+    clusters = [(k, j) for k in ks for j in range(k)]
+    points = _complete(scaled, cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_w")).select("*", *[
         _nearest(np.asarray(centers_by_k[k]), cols).alias(f"_k{k}") for k in ks]).cache()
-    n = labelled.count()
-    if n == 0:
-        labelled.unpersist()
-        return {k: float("nan") for k in ks}
-    blocks = max(1, math.ceil(n / block_rows))
-    blk = F.pmod(F.xxhash64("_row"), F.lit(blocks))
-    rng = F.sequence(F.lit(0), F.lit(blocks - 1))
-    query = labelled.select("*", blk.alias("_qb"), F.explode(rng).alias("_rb"), F.lit(0).alias("_ref"))
-    refs = labelled.select("*", F.explode(rng).alias("_qb"), blk.alias("_rb"), F.lit(1).alias("_ref"))
+    blocks = max(1, math.ceil(points.count() / block_rows))
+    sizes = points.agg(*[F.sum(F.when(F.col(f"_k{k}") == j, F.col("_w")).otherwise(0)).alias(f"d{k}_{j}")
+                         for k, j in clusters]).first().asDict()
+    block = F.pmod(F.xxhash64(*cols), F.lit(blocks))
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    pairs = points.select("*", block.alias("_qb"), every.alias("_rb"), F.lit(False).alias("_ref")) \
+        .unionByName(points.select("*", every.alias("_qb"), block.alias("_rb"), F.lit(True).alias("_ref")))
 
     def block_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["_ref"] == 0]
-        r = pdf[pdf["_ref"] == 1]
-        xq = q[cols].to_numpy(dtype=float)
-        xr = r[cols].to_numpy(dtype=float)
-        d = np.sqrt(((xq[:, None, :] - xr[None, :, :]) ** 2).sum(axis=2))
-        parts = []
-        for k in ks:
-            rc = r[f"_k{k}"].to_numpy()
-            for j in range(k):
-                parts.append(pd.DataFrame({"_row": q["_row"].to_numpy(), "k": np.int32(k), "j": np.int32(j),
-                                           "own": q[f"_k{k}"].to_numpy().astype("int32"),
-                                           "dsum": d[:, rc == j].sum(axis=1)}))
-        return pd.concat(parts) if parts else pd.DataFrame(columns=["_row", "k", "j", "own", "dsum"])
-
-    schema = "_row long, k int, j int, own int, dsum double"
-    sums = query.unionByName(refs).groupBy("_qb", "_rb").applyInPandas(block_sums, schema)
-    totals = sums.groupBy("_row", "k", "j", "own").agg(F.sum("dsum").alias("dsum"))
-    sizes = {(r["k"], r["j"]): r["n"] for r in labelled.select(F.explode(F.array(*[
-        F.struct(F.lit(k).alias("k"), F.col(f"_k{k}").alias("j")) for k in ks])).alias("s")).groupBy("s.k", "s.j")
-        .agg(F.count(F.lit(1)).alias("n")).collect()}
-    size_of = F.create_map(*[x for (k, j), m in sizes.items() for x in (F.lit(f"{k}:{j}"), F.lit(m))])
-    cluster_n = F.coalesce(size_of[F.concat_ws(":", F.col("k").cast("string"), F.col("j").cast("string"))], F.lit(0))
-    own_n = size_of[F.concat_ws(":", F.col("k").cast("string"), F.col("own").cast("string"))]
-    per_row = totals.withColumn("_n", cluster_n).groupBy("_row", "k", "own").agg(
-        F.max(F.when(F.col("j") == F.col("own"), F.col("dsum"))).alias("_own_sum"),
-        F.min(F.when((F.col("j") != F.col("own")) & (F.col("_n") > 0), F.col("dsum") / F.col("_n"))).alias("_b"),
-    ).withColumn("_own_n", own_n)
-    a = F.try_divide(F.col("_own_sum"), (F.col("_own_n") - 1).cast("double"))
-    b = F.col("_b")
-    sil = F.when(F.col("_own_n") <= 1, F.lit(0.0)).when(F.greatest(a, b) == 0, F.lit(0.0)).otherwise(
-        F.try_divide(b - a, F.greatest(a, b)))
-    out = {r["k"]: float(r["s"]) for r in per_row.groupBy("k").agg(F.avg(sil).alias("s")).collect()}
-    labelled.unpersist()
-    return {k: out.get(k, float("nan")) for k in ks}
-
-
-def sweep_kmeans(scaled: DataFrame, cols, ks=range(2, 11), seeds=DEFAULT_SEEDS,
-                 with_silhouette: bool = True, key: str = "subscriber_id") -> list[dict]:
-    """Best-of-seeds k-means for every k, with WCSS and (optionally) the exact silhouette.
-
-    All (k, seed) starts run together (``kmeans_runs``): each Lloyd iteration
-    is one job for the whole sweep. The silhouettes of every k's best start
-    come from one pass over the row pairs (``silhouettes``).
-    """
-    cols = list(cols)
-    ks = list(ks)
-    best = best_per_k(kmeans_runs(scaled, cols, [(k, sd) for k in ks for sd in seeds], key))
-    missing = [k for k in ks if k not in best]
-    if missing:
-        raise RuntimeError(f"no valid k-means clustering found for k in {missing}")
-    sil = silhouettes(scaled, cols, {k: best[k]["centers"] for k in ks}, key) if with_silhouette else {}
-    results = []
-    for k in ks:
-        fit = dict(best[k])
-        if with_silhouette:
-            fit["silhouette"] = sil[k]
-        results.append(fit)
-    return results
+        scored, others = pdf[~pdf["_ref"]], pdf[pdf["_ref"]]
+        distance = np.zeros((len(scored), len(others)))
+        for c in cols:
+            step = np.subtract.outer(scored[c].to_numpy(), others[c].to_numpy())
+            distance += np.square(step, out=step)
+        np.sqrt(distance, out=distance)
+        members = np.column_stack([(others[f"_k{k}"] == j) * others["_w"] for k, j in clusters]).astype(float)
+        sums = pd.DataFrame(distance @ members, columns=[f"d{k}_{j}" for k, j in clusters])
+        return pd.concat([scored[[*cols, "_w", *(f"_k{k}" for k in ks)]].reset_index(drop=True), sums], axis=1)
+
+    kept = [*cols, "_w", *(f"_k{k}" for k in ks)]
+    schema = ", ".join([*(f"`{c}` double" for c in cols), "_w long", *(f"_k{k} int" for k in ks),
+                        *(f"d{k}_{j} double" for k, j in clusters)])
+    totals = pairs.groupBy("_qb", "_rb").applyInPandas(block_sums, schema) \
+        .groupBy(*kept).agg(*[F.sum(f"d{k}_{j}").alias(f"d{k}_{j}") for k, j in clusters])
+
+    def score(k):
+        own = F.col(f"_k{k}")
+        pick = lambda values: F.element_at(F.array(*values), own + 1)
+        size = pick([F.lit(sizes[f"d{k}_{j}"]) for j in range(k)])
+        a = F.try_divide(pick([F.col(f"d{k}_{j}") for j in range(k)]), size - 1)
+        b = F.array_min(F.array(*[F.when(own != j, F.col(f"d{k}_{j}") / F.lit(sizes[f"d{k}_{j}"]))
+                                  for j in range(k) if sizes[f"d{k}_{j}"]]))
+        return F.when(size > 1, F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0))).otherwise(0.0)
+
+    means = totals.agg(*[(F.sum(score(k) * F.col("_w")) / F.sum("_w")).alias(str(k)) for k in ks]).first()
+    points.unpersist()
+    return {k: float("nan") if means[str(k)] is None else means[str(k)] for k in ks}
+
+
+def sweep_kmeans(scaled: DataFrame, cols, ks=range(2, 11), seeds=DEFAULT_SEEDS, with_silhouette: bool = True) -> list[dict]:
+    """The best k-means clustering for every k, with its WCSS and (optionally) exact silhouette."""
+    best = best_kmeans(scaled, cols, ks, seeds)
+    scores = silhouettes(scaled, cols, {k: f["centers"] for k, f in best.items()}) if with_silhouette else {}
+    return [f | ({"silhouette": scores[k]} if with_silhouette else {}) for k, f in best.items()]

@@ -43,8 +43,8 @@ def feature_input(spark: SparkSession, data_dir: str, ids: DataFrame | None = No
 
 def kmeans_clusters(features: DataFrame, k: int = 2, seeds=cluster.DEFAULT_SEEDS) -> tuple[DataFrame, dict]:
     """Robust-scaled k-means on the three clustering features: rows with ``cluster`` and the fit."""
-    scaled = cluster.robust_scale(features).cache()
-    fit = cluster.batched_kmeans(scaled, SCALED_FEATURES, k, seeds)
+    scaled = cluster.robust_scale(features)
+    fit = cluster.best_kmeans(scaled, SCALED_FEATURES, [k], seeds)[k]
     assigned = cluster.assign(scaled, SCALED_FEATURES, fit["centers"])
     return assigned, fit
 
@@ -76,7 +76,7 @@ def train_version(labelled: DataFrame, label: str, seed: int = 42, model_path: s
 
     Raises ``forest.SingleClassError`` when the remaining labels have one class.
     """
-    data = split_and_weight(labelled, label, seed).cache()
+    data = files.materialize(labelled.sparkSession, split_and_weight(labelled, label, seed), "labelled_split")
     train = data.where(F.col("split") == "train")
     model = forest.train_forest(train, label, FEATURES, "weight", seed)
     if model_path:
@@ -113,8 +113,10 @@ def train_detectors(spark: SparkSession, sample: DataFrame, out_dir: str, seed:
 
 
 def tier_sample(features_ctor: DataFrame, quotas=None, seed: int = 42, on_short: str = "take_all") -> DataFrame:
-    return sampling.stratified_sample(subscribers.with_tier(features_ctor), "tier", quotas or sampling.DEFAULT_QUOTAS,
-                                      "subscriber_id", seed, on_short)
+    """The rows that detectors are trained on, written once; at most ``quotas`` rows of each tier."""
+    sample = sampling.stratified_sample(subscribers.with_tier(features_ctor), "tier", quotas or sampling.DEFAULT_QUOTAS,
+                                        "subscriber_id", seed, on_short)
+    return files.materialize(features_ctor.sparkSession, sample, "tier_sample")
 
 
 def score_population(spark: SparkSession, data_dir: str, out_dir: str, quotas=None, seed: int = 42,

@@ -26,7 +26,7 @@ def kmeans_labels(spark: SparkSession, data_dir: str, k: int = 2, ids: DataFrame
 
 
 def _sweep(spark, data_dir, with_silhouette, ids=None):
-    scaled = cluster.robust_scale(detectors.feature_input(spark, data_dir, ids)).cache()
+    scaled = cluster.robust_scale(detectors.feature_input(spark, data_dir, ids))
     return cluster.sweep_kmeans(scaled, detectors.SCALED_FEATURES, KS, with_silhouette=with_silhouette)
 
 

@@ -43,7 +43,7 @@ def _brute_silhouette(pts, labels):
 
 def test_kmeans_recovers_planted_groups_and_is_valid(spark):
     df, pts = _two_groups(spark)
-    fit = cluster.batched_kmeans(df.cache(), ("x", "y", "z"), 2, seeds=(1, 2, 3))
+    fit = cluster.best_kmeans(df, ("x", "y", "z"), [2], seeds=(1, 2, 3))[2]
     assigned = cluster.assign(df, ("x", "y", "z"), fit["centers"])
     pairs = {(r["truth"], r["cluster"]) for r in assigned.select("truth", "cluster").distinct().collect()}
     assert len(pairs) == 2 and len({p[1] for p in pairs}) == 2
@@ -56,15 +56,14 @@ def test_kmeans_recovers_planted_groups_and_is_valid(spark):
 
 
 def test_silhouette_matches_brute_force(spark):
-    df, pts = _two_groups(spark, 25)
-    rng = np.random.default_rng(1)
-    labels = rng.integers(0, 3, len(pts))
-    labels[0] = 2
-    labelled = spark.createDataFrame(
-        [(i, *map(float, p), int(c)) for i, (p, c) in enumerate(zip(pts, labels))],
-        "subscriber_id long, x double, y double, z double, cluster int")
-    got = cluster.silhouette(labelled, ("x", "y", "z"), 3, block_rows=16)
-    assert got == pytest.approx(_brute_silhouette(pts, labels), rel=1e-9)
+    _, pts = _two_groups(spark, 25)
+    # Equal points, and a cluster with a single member.
+    pts = np.vstack([pts, pts[:7], pts[:3], [[40.0, 40.0, 40.0]]])
+    df = spark.createDataFrame([tuple(map(float, p)) for p in pts], "x double, y double, z double")
+    centers = np.vstack([pts[3], pts[30], pts[5], pts[-1]])
+    labels = np.argmin(((pts[:, None, :] - centers[None]) ** 2).sum(-1), axis=1)
+    got = cluster.silhouettes(df, ("x", "y", "z"), {4: centers}, block_rows=16)
+    assert got[4] == pytest.approx(_brute_silhouette(pts, labels), rel=1e-9)
 
 
 def test_cluster_label_ignores_numbering(spark):
@@ -79,8 +78,19 @@ def test_cluster_label_ignores_numbering(spark):
 def test_silhouettes_of_several_clusterings_at_once(spark):
     df, pts = _two_groups(spark, 25)
     cols = ("x", "y", "z")
-    fits = {k: cluster.batched_kmeans(df, cols, k, seeds=(1, 2)) for k in (2, 3, 4)}
+    fits = cluster.best_kmeans(df, cols, (2, 3, 4), seeds=(1, 2))
     together = cluster.silhouettes(df, cols, {k: f["centers"] for k, f in fits.items()}, block_rows=16)
     for k, f in fits.items():
         labels = np.array([r["cluster"] for r in cluster.assign(df, cols, f["centers"]).orderBy("subscriber_id").collect()])
         assert together[k] == pytest.approx(_brute_silhouette(pts, labels), rel=1e-9)
+
+
+def test_slow_start_goes_on_until_no_row_moves(spark):
+    pts = np.random.default_rng(2).uniform(0, 1, (3000, 2))
+    df = spark.createDataFrame([tuple(map(float, p)) for p in pts], "x double, y double")
+    # All centres in one corner: they need many steps to spread.
+    fit = cluster._until_settled(df.cache(), ["x", "y"], np.array([[0.001 * j, 0.0] for j in range(6)]))
+    labels = np.argmin(((pts[:, None, :] - fit["centers"][None]) ** 2).sum(-1), axis=1)
+    means = np.array([pts[labels == j].mean(axis=0) for j in range(6)])
+    assert fit["centers"] == pytest.approx(means, rel=1e-9)
+    assert fit["wcss"] == pytest.approx(((pts - means[labels]) ** 2).sum())

@@ -16,6 +16,8 @@ from clickguard.functions.payload import with_payload_ids
 
 OPEN_CLICK_TYPES = ("opens", "clicks")
 CLEAN_EVENT_COLUMNS = ("subscriber_id", "email_id", "subject_type", "event_time")
+OUTCOME_SCHEMA = ("outcome string, id long, subscriber_id long, email_id string, subject_type string, "
+                  "event_time timestamp_ntz, properties string")
 
 
 def keep_event_types(log: DataFrame, types=OPEN_CLICK_TYPES) -> DataFrame:
@@ -25,11 +27,6 @@ def keep_event_types(log: DataFrame, types=OPEN_CLICK_TYPES) -> DataFrame:
     return log.where(F.col("subject_type").isin(*types))
 
 
-def drop_missing(df: DataFrame, cols) -> DataFrame:
-    """Drop rows with a null in any of ``cols``."""
-    return df.dropna(subset=list(cols))
-
-
 def open_click_payloads(log: DataFrame, types=OPEN_CLICK_TYPES) -> DataFrame:
     """Open and click rows with ``campaign_id``, ``automation_id`` and ``parse_ok`` added."""
     return with_payload_ids(keep_event_types(log, types))
@@ -74,10 +71,3 @@ def cleaning_outcomes(log: DataFrame, types=OPEN_CLICK_TYPES) -> DataFrame:
         F.when(is_clean, parse_time_strict(F.col("created_at"), F.col("id"), "created_at")).alias("event_time"),
         F.when(~is_clean, F.col("properties")).alias("properties"),
     )
-
-
-def clean_and_quarantine(log: DataFrame, types=OPEN_CLICK_TYPES) -> tuple[DataFrame, DataFrame]:
-    """Clean events plus the quarantined open/click rows whose payload does not parse."""
-    parsed = open_click_payloads(log, types)
-    quarantine = parsed.where(~F.col("parse_ok")).select("id", "subscriber_id", "subject_type", "properties")
-    return _to_clean(parsed), quarantine

@@ -188,13 +188,19 @@ def clean_activity_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or work_dir(spark, "clean_activity_log")
     outcomes = clean.cleaning_outcomes(pipeline.activity_log(spark, data_dir))
-    files.write_parquet(outcomes, out_dir, partition_by=["outcome"])
-    return spark.read.parquet(f"{out_dir}/outcome=clean").select(*clean.CLEAN_EVENT_COLUMNS)
+    # Static overwrite: a run without quarantined rows also replaces an earlier quarantine.
+    outcomes.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outcome").parquet(out_dir)
+    return _outcome(spark, out_dir, "clean").select(*clean.CLEAN_EVENT_COLUMNS)
+
+
+def _outcome(spark: SparkSession, out_dir: str, outcome: str) -> DataFrame:
+    """Rows of one outcome; none where no row had it."""
+    return spark.read.schema(clean.OUTCOME_SCHEMA).parquet(out_dir).where(F.col("outcome") == outcome)
 
 
 def clean_activity_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantined rows written by ``clean_activity_log`` into ``out_dir``."""
-    return spark.read.parquet(f"{out_dir}/outcome=quarantine").select("id", "subscriber_id", "subject_type", "properties")
+    return _outcome(spark, out_dir, "quarantine").select("id", "subscriber_id", "subject_type", "properties")
 
 
 def parse_event_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,13 +159,14 @@ def sample_subscriber_features(spark: SparkSession, data_dir: str, ids: DataFram
                                out_dir: str | None = None) -> DataFrame:
     """Features of a subscriber sample only, with fill values taken from that sample.
 
-    ``ids`` holds an ``id`` column (default: the prepared tier sample). The
+    ``ids`` holds an ``id`` column (default: the prepared tier sample, which
+    fails on short tiers). The
     log is restricted to those subscribers with a semi join before any
     feature work.
     """
     if ids is None:
         from clickguard.plans.subscriber_queries import prepare_subscriber_sample
-        ids = prepare_subscriber_sample(spark, data_dir, on_short="take_all")
+        ids = prepare_subscriber_sample(spark, data_dir)
     log = pipeline.activity_log(spark, data_dir)
     sampled = log.join(ids.select(F.col("id").alias("subscriber_id")).distinct(), "subscriber_id", "left_semi")
     raw = files.materialize(spark, pipeline.raw_features_from_log(sampled), "sample_raw_features")

@@ -97,9 +97,9 @@ def stratified_tier_sample(spark: SparkSession, data_dir: str, quotas: dict | No
 
 
 def sample_tier_ranges(spark: SparkSession, data_dir: str, sample: DataFrame | None = None) -> DataFrame:
-    """Size and click-to-open range of each tier of the drawn sample."""
+    """Size and click-to-open range of each tier of ``sample`` (default: the prepared one, which fails on short tiers)."""
     if sample is None:
-        sample = prepare_subscriber_sample(spark, data_dir, on_short="take_all")
+        sample = prepare_subscriber_sample(spark, data_dir)
     out = sample.where(F.col("tier").isin("low", "mid", "high")).groupBy("tier").agg(
         F.count(F.lit(1)).alias("rows"), F.min("ctor").alias("min_ctor"), F.max("ctor").alias("max_ctor"))
     return out.select("tier", F.col("rows").cast("long"), "min_ctor", "max_ctor")

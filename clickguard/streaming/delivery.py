@@ -1,9 +1,9 @@
 """Arrival of rows for the streaming jobs, and the stream runner.
 
-A stream reads files as they land in a folder. ``deliver_in_order`` cuts a
-table into consecutive chunks by an order column (file position, fetch time)
-and writes each chunk into the landing folder as its own files, so the
-stream sees rows in that order. ``run_until_caught_up`` starts a query with
+A stream reads files as they land in a folder. A table is cut into consecutive
+chunks by an order column (file position, fetch time), and ``deliver`` writes
+one chunk into the landing folder as its own files, so the stream sees the
+chunks in that order. ``run_until_caught_up`` starts a query with
 the ``availableNow`` trigger and waits for it: it processes what has landed
 and stops. Calling it again later with the same checkpoint resumes from the
 recorded offsets; nothing is read twice.
@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+ROWS_PER_FILE = 50_000
+
 
 def chunk_bounds(df: DataFrame, order: Column, chunks: int) -> list:
     """Approximate order-statistics splitting ``order`` into ``chunks`` consecutive ranges."""
@@ -33,15 +35,14 @@ def with_chunk(df: DataFrame, order: Column, bounds: list) -> DataFrame:
     return df.withColumn("_chunk", chunk)
 
 
-def deliver(chunked: DataFrame, landing: str, chunk_ids, files_per_chunk: int = 1) -> None:
-    """Write the given chunks into ``landing``, one append per chunk, in chunk order."""
-    for c in chunk_ids:
-        part = chunked.where(F.col("_chunk") == F.lit(c)).drop("_chunk")
-        part.repartition(files_per_chunk).write.mode("append").parquet(landing)
+def deliver(chunked: DataFrame, landing: str, chunk: int, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Append one chunk to ``landing``, as at least one file per task that holds rows of it."""
+    part = chunked.where(F.col("_chunk") == F.lit(chunk)).drop("_chunk")
+    part.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(landing)
 
 
 def run_until_caught_up(spark, landing: str, schema: T.StructType, process_batch, checkpoint: str,
-                        max_files_per_trigger: int = 1, name: str | None = None) -> None:
+                        max_files_per_trigger: int = 1000, name: str | None = None) -> None:
     """Stream everything that has landed through ``process_batch(df, batch_id)``, then stop."""
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(landing))

@@ -11,12 +11,13 @@ clean events to an event store partitioned by a hash bucket of the
 subscriber, then recomputes the features of the subscribers it touched from
 their buckets only (partition pruning). The feature table is merge-on-read:
 each batch writes the new rows of the subscribers it touched, and the current
-table is the latest row per subscriber.
+table is the latest row per subscriber. Every ``COMPACT_EVERY`` batches the
+whole current table is written, and readers start from there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickguard.operators import clean, features, rules, sessions
@@ -24,6 +25,7 @@ from clickguard.sources import pages, tables
 from clickguard.streaming.delivery import chunk_bounds, deliver, run_until_caught_up, with_chunk, write_batch
 
 BUCKETS = 64
+COMPACT_EVERY = 10
 
 
 def subscriber_bucket(col: str = "subscriber_id", buckets: int = BUCKETS):
@@ -37,40 +39,37 @@ def latest_rows(table: DataFrame, key: str = "subscriber_id", version: str = "ba
     return best.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-class _Phases:
-    """Deliver the first chunks, run the stream, deliver the rest, restart from the checkpoint.
+def write_features(touched: DataFrame, store: str, batch_id: int) -> None:
+    """Store a batch's feature rows; every ``COMPACT_EVERY`` batches with those of all other subscribers."""
+    spark = touched.sparkSession
+    whole = batch_id > 0 and batch_id % COMPACT_EVERY == 0
+    if whole:
+        # A replayed batch must not read its own earlier output, which it replaces.
+        others = current_features(spark, store, batch_id).join(touched.select("subscriber_id"), "subscriber_id", "left_anti")
+        touched = touched.unionByName(others)
+    write_batch(touched.withColumn("whole", F.lit(int(whole))), store, batch_id, ("whole",))
 
-    The source is cut into chunks once: a single partitioned write stages
-    every chunk, and delivering a chunk reads only its partition.
-    """
 
-    def __init__(self, spark: SparkSession, source: DataFrame, order, root: str, chunks: int = 2):
-        self.spark = spark
-        self.root = root
-        self.landing = f"{root}/landing"
-        self.checkpoint = f"{root}/checkpoint"
-        self.staged = f"{root}/staged"
-        ordered = source.withColumn("_order", order)
-        bounds = chunk_bounds(ordered, F.col("_order"), chunks)
-        with_chunk(ordered, F.col("_order"), bounds).drop("_order").write.partitionBy("_chunk").parquet(self.staged)
-        self.chunks = chunks
+def current_features(spark: SparkSession, store: str, before: int | None = None) -> DataFrame:
+    """The latest features of each subscriber (of batches earlier than ``before``)."""
+    stored = spark.read.parquet(store)
+    stored = stored if before is None else stored.where(F.col("batch_id") < before)
+    start = stored.where("whole = 1").agg(F.max("batch_id")).first()[0]
+    stored = stored if start is None else stored.where(F.col("batch_id") >= start)
+    return latest_rows(stored.select("subscriber_id", *sessions.FEATURES, "batch_id"))
 
-    def _deliver(self, chunk_ids) -> None:
-        staged = self.spark.read.parquet(self.staged)
-        deliver(staged, self.landing, [c for c in chunk_ids if c < self.chunks])
 
-    def run(self, schema, process_batch, name: str) -> None:
-        half = max(1, self.chunks // 2)
-        self._deliver(range(0, half))
-        run_until_caught_up(self.spark, self.landing, schema, process_batch, self.checkpoint, name=name)
-        # The query has stopped; more rows land, and a new query resumes from the checkpoint.
-        self._deliver(range(half, self.chunks))
-        run_until_caught_up(self.spark, self.landing, schema, process_batch, self.checkpoint, name=name)
+def _stream_in_chunks(spark: SparkSession, source: DataFrame, order: Column, root: str, chunks: int, process_batch, name: str) -> None:
+    """Let ``source`` arrive in ``chunks`` consecutive parts; after each, a new query resumes from the checkpoint."""
+    ordered = source.withColumn("_order", order)
+    chunked = with_chunk(ordered, F.col("_order"), chunk_bounds(ordered, F.col("_order"), chunks)).drop("_order")
+    for chunk in range(chunks):
+        deliver(chunked, f"{root}/landing", chunk)
+        run_until_caught_up(spark, f"{root}/landing", source.schema, process_batch, f"{root}/checkpoint", name=name)
 
 
-def _log_in_file_order(spark: SparkSession, data_dir: str) -> tuple[DataFrame, object]:
-    log = tables.read_activity_log(spark, data_dir)
-    return log, F.monotonically_increasing_id()
+def _log_in_file_order(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
+    return tables.read_table(spark, data_dir, "activity_log", spread_small=False), F.monotonically_increasing_id()
 
 
 def stream_clean_events(spark: SparkSession, data_dir: str, root: str, chunks: int = 2) -> DataFrame:
@@ -81,18 +80,16 @@ def stream_clean_events(spark: SparkSession, data_dir: str, root: str, chunks: i
     the rows whose payload does not parse.
     """
     log, order = _log_in_file_order(spark, data_dir)
-    phases = _Phases(spark, log, order, root, chunks)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(clean.cleaning_outcomes(batch), f"{root}/cleaned", batch_id, ("outcome",))
 
-    phases.run(tables.ACTIVITY_LOG_SCHEMA, process, "clean_events")
+    _stream_in_chunks(spark, log, order, root, chunks, process, "clean_events")
     return spark.read.parquet(f"{root}/cleaned").where(F.col("outcome") == "clean").select(*clean.CLEAN_EVENT_COLUMNS)
 
 
 def _feature_stream(spark: SparkSession, data_dir: str, root: str, chunks: int, after_batch=None) -> None:
     log, order = _log_in_file_order(spark, data_dir)
-    phases = _Phases(spark, log, order, root, chunks)
     event_store = f"{root}/clean_events"
     feature_store = f"{root}/features"
 
@@ -104,18 +101,18 @@ def _feature_stream(spark: SparkSession, data_dir: str, root: str, chunks: int,
             subs = events.select("subscriber_id").distinct()
             history = spark.read.parquet(event_store).where(F.col("bucket").isin(touched))
             history = history.join(subs, "subscriber_id", "left_semi").drop("bucket", "batch_id")
-            write_batch(sessions.raw_features(history), feature_store, batch_id)
+            write_features(sessions.raw_features(history), feature_store, batch_id)
         events.unpersist()
         if after_batch is not None:
             after_batch(batch_id)
 
-    phases.run(tables.ACTIVITY_LOG_SCHEMA, process, "subscriber_features")
+    _stream_in_chunks(spark, log, order, root, chunks, process, "subscriber_features")
 
 
 def stream_subscriber_features(spark: SparkSession, data_dir: str, root: str, chunks: int = 2) -> DataFrame:
     """Unfilled per-subscriber features kept current while the log streams in."""
     _feature_stream(spark, data_dir, root, chunks)
-    return latest_rows(spark.read.parquet(f"{root}/features")).select("subscriber_id", *sessions.FEATURES)
+    return current_features(spark, f"{root}/features")
 
 
 def stream_rule_flags(spark: SparkSession, data_dir: str, root: str, chunks: int = 2) -> DataFrame:
@@ -128,8 +125,7 @@ def stream_rule_flags(spark: SparkSession, data_dir: str, root: str, chunks: int
     flag_store = f"{root}/flags"
 
     def refresh_flags(batch_id: int) -> None:
-        raw = latest_rows(spark.read.parquet(f"{root}/features")).select("subscriber_id", *sessions.FEATURES)
-        labelled = rules.rule_label(features.fill_features(raw))
+        labelled = rules.rule_label(features.fill_features(current_features(spark, f"{root}/features")))
         write_batch(labelled, flag_store, batch_id)
 
     _feature_stream(spark, data_dir, root, chunks, after_batch=refresh_flags)
@@ -146,8 +142,8 @@ def stream_activity_pages(spark: SparkSession, data_dir: str, root: str, chunks:
     the latest rebuild per subscriber. A restart resumes from the checkpoint
     and a replayed batch replaces its own output.
     """
-    raw = tables.read_activity_pages(spark, data_dir)
-    phases = _Phases(spark, raw, F.unix_micros(F.col("fetched_at").cast("timestamp")), root, chunks)
+    raw = tables.read_table(spark, data_dir, "activity_pages", spread_small=False)
+    order = F.unix_micros(F.col("fetched_at").cast("timestamp"))
     page_store = f"{root}/pages"
     event_store = f"{root}/events"
 
@@ -167,7 +163,7 @@ def stream_activity_pages(spark: SparkSession, data_dir: str, root: str, chunks:
             marker.withColumn("_marker", F.lit(True)), allowMissingColumns=True)
         write_batch(out, event_store, batch_id)
 
-    phases.run(tables.ACTIVITY_PAGES_SCHEMA, process, "activity_pages")
+    _stream_in_chunks(spark, raw, order, root, chunks, process, "activity_pages")
     stored = spark.read.parquet(event_store)
     last = stored.groupBy("subscriber_id").agg(F.max("batch_id").alias("batch_id"))
     current = stored.join(last, ["subscriber_id", "batch_id"], "left_semi").where(~F.col("_marker"))

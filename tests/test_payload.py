@@ -87,8 +87,23 @@ def test_clean_log_writes_events_and_quarantine_once(spark, odd, tmp_path):
     from clickguard.sources import tables
     out = str(tmp_path / "clean")
     events = aq.clean_activity_log(spark, odd, out)
-    want_events, want_quarantine = clean.clean_and_quarantine(tables.read_activity_log(spark, odd))
+    log = tables.read_activity_log(spark, odd)
+    want_events = clean.clean_events(log)
+    want_quarantine = clean.open_click_payloads(log).where("not parse_ok").select("id", "subscriber_id", "subject_type", "properties")
     assert Counter(map(tuple, events.collect())) == Counter(map(tuple, want_events.collect()))
     quarantined = aq.clean_activity_quarantine(spark, out)
     assert Counter(map(tuple, quarantined.collect())) == Counter(map(tuple, want_quarantine.collect()))
     assert quarantined.count() >= 1
+
+
+def test_rerun_on_a_clean_log_empties_the_quarantine(spark, odd, tmp_path):
+    from clickguard.sources import tables
+    out = str(tmp_path / "clean")
+    aq.clean_activity_log(spark, odd, out)
+    assert aq.clean_activity_quarantine(spark, out).count() >= 1
+    mended = str(tmp_path / "mended")
+    with_payload_ids(tables.read_activity_log(spark, odd)).where("parse_ok").select(*tables.ACTIVITY_LOG_SCHEMA.names) \
+        .write.parquet(f"{mended}/activity_log.parquet")
+    for folder in (out, str(tmp_path / "fresh")):
+        assert aq.clean_activity_log(spark, mended, folder).count() > 0
+        assert aq.clean_activity_quarantine(spark, folder).count() == 0

@@ -11,7 +11,7 @@ from clickguard.operators import clean
 from clickguard.plans import feature_queries as fq
 from clickguard.plans import page_queries as pgq
 from clickguard.sources import tables
-from clickguard.streaming import jobs
+from clickguard.streaming import delivery, jobs
 
 
 def _bag(df, cols=None):
@@ -28,13 +28,13 @@ def test_stream_clean_events_equals_batch(spark, odd, tmp_path):
     commits = os.listdir(f"{root}/checkpoint/commits")
     assert len([c for c in commits if not c.startswith(".")]) >= 2
     quarantined = spark.read.parquet(f"{root}/cleaned").where("outcome = 'quarantine'").count()
-    assert quarantined == clean.clean_and_quarantine(tables.read_activity_log(spark, odd))[1].count()
+    assert quarantined == clean.open_click_payloads(tables.read_activity_log(spark, odd)).where("not parse_ok").count()
 
 
 def test_stream_features_and_flags_equal_batch(spark, sf001, tmp_path):
     flags = jobs.stream_rule_flags(spark, sf001, str(tmp_path / "flags"))
     assert _bag(flags) == _bag(fq.rule_labels(spark, sf001))
-    feats = jobs.latest_rows(spark.read.parquet(str(tmp_path / "flags" / "features")))
+    feats = jobs.current_features(spark, str(tmp_path / "flags" / "features"))
     from clickguard.plans import pipeline
     raw = pipeline.raw_feature_table(spark, sf001, materialize=False)
     assert _bag(feats, ["subscriber_id", *fq.sessions.FEATURES]) == _bag(raw, ["subscriber_id", *fq.sessions.FEATURES])
@@ -52,3 +52,34 @@ def test_stream_features_any_chunking(spark, tiny, tmp_path, chunks):
     from clickguard.plans import pipeline
     raw = pipeline.raw_feature_table(spark, tiny, materialize=False)
     assert _bag(feats) == _bag(raw, list(feats.columns))
+
+
+def test_chunks_land_in_file_order_as_several_files(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(delivery.deliver, "__defaults__", (200,))
+    seen = []
+
+    def process(batch, batch_id):
+        seen.append({r["id"] for r in batch.select("id").collect()})
+
+    log, order = jobs._log_in_file_order(spark, tiny)
+    jobs._stream_in_chunks(spark, log, order, str(tmp_path / "order"), 2, process, "order")
+    ids = [r["id"] for r in log.select("id", order.alias("o")).orderBy("o").collect()]
+    assert len(seen) == 2 and seen[0] | seen[1] == set(ids)
+    first = [i in seen[0] for i in ids]
+    # A row that appears twice in a row may lie on both sides of the cut.
+    cut = first.index(False)
+    assert 0.4 < cut / len(ids) < 0.6 and not any(first[cut:])
+    assert len([f for f in os.listdir(tmp_path / "order" / "landing") if f.endswith(".parquet")]) > 4
+
+
+def test_compaction_keeps_the_latest_features(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    store = str(tmp_path / "features")
+    batches = [{1: 1.0, 2: 1.0}, {2: 2.0}, {3: 3.0}, {1: 4.0}]
+    for batch_id, rows in [*enumerate(batches), (3, batches[3])]:
+        df = spark.createDataFrame([(i, v, v, v, v) for i, v in rows.items()],
+                                   "subscriber_id long, " + ", ".join(f"{c} double" for c in jobs.sessions.FEATURES))
+        jobs.write_features(df, store, batch_id)
+    got = {r["subscriber_id"]: r["click_counts_avg"] for r in jobs.current_features(spark, store).collect()}
+    assert got == {1: 4.0, 2: 2.0, 3: 3.0}
+    assert spark.read.parquet(store).where("whole = 1").count() == 3

@@ -57,15 +57,17 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     parents = materialize(spark, parents, "parents")
 
     # Each step doubles the distance to the ancestor known so far. Parents are earlier, so there are no cycles.
-    above = parents.select("id", F.col("parent").alias("top"), F.lit(1).cast("long").alias("depth"))
-    while True:
-        known = above.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        above = materialize(spark, above.join(known, "top", "left").select(
+    # Messages that have reached their root leave the loop; the others still look them up.
+    climbing = known = parents.select("id", F.col("parent").alias("top"), F.lit(1).cast("long").alias("depth"))
+    above = None
+    while above is None or not climbing.isEmpty():
+        higher = known.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
+        step = materialize(spark, climbing.join(higher, "top", "left").select(
             "id", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
             F.col("next").isNotNull().alias("moved")), "ancestors")
-        if above.filter("moved").isEmpty():
-            break
-        above = above.drop("moved")
+        at_root, climbing = step.filter("not moved").drop("moved"), step.filter("moved").drop("moved")
+        above = at_root if above is None else above.unionByName(at_root)
+        known = above.unionByName(climbing)
 
     links = parents.join(above, "id").select("id", "parent", "top", "depth")
     rows = messages.withColumn("id", F.struct("conv_id", "turn")).join(links, "id", "left")

@@ -7,17 +7,15 @@ the open-to-first-click gap, the smallest gap between consecutive clicks and
 the number of click rows. Per subscriber the four session measures are
 averaged over the sessions where they are defined.
 
-Plan shape: equal events (same session, kind and second) are counted before
-and after a first shuffle. The counted rows are hash-partitioned on the
-session key plus the hour of the event, where the click-gap window and a
-per-hour aggregate run; an hour has at most 3,600 rows of each kind.
-Partitioning on the session key rather than on ``subscriber_id`` spreads a
-very active subscriber (a shared front-desk address can hold a tenth of all
-rows) over as many tasks as it has campaigns; adding the hour also splits a
-single session that runs for hours. The per-hour rows (a few per session)
-then meet in a small window that adds the gaps across hour boundaries and
-folds them into one row per session, and the subscriber roll-up shuffles only
-session rows, after a map-side partial aggregate.
+Plan shape: events shuffle once, keyed by the session and the hour of the
+event, after each task has combined its own events of that hour. Keying by the
+session rather than by ``subscriber_id`` spreads a very active subscriber (a
+shared front-desk address can hold a tenth of all rows) over as many tasks as
+it has campaigns; adding the hour also splits a single session that runs for
+hours. The per-hour rows (a few per session) then meet in a small window that
+adds the gaps across hour boundaries and folds them into one row per session,
+and the subscriber roll-up shuffles only session rows, after a map-side
+partial aggregate.
 """
 
 from __future__ import annotations
@@ -56,47 +54,35 @@ def _slice(seconds: int):
     return F.floor(micros / F.lit(seconds * 1_000_000)).cast("long")
 
 
-def _clicks_and_opens(events: DataFrame, slice_seconds: int, with_clicks: bool = False) -> DataFrame:
-    """One row per (session, slice) with the slice's first times, smallest click gap and click count.
+def _per_slice(events: DataFrame, slice_seconds: int) -> DataFrame:
+    """One row per (session, slice): distinct click times in order, click counts and the first open.
 
-    Equal events are counted first, partly before the shuffle. Event times
-    have whole seconds, so a slice of an hour has at most 3,600 click rows left
-    however many clicks it saw. ``with_clicks`` adds them as ``_times``. The
-    last column is ``_prev_last``, the last click of the session's earlier slices.
+    Tasks combine their events before the shuffle. Event times have whole
+    seconds, so an hour leaves at most 3,600 click times however many clicks it saw.
     """
-    counted = events.withColumn("_slice", _slice(slice_seconds)) \
-        .groupBy(*SESSION_KEY, "_slice", "subject_type", "event_time").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*SESSION_KEY, "_slice").orderBy("subject_type", "event_time")
-    before = F.when(F.lag("subject_type").over(w) == F.col("subject_type"), F.lag("event_time").over(w))
-    timed = counted.repartition(*SESSION_KEY, "_slice").withColumn("_gap", seconds_between(before, F.col("event_time")))
-    repeated = (F.col("_n") > 1) & F.col("event_time").isNotNull()
-    clicks = F.collect_list(F.when(_is_click(), F.struct("event_time", "_n", "_gap"))).alias("_times")
-    per_slice = timed.groupBy(*SESSION_KEY, "_slice").agg(
-        F.min(F.when(_is_click(), F.col("event_time"))).alias("_first_clk"),
-        F.max(F.when(_is_click(), F.col("event_time"))).alias("_last_clk"),
+    click_time = F.when(_is_click(), F.col("event_time"))
+    return events.withColumn("_slice", _slice(slice_seconds)).groupBy(*SESSION_KEY, "_slice").agg(
+        F.array_sort(F.collect_set(click_time)).alias("_times"),
+        F.count(click_time).alias("_timed_clicks"),
+        F.count_if(_is_click()).alias("_clicks"),
         F.min(F.when(_is_open(), F.col("event_time"))).alias("_first_opn"),
-        F.min(F.when(_is_click(), F.when(repeated, F.lit(0.0)).otherwise(F.col("_gap")))).alias("_min_gap"),
-        F.sum(F.when(_is_click(), F.col("_n")).otherwise(0)).alias("_clicks"),
-        *([clicks] if with_clicks else []),
     )
-    earlier = Window.partitionBy(*SESSION_KEY).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    return per_slice.withColumn("_prev_last", F.last("_last_clk", ignorenulls=True).over(earlier))
 
 
 # Repeats of one click are written out this many at a time.
 _REPEATS = 10_000
 
 
-def click_gaps(events: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+def click_gaps(events: DataFrame) -> DataFrame:
     """Every clean click with ``gap_seconds`` to the previous click in its session.
 
-    A slice's first click takes its gap from the last click of the session's
-    earlier slices. Clicks at the same time have one such gap, and 0 for the others.
+    Clicks of a session at the same time are counted first, partly before the
+    shuffle; one of them has the gap to the time before, the others have 0.
     """
-    clicks = _clicks_and_opens(events, slice_seconds, with_clicks=True) \
-        .select(*SESSION_KEY, "_prev_last", F.explode("_times").alias("_t")).select(*SESSION_KEY, "_prev_last", "_t.*")
-    gap = F.coalesce(F.col("_gap"), seconds_between(F.col("_prev_last"), F.col("event_time")))
-    runs = clicks.withColumn("_gap", gap).withColumn("_from", F.explode(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(_REPEATS))))
+    counted = events.where(_is_click()).groupBy(*SESSION_KEY, "event_time").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.lag("event_time").over(Window.partitionBy(*SESSION_KEY).orderBy("event_time"))
+    timed = counted.withColumn("_gap", seconds_between(before, F.col("event_time")))
+    runs = timed.withColumn("_from", F.explode(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(_REPEATS))))
     each = runs.withColumn("_i", F.explode(F.sequence("_from", F.least(F.col("_from") + _REPEATS, F.col("_n")) - 1)))
     repeat = (F.col("_i") > 0) & F.col("event_time").isNotNull()
     return each.select(*SESSION_KEY, "event_time", F.when(repeat, F.lit(0.0)).otherwise(F.col("_gap")).alias("gap_seconds"))
@@ -105,18 +91,21 @@ def click_gaps(events: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFra
 def session_measures(events: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """One row per session with first times and the four session measures.
 
-    Events are split into (session, time slice) groups; per slice the first
-    open and click, last click, click count and smallest within-slice click
-    gap are aggregated. Across slices, the gap from a slice's first click to
-    the previous non-empty slice's last click completes the consecutive-click
-    gaps, so the smallest gap is exact.
+    Events are aggregated per (session, time slice). Across slices, the gap
+    from a slice's first click to the last click of the session's earlier
+    slices completes the consecutive-click gaps, so the smallest gap is exact.
     """
-    bounded = _clicks_and_opens(events, slice_seconds)
-    edge_gap = seconds_between(F.col("_prev_last"), F.col("_first_clk"))
-    sessions = bounded.groupBy(*SESSION_KEY).agg(
-        F.min("_first_clk").alias("first_clk_time"),
+    earlier = Window.partitionBy(*SESSION_KEY).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    last_click = F.try_element_at("_times", F.lit(-1))
+    slices = _per_slice(events, slice_seconds).withColumn("_prev_last", F.last(last_click, ignorenulls=True).over(earlier))
+    times = F.col("_times")
+    gaps = F.transform(times, lambda t, i: seconds_between(F.get(times, i - 1), t))
+    within = F.when(F.col("_timed_clicks") > F.size(times), F.lit(0.0)).otherwise(F.array_min(gaps))
+    first_click = F.get(times, F.lit(0))
+    sessions = slices.groupBy(*SESSION_KEY).agg(
+        F.min(first_click).alias("first_clk_time"),
         F.min("_first_opn").alias("first_opn_time"),
-        F.least(F.min("_min_gap"), F.min(edge_gap)).alias("min_clk_time_gap"),
+        F.least(F.min(within), F.min(seconds_between(F.col("_prev_last"), first_click))).alias("min_clk_time_gap"),
         F.nullif(F.sum("_clicks"), F.lit(0)).alias("click_counts"),
     )
     first_clk, first_opn = F.col("first_clk_time"), F.col("first_opn_time")

@@ -96,12 +96,12 @@ def _words(texts, limit: int) -> Iterator[Words]:
 def fit(docs: DataFrame, docs_per_language: int = 2000, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Learn a model from the rows of ``docs`` that have a text and a language.
 
-    Raises ``ValueError`` if there is none.
+    Without any, the model knows no language and every text is ``und``.
     """
     rows = docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros((len(SCRIPTS), 0), bool))
     languages = sorted(sizes)
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, docs_per_language / sizes[k]))])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)
@@ -184,7 +184,7 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0, text:
         limit = max(1 << 16, tb.BLOCK_CHARS // max(1, len(m.languages) // 8))
         for batch, texts in ((b.slice(i, j - i), t[i:j]) for b in batches
                              for t in [b.column(b.num_columns - 1).to_pylist()] for i, j in tb.slices(t)):
-            found = [(w.row, w.start, w.end, _scores(w, m)) for w in _words(texts, limit)]
+            found = [(w.row, w.start, w.end, _scores(w, m)) for w in _words(texts, limit)] if m.languages else []
             lang, score, spans = [UNDETERMINED] * len(texts), np.zeros(len(texts)), [[] for _ in texts]
             if found:
                 row, start, end, scores = (np.concatenate(x) for x in zip(*found))

@@ -20,9 +20,15 @@ from clickguard.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters, and those where no language has two fifths of the letters."""
-    labelled = language.identify(docs, language.fit(docs), keep=tuple(F.col(f"`{c}`") for c in docs.columns))
-    return labelled.filter(F.col("score") >= 0.4).select(*docs.columns)
+    """Drop documents without letters, and those where no language has two fifths of the letters.
+
+    If no document names its language, none can be learned, and only documents without letters go.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    return language.identify(docs, model, keep=(row,)).filter(F.col("score") >= 0.4).select("row.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

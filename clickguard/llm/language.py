@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from clickguard.llm import text_blocks as tb
 
 BUCKETS = 1 << 16
+BLOCK_CHARS = 1 << 18  # characters whose trigrams are scored at once
 UNDETERMINED = "und"
 
 #: First code points of script ranges, ascending, with the script that each begins ("" for none).
@@ -110,7 +111,7 @@ def fit(docs: DataFrame, docs_per_language: int = 2000, text: str = "text", lang
         total = np.zeros((len(languages), BUCKETS + len(SCRIPTS)), np.int64)
         for frame in frames:
             label = frame["lang"].map(languages.index).to_numpy()
-            for w in _words(frame["text"].tolist(), tb.BLOCK_CHARS):
+            for w in _words(frame["text"].tolist(), BLOCK_CHARS):
                 of_word = label[w.row]
                 length = w.end - w.start
                 np.add.at(total, (np.repeat(of_word, length), w.grams), 1)
@@ -181,7 +182,7 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0, text:
 
     def label(batches):
         m = shared.value
-        limit = max(1 << 16, tb.BLOCK_CHARS // max(1, len(m.languages) // 8))
+        limit = max(1 << 16, BLOCK_CHARS // max(1, len(m.languages) // 8))
         for batch, texts in ((b.slice(i, j - i), t[i:j]) for b in batches
                              for t in [b.column(b.num_columns - 1).to_pylist()] for i, j in tb.slices(t)):
             found = [(w.row, w.start, w.end, _scores(w, m)) for w in _words(texts, limit)] if m.languages else []

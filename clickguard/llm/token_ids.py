@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from clickguard.llm import text_blocks as tb
 
 CACHED_WORDS = 1 << 17
+_WORDS_AT_ONCE = 10_000  # the tokenizer's own result takes much memory a word
 
 
 def split_starts(cp: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
@@ -103,8 +104,8 @@ class TokenIds:
             keys, example, word = np.unique(tb.SpanHashes(cp).of(starts, ends), return_index=True, return_inverse=True)
             keys = keys.tolist()
             new = [i for i, key in enumerate(keys) if key not in self._known]
-            if new:
-                self._learn([keys[i] for i in new], [block[starts[example[i]]:ends[example[i]]] for i in new])
+            for some in (new[i:i + _WORDS_AT_ONCE] for i in range(0, len(new), _WORDS_AT_ONCE)):
+                self._learn([keys[i] for i in some], [block[starts[example[i]]:ends[example[i]]] for i in some])
             entry = np.array([self._known[key] for key in keys])[word]
             lengths = self._lengths[entry]
             before = np.cumsum(lengths) - lengths

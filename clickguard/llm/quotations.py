@@ -1,14 +1,15 @@
 """Conversations rebuilt from replies that quote earlier messages.
 
 Quoted lines start with one ``>`` per level. Lines quoted once come from the
-message that is answered. They are normalised, hashed and joined to the first
-message that wrote them, in the same conversation if possible. The links give
-each message its place in a reply tree, and the quotations are removed.
+message that is answered. They are normalised, hashed and linked to the latest
+earlier message of the conversation that wrote them, or else to the first
+message of an earlier conversation. The links give each message its place in a
+reply tree, and the quotations are removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickguard.sources.files import materialize
@@ -26,6 +27,26 @@ def _key(line: Column) -> Column:
     return F.lower(F.btrim(F.regexp_replace(F.regexp_replace(line, QUOTE, ""), r"\s+", " ")))
 
 
+def _lines(text: Column) -> Column:
+    """Quote level, key and weight of each line that has text."""
+    lines = F.filter(F.split(text, "\n"), lambda x: ~x.rlike(ATTRIBUTION))
+    lines = F.transform(lines, lambda x: F.struct(quote_level(x).alias("level"), _key(x).alias("key"), F.lit(1).alias("weight")))
+    return F.filter(lines, lambda x: x["key"] != "")
+
+
+def _whole_levels(lines: Column) -> Column:
+    """All lines of each level as one, with the weight of all.
+
+    So a message that is quoted in full is found even where later ones repeat some of its lines.
+    """
+    def together(level):
+        keys = F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: x["key"])
+        return F.struct(level.alias("level"), F.array_join(keys, "\n").alias("key"), F.size(keys).alias("weight"))
+
+    levels = F.array_distinct(F.transform(lines, lambda x: x["level"]))
+    return F.filter(F.transform(levels, together), lambda x: x["weight"] > 1)
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Order ``messages`` (``conv_id``, ``turn``, ``text`` and others) by replies and drop quotations.
 
@@ -41,18 +62,20 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     added = ["parent_conv_id", "parent_turn", "root_conv_id", "root_turn", "depth"]
     messages = messages.drop(*added)
     lines = messages.filter("conv_id is not null and turn is not null") \
-        .select(F.struct("conv_id", "turn").alias("id"), F.explode(F.split("text", "\n")).alias("line")) \
-        .filter(~F.col("line").rlike(ATTRIBUTION)) \
-        .select("id", quote_level(F.col("line")).alias("level"), _key(F.col("line")).alias("key")).filter("key <> ''") \
-        .select("id", "level", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
-    own, quoted = lines.filter("level = 0"), lines.filter("level = 1").withColumn("conv_id", F.col("id.conv_id"))
-    near = own.groupBy(F.col("id.conv_id").alias("conv_id"), "h1", "h2").agg(F.min("id").alias("near"))
-    far = own.groupBy("h1", "h2").agg(F.min("id").alias("far"))
-    earlier = lambda c: F.when(F.col(c) < F.col("id"), F.col(c))
-    parents = quoted.join(materialize(spark, near, "own_lines"), ["conv_id", "h1", "h2"], "left") \
-        .join(materialize(spark, far, "own_lines"), ["h1", "h2"], "left") \
-        .select("id", F.coalesce(earlier("near"), earlier("far")).alias("parent")).filter("parent is not null") \
-        .groupBy("id", "parent").count().groupBy("id").agg(F.max(F.struct("count", "parent")).alias("best")) \
+        .select(F.struct("conv_id", "turn").alias("id"), _lines(F.col("text")).alias("lines")) \
+        .select("id", F.explode(F.concat("lines", _whole_levels(F.col("lines")))).alias("line")).select("id", "line.*") \
+        .select("id", "level", "weight", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")) \
+        .filter("level <= 1")
+    # Of one turn, quoted lines come first: a message does not answer itself.
+    before = Window.partitionBy("id.conv_id", "h1", "h2").orderBy("id.turn", F.desc("level")) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = F.when(F.col("level") == 0, F.col("id"))
+    quoted = lines.withColumn("near", F.last(own, ignorenulls=True).over(before)).filter("level > 0")
+    far = lines.filter("level = 0").groupBy("h1", "h2").agg(F.min("id").alias("far"))
+    parents = quoted.join(materialize(spark, far, "own_lines"), ["h1", "h2"], "left") \
+        .withColumn("parent", F.coalesce("near", F.when(F.col("far") < F.col("id"), F.col("far")))).filter("parent is not null") \
+        .groupBy("id", "parent").agg(F.sum("weight").alias("weight")) \
+        .groupBy("id").agg(F.max(F.struct("weight", "parent")).alias("best")) \
         .select("id", F.col("best.parent").alias("parent"))
     parents = materialize(spark, parents, "parents")
 

@@ -51,7 +51,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     """Order ``messages`` (``conv_id``, ``turn``, ``text`` and others) by replies and drop quotations.
 
     A message answers the earlier one that wrote most of the lines it quotes once
-    (ties: the latest). Returns the columns of ``messages`` with the message's own
+    (ties: the latest). If none wrote them, lines quoted twice count, and so on
+    with deeper levels. Returns the columns of ``messages`` with the message's own
     text, plus ``parent_conv_id``, ``parent_turn``, ``root_conv_id``,
     ``root_turn`` and ``depth`` (0 for a message that answers none), sorted by
     root, depth and turn. Rows that repeat a conversation and turn are linked as
@@ -64,8 +65,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     lines = messages.filter("conv_id is not null and turn is not null") \
         .select(F.struct("conv_id", "turn").alias("id"), _lines(F.col("text")).alias("lines")) \
         .select("id", F.explode(F.concat("lines", _whole_levels(F.col("lines")))).alias("line")).select("id", "line.*") \
-        .select("id", "level", "weight", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")) \
-        .filter("level <= 1")
+        .select("id", "level", "weight", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
     # Of one turn, quoted lines come first: a message does not answer itself.
     before = Window.partitionBy("id.conv_id", "h1", "h2").orderBy("id.turn", F.desc("level")) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -74,8 +74,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     far = lines.filter("level = 0").groupBy("h1", "h2").agg(F.min("id").alias("far"))
     parents = quoted.join(materialize(spark, far, "own_lines"), ["h1", "h2"], "left") \
         .withColumn("parent", F.coalesce("near", F.when(F.col("far") < F.col("id"), F.col("far")))).filter("parent is not null") \
-        .groupBy("id", "parent").agg(F.sum("weight").alias("weight")) \
-        .groupBy("id").agg(F.max(F.struct("weight", "parent")).alias("best")) \
+        .groupBy("id", "level", "parent").agg(F.sum("weight").alias("weight")) \
+        .groupBy("id").agg(F.max(F.struct(-F.col("level"), "weight", "parent")).alias("best")) \
         .select("id", F.col("best.parent").alias("parent"))
     parents = materialize(spark, parents, "parents")
 

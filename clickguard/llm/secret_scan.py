@@ -26,10 +26,16 @@ MIN_ASSIGNED = 6
 ALPHABETS = {
     "hex": "0123456789ABCDEF",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "base32_lower": "abcdefghijklmnopqrstuvwxyz234567",
+    "base36": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "base36_lower": "0123456789abcdefghijklmnopqrstuvwxyz",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
-SHAPES = {"hex": "^[0-9A-F]+$", "base32": "^[A-Z2-7]+$", "base64": "^[A-Za-z0-9+/]+$", "base64url": "^[A-Za-z0-9_-]+$"}
+SHAPES = {"hex": "^[0-9A-F]+$", "base32": "^[A-Z2-7]+$", "base32_lower": "^[a-z2-7]+$", "base36": "^[A-Z0-9]+$",
+          "base36_lower": "^[a-z0-9]+$", "base64": "^[A-Za-z0-9+/]+$", "base64url": "^[A-Za-z0-9_-]+$"}
+#: Encodings whose letters have both cases.
+BOTH_CASES = ("base64", "base64url")
 
 
 def _spans(texts: DataFrame, kind: str) -> DataFrame:
@@ -68,7 +74,7 @@ def randomness(strings: DataFrame, value: str = "value") -> DataFrame:
     hex_like = text.rlike("^[0-9a-f]+$")
     text = F.when(hex_like, F.upper(text)).otherwise(text)
     encoding = F.coalesce(*[F.when(text.rlike(shape), name) for name, shape in SHAPES.items()])
-    mixed = text.rlike("[0-9]") & text.rlike("[A-Za-z]") & (encoding.isin("hex", "base32") | (text.rlike("[a-z]") & text.rlike("[A-Z]")))
+    mixed = text.rlike("[0-9]") & text.rlike("[A-Za-z]") & (~encoding.isin(*BOTH_CASES) | (text.rlike("[a-z]") & text.rlike("[A-Z]")))
     alphabet = F.create_map(*[F.lit(x) for pair in ALPHABETS.items() for x in pair])
     rows = strings.withColumn("encoding", F.when(mixed, encoding)) \
         .withColumn("letters", F.split(text, "")) \

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.llm import decontamination, embedding_duplicates, language, line_dedup, near_duplicates, packing
-from clickguard.llm import secret_scan, surrogates, token_counts
+from clickguard.llm import decontamination, embedding_duplicates, html_content, language, lexical_search, line_dedup
+from clickguard.llm import near_duplicates, packing, secret_scan, surrogates, token_counts
 from clickguard.sources.tables import table_path
 
 
@@ -79,3 +79,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_with_surrogates(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:
     """All documents with surrogates for personal data. Pass a secret ``key`` where the texts leave the house."""
     return surrogates.replace_personal_data(documents(spark, data_dir), key)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match the words of each benchmark item best."""
+    return lexical_search.search(documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_content.extract_text(spark.read.parquet(table_path(data_dir, "pages")))

@@ -8,8 +8,9 @@ import corpus_pipeline
 import pytest
 from pyspark.sql import functions as F
 
-from clickguard.llm import decontamination, embedding_duplicates, language, line_dedup, near_duplicates, packing
-from clickguard.llm import quotations, secret_scan, surrogates, token_counts
+from clickguard.llm import decontamination, embedding_duplicates, hard_negatives, html_content, language
+from clickguard.llm import lexical_search, line_dedup, near_duplicates, packing, quotations
+from clickguard.llm import secret_scan, surrogates, token_counts
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 SAME_NAMES = ("score", "spans", "lang_pred", "kept", "component_id", "n_lines", "n_dropped", "id", "row", "key", "a", "b",
@@ -38,6 +39,11 @@ OPERATORS = {
         d.withColumnRenamed("doc_id", "conv_id").withColumn("turn", F.lit(0).cast("long"))),
     "embeddings": lambda spark, d: embedding_duplicates.embedding_duplicates(
         d.select("*", F.col("doc_id").alias("vec_id"), F.array(F.lit(1.0), F.lit(2.0)).alias("embedding"), F.lit(1).alias("label"))),
+    "page texts": lambda spark, d: html_content.extract_text(d, "text", ("doc_id", "source")),
+    "search without hits in passages": lambda spark, d: lexical_search.search(d, passages(spark, [(1, "unseen"), (2, None)])),
+    "search for no passages": lambda spark, d: lexical_search.search(d, passages(spark)),
+    "negatives, no passages": lambda spark, d: hard_negatives.mine_hard_negatives(
+        d.select("*", F.col("doc_id").alias("vec_id"), F.array(F.lit(1.0)).alias("embedding"), F.lit(1).alias("label")), F.lit(True)),
 }
 
 

@@ -14,8 +14,8 @@ read inside the JVM without a Python UDF:
    single quotes and any backslash escape allowed. The wrapping makes a value
    followed by junk, or a truncated value, fail as a whole, the way a literal
    parser fails.
-3. Only texts that fail are rewritten further (tuples, bytes, trailing commas,
-   keys that are no text) and parsed again.
+3. Only texts that fail are rewritten further (joined strings, bytes, tuples,
+   sets, trailing commas, keys that are no text) and parsed again.
 4. Ids are read as strings: a quoted id comes out as given, a bare integer as
    its decimal digits, so 18-digit ids never pass through a double.
 """
@@ -42,8 +42,17 @@ def _replace_outside_strings(text: Column, first: str, token: str, replacement:
     return F.regexp_replace(text, rf"\G((?:{_QUOTED}|{other})*+){token}", "$1" + replacement)
 
 
+def _decode_octal(text: Column) -> Column:
+    r"""Write ``\ooo`` as ``\uHHHH``."""
+    pattern = r"((?:[^\\]|\\[^0-7])*+)(?:\\([0-7]{1,3}))?"
+    before, digits = (F.regexp_extract_all(text, F.lit(pattern), F.lit(i)) for i in (1, 2))
+    code = lambda d: F.when(d != "", F.concat(F.lit("\\u"), F.lpad(F.conv(d, 8, 16), 4, "0"))).otherwise("")
+    return F.array_join(F.zip_with(before, digits, lambda b, d: F.concat(b, code(d))), "")
+
+
 def _decode_escapes(text: Column) -> Column:
-    r"""Write ``\xHH`` and ``\U0000HHHH`` as ``\uHHHH``, which JSON knows too."""
+    r"""Write ``\xHH``, ``\ooo`` and ``\U0000HHHH`` as ``\uHHHH``, which JSON knows too."""
+    text = F.when(text.rlike(r"\\[0-7]"), _decode_octal(text)).otherwise(text)
     escape = r"(?<!\\)((?:\\\\)*+)\\"
     decoded = F.regexp_replace(text, escape + "x([0-9a-fA-F]{2})", r"$1\\u00$2")
     decoded = F.regexp_replace(decoded, escape + "U0000([0-9a-fA-F]{4})", r"$1\\u$2")
@@ -55,11 +64,31 @@ def python_literal_to_json(text: Column) -> Column:
     return _replace_outside_strings(text, "NTF", f"(?:{'|'.join(PYTHON_KEYWORDS)})", "null")
 
 
+def _joined_strings(text: Column) -> Column:
+    """Write strings side by side, which Python joins, as one string in double quotes."""
+    parts = F.regexp_extract_all(text, F.lit(rf"({_QUOTED}|[^'\"]+|['\"])"), F.lit(1))
+    parts = F.filter(parts, lambda p: p.rlike(r"\S"))
+
+    def quote(i: Column) -> Column:
+        return F.when(F.length(F.get(parts, i)) > 1, F.get(parts, i).rlike("^['\"]")).otherwise(F.lit(False))
+
+    def write(part: Column, i: Column) -> Column:
+        inner = part.substr(F.lit(2), F.length(part) - 2)
+        inner = F.when(part.startswith("'"), F.regexp_replace(inner, r"((?:[^\"\\]|\\[\s\S])*+)\"", r'$1\\"')).otherwise(inner)
+        edge = lambda beside: F.when(quote(beside), F.lit("")).otherwise(F.lit('"'))
+        return F.when(quote(i), F.concat(edge(i - 1), inner, edge(i + 1))).otherwise(part)
+
+    return F.array_join(F.transform(parts, write), "")
+
+
 def _without_python_forms(text: Column) -> Column:
-    """Rewrite what else Python literals allow: tuples, bytes, trailing commas, numbers and null as keys."""
+    """Rewrite what else Python literals allow: joined strings, bytes, tuples, sets, trailing commas, numbers and null as keys."""
+    text = _joined_strings(_replace_outside_strings(text, "bB", r"[bB](?=['\"])", ""))
     text = _replace_outside_strings(text, "(", r"\(", "[")
     text = _replace_outside_strings(text, ")", r"\)", "]")
-    text = _replace_outside_strings(text, "bB", r"[bB](?=['\"])", "")
+    # A set has no colon between its braces. Its items can be tuples, whose brackets are square by now.
+    items = rf"\{{(?=\s*+[^\s}}])((?:{_QUOTED}|[^'\"{{}}:\[\]]|\[(?:{_QUOTED}|[^'\"{{}}\[\]])*+\])*+)\}}"
+    text = _replace_outside_strings(text, "{", items, "[$2]")
     text = _replace_outside_strings(text, ",", r",(?=\s*[\]}])", "")
     return _replace_outside_strings(text, "{,", r"([{,]\s*)(-?\d+(?:\.\d+)?|null)(?=\s*:)", '$2"$3"')
 

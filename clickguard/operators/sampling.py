@@ -89,5 +89,7 @@ def balanced_weights(df: DataFrame, label: str, weight: str = "weight") -> DataF
     sizes = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     n, k = sum(sizes.values()), len(sizes)
     weights = {c: n / (k * m) for c, m in sizes.items()}
+    if not weights:
+        return df.withColumn(weight, F.lit(None).cast("double"))
     wmap = F.create_map(*[x for c, w_ in weights.items() for x in (F.lit(c), F.lit(float(w_)))])
     return df.withColumn(weight, wmap[F.col(label)].cast("double"))

@@ -40,14 +40,8 @@ def _stage_rows(log: DataFrame) -> DataFrame:
     return parsed.select("subscriber_id", is_oc.alias("_oc"), campaign.alias("_cmp"))
 
 
-def _stage_counts(log: DataFrame, distinct_fn) -> DataFrame:
-    staged = _stage_rows(log)
-    sid = F.col("subscriber_id")
-    agg = staged.agg(
-        F.count(F.lit(1)).alias("raw_rows"), distinct_fn(sid).alias("raw_subs"),
-        F.count_if("_oc").alias("oc_rows"), distinct_fn(F.when(F.col("_oc"), sid)).alias("oc_subs"),
-        F.count_if("_cmp").alias("cmp_rows"), distinct_fn(F.when(F.col("_cmp"), sid)).alias("cmp_subs"),
-    )
+def _stage_table(agg: DataFrame) -> DataFrame:
+    """One row per stage from the single row with rows and subscribers of all stages."""
     stages = F.array(
         F.struct(F.lit("raw").alias("stage"), F.col("raw_rows").alias("rows"), F.col("raw_subs").alias("subscribers")),
         F.struct(F.lit("opens_clicks").alias("stage"), F.col("oc_rows").alias("rows"), F.col("oc_subs").alias("subscribers")),
@@ -57,13 +51,24 @@ def _stage_counts(log: DataFrame, distinct_fn) -> DataFrame:
 
 
 def distinct_subscriber_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and exact distinct subscribers after each cleaning stage (raw, opens/clicks, campaign)."""
-    return _stage_counts(pipeline.activity_log(spark, data_dir), F.count_distinct)
+    """Rows and exact distinct subscribers after each cleaning stage (raw, opens/clicks, campaign).
+
+    The log becomes one row per subscriber first, so counting moves no more than those rows.
+    """
+    per_subscriber = _stage_rows(pipeline.activity_log(spark, data_dir)).groupBy("subscriber_id").agg(
+        F.count("*").alias("raw"), F.count_if("_oc").alias("oc"), F.count_if("_cmp").alias("cmp"))
+    known = F.col("subscriber_id").isNotNull()
+    return _stage_table(per_subscriber.agg(*[c for stage in ("raw", "oc", "cmp") for c in (
+        F.coalesce(F.sum(stage), F.lit(0)).alias(f"{stage}_rows"), F.count_if(known & (F.col(stage) > 0)).alias(f"{stage}_subs"))]))
 
 
 def approx_distinct_subscribers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """As ``distinct_subscriber_counts`` with HyperLogLog++ distinct counts (relative error ``rsd``)."""
-    return _stage_counts(pipeline.activity_log(spark, data_dir), lambda c: F.approx_count_distinct(c, rsd))
+    staged, sid = _stage_rows(pipeline.activity_log(spark, data_dir)), F.col("subscriber_id")
+    return _stage_table(staged.agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.approx_count_distinct(sid, rsd).alias("raw_subs"),
+        F.count_if("_oc").alias("oc_rows"), F.approx_count_distinct(F.when(F.col("_oc"), sid), rsd).alias("oc_subs"),
+        F.count_if("_cmp").alias("cmp_rows"), F.approx_count_distinct(F.when(F.col("_cmp"), sid), rsd).alias("cmp_subs")))
 
 
 def _open_click_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,11 +47,10 @@ def refresh_subscriber_snapshot(spark: SparkSession, data_dir: str, store: str |
     same table.
     """
     store = store or work_dir(spark, "subscriber_store")
-    if files.stored_table(spark, f"{store}/v0") is None:
+    version = files.latest_version(spark, store)
+    if version is None:
+        version = 0
         files.write_parquet(pipeline.subscriber_table(spark, data_dir).select(*pages.SNAPSHOT_COLUMNS), f"{store}/v0")
-    version = 0
-    while files.stored_table(spark, f"{store}/v{version + 1}") is not None:
-        version += 1
     current = spark.read.parquet(f"{store}/v{version}")
     updated = pages.upsert_snapshot(current, tables.read_subscriber_pages(spark, data_dir))
     files.write_parquet(updated, f"{store}/v{version + 1}")

@@ -83,6 +83,14 @@ def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def latest_version(spark: SparkSession, store: str) -> int | None:
+    """The highest n of the complete tables ``v0``, ``v1``, ... in ``store``, or None without any."""
+    version = None
+    while stored_table(spark, f"{store}/v{0 if version is None else version + 1}") is not None:
+        version = 0 if version is None else version + 1
+    return version
+
+
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh parquet table in the shared work folder and read it back.
 

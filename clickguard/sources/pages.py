@@ -136,10 +136,9 @@ def upsert_snapshot(current: DataFrame, pages: DataFrame, status: str = "active"
 
 def page_outcomes(pages: DataFrame) -> DataFrame:
     """Latest attempt per (subscriber, page) with its status and event count."""
-    # Identical saved rows are one attempt: throttled attempts are counted by their arrival time.
     latest = pages.groupBy("subscriber_id", "page").agg(
         F.max_by(F.struct("status", "body"), "fetched_at").alias("_o"),
-        F.count_distinct(F.when(F.col("status") == 429, F.col("fetched_at"))).alias("_throttled"),
+        F.count_if(F.col("status") == 429).alias("_throttled"),
     )
     parsed = F.from_json(F.col("_o.body"), ACTIVITY_PAGE_BODY)
     return latest.select(

@@ -12,13 +12,18 @@ from clickguard.plans import feature_queries as fq
 from test_payload import python_ids
 
 
-def pandas_features(folder: str, fill: bool = True) -> pd.DataFrame:
-    log = pq.read_table(f"{folder}/activity_log.parquet").to_pandas()
+def pandas_events(log: pd.DataFrame) -> pd.DataFrame:
+    """Clean opens and clicks with ``email_id`` and time ``t``."""
     log = log[log["subject_type"].isin(["opens", "clicks"])].copy()
     parsed = log["properties"].map(python_ids)
     log["email_id"] = parsed.map(lambda t: t[0] if t[2] else None)
     log = log[log["email_id"].notna()].copy()
     log["t"] = pd.to_datetime(log["created_at"], format="%Y-%m-%d %H:%M:%S")
+    return log
+
+
+def pandas_sessions(log: pd.DataFrame) -> pd.DataFrame:
+    """First click and open, smallest click gap, clicks, click before open and open-to-click gap of each session."""
     key = ["subscriber_id", "email_id"]
     clicks = log[log["subject_type"] == "clicks"].sort_values(key + ["t"])
     opens = log[log["subject_type"] == "opens"]
@@ -30,6 +35,11 @@ def pandas_features(folder: str, fill: bool = True) -> pd.DataFrame:
     s["b4"] = ((s["fc"].notna()) & (s["fo"].isna() | (s["fc"] < s["fo"]))).astype(float)
     gap = (s["fc"] - s["fo"]).dt.total_seconds()
     s["og"] = gap.where(gap >= 0)
+    return s
+
+
+def pandas_features(folder: str, fill: bool = True) -> pd.DataFrame:
+    s = pandas_sessions(pandas_events(pq.read_table(f"{folder}/activity_log.parquet").to_pandas()))
     f = s.groupby(level=0).agg(b4=("b4", "mean"), og=("og", "mean"), mg=("mg", "mean"), cc=("cc", "mean"))
     if not fill:
         return f

@@ -12,11 +12,11 @@ from clickguard.plans import page_queries as pgq
 
 
 def pandas_page_outcomes(folder):
-    pages = pq.read_table(f"{folder}/activity_pages.parquet").to_pandas().drop_duplicates()
+    pages = pq.read_table(f"{folder}/activity_pages.parquet").to_pandas()
     out, events = {}, []
     for sub, g in pages.groupby("subscriber_id"):
         latest = g.sort_values("fetched_at").groupby("page").tail(1).set_index("page")
-        retried = g[g["status"] == 429]["fetched_at"].nunique()
+        retried = (g["status"] == 429).sum()
         p, taken, n_events, end, complete = 1, 0, 0, None, False
         while True:
             if p not in latest.index:

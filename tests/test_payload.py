@@ -8,6 +8,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 
+from clickguard.functions.literals import payload_json
 from clickguard.functions.payload import with_payload_ids
 from clickguard.plans import activity_queries as aq
 
@@ -32,6 +33,13 @@ CASES = [
     ("{'campaign_id': '\\x31\\x32'}", "12", None, True),
     ("{'campaign_id': '\\\\x31'}", "\\x31", None, True),
     ("{'campaign_id': '25'}, {'campaign_id': '26'}", None, None, True),
+    ("{'campaign_id': '\\061\\62', 'n': '\\\\061 \\7'}", "12", None, True),
+    ("{'campaign_id': '\\\\061'}", "\\061", None, True),
+    ("{'campaign_id': '2' \"7\"\n'1', 'n': 'a\"b' 'c\\'d'}", "271", None, True),
+    ("{'campaign_id': '28', 's': {1, 'a: {b}', (2, 'x')}, 'e': {}}", "28", None, True),
+    ("{'s': {'campaign_id', 'automation_id'}, 'm': {'k': {3}}, 'automation_id': 29}", None, "29", True),
+    ("{'campaign_id', '30'}", None, None, True),
+    ("{'a' 'b'", None, None, False),
     ("None", None, None, True),
     ("", None, None, False),
     (None, None, None, False),
@@ -52,6 +60,28 @@ def test_hand_made_payloads(spark):
         assert (r["campaign_id"], r["automation_id"], r["parse_ok"]) == (campaign, automation, ok), text
 
 
+JSON_OF = [
+    ("""{'a': None, 'b': True, 'c': (1, 2.5, [False,]), "d": 'it\\'s "q"'}""", {"a": None, "b": True, "c": [1, 2.5, [False]], "d": "it's \"q\""}),
+    ("{'x': '\\x41\\u00e9\\U0001F600\\101\\n', 'ü': 'Ω'}", {"x": "Aé😀A\n", "ü": "Ω"}),
+    ("{1: 'a', None: 2, 'k': 123456789012345678901234567890, '1': 'b'}", {"1": "b", "null": 2, "k": 123456789012345678901234567890}),
+    ('{"a": true, "b": [null, 1.5]}', {"a": True, "b": [None, 1.5]}),
+    ('{"a": 1, "a": 2}', {"a": 2}),
+    ("'half \\ud83d'", "half \ud83d"),
+    ("{'s': {3, 1, 2}, 'b': b'\\xff', 'j': 'a' 'b'}", {"s": [1, 2, 3], "b": "ÿ", "j": "ab"}),
+    ("[]", []), ("7", 7), ("None", None), ("{'n': " + "[" * 90 + "]" * 90 + "}", {"n": json.loads("[" * 90 + "]" * 90)}),
+    ("{'long': '" + "x" * 200_000 + "'}", {"long": "x" * 200_000}),
+]
+NOT_JSON = ["", "plain words", "{'a': 1", "{'a': 1} junk", "NaN", "...", "f(1)", "{'a': nan}", None]
+
+
+def test_payload_json_keeps_every_value(spark):
+    texts = [t for t, _ in JSON_OF] + NOT_JSON
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, p string")
+    got = {r["i"]: r["j"] for r in df.select("i", payload_json("p").alias("j")).collect()}
+    assert [json.loads(got[i]) for i in range(len(JSON_OF))] == [v for _, v in JSON_OF]
+    assert [got[i + len(JSON_OF)] for i in range(len(NOT_JSON))] == [None] * len(NOT_JSON)
+
+
 def _as_text(v):
     if v is None:
         return None

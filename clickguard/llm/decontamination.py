@@ -265,9 +265,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, edit_percent: int = EDI
 def _find(docs: DataFrame, index: Passages) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
+    @tb.stage_task
     def search(batches):
         p = shared.value
-        for batch in batches:
+        for batch in tb.slices(batches):
             hits = _settled(_passages_in(batch.column(1).to_pylist(), p))
             rows, owners, starts, ends, edits, whole = zip(*hits) if hits else ([],) * 6
             yield pa.RecordBatch.from_arrays(

@@ -229,14 +229,11 @@ def extract_text(pages: DataFrame, html: str = "html", keep: tuple[str, ...] = (
     kept = pages.select(*keep, F.col(html).cast("string").alias("__html"))
     schema = T.StructType([*kept.schema.fields[:-1], T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())])
 
+    @tb.stage_task
     def extract(batches):
-        for batch in batches:
-            texts = batch.column(batch.num_columns - 1)
-            sizes = np.diff(np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1])
-            for i, j in tb.slices([range(n) for n in sizes.tolist()]):
-                found = [main_text(t.as_py()) for t in texts.slice(i, j - i)]
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.slice(i, j - i).columns[:-1], pa.array(found, pa.string()), pa.array([len(t) for t in found], pa.int64())],
-                    schema.fieldNames())
+        for batch in tb.slices(batches, len(schema) - 2):
+            found = [main_text(page) for page in batch.columns[-1].to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.array(found, pa.string()), pa.array([len(t) for t in found], pa.int64())], schema.fieldNames())
 
     return kept.mapInArrow(extract, schema)

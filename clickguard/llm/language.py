@@ -107,6 +107,7 @@ def fit(docs: DataFrame, docs_per_language: int = 2000, text: str = "text", lang
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, docs_per_language / sizes[k]))])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)
 
+    @tb.stage_task
     def count(frames):
         total = np.zeros((len(languages), BUCKETS + len(SCRIPTS)), np.int64)
         for frame in frames:
@@ -180,11 +181,12 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0, text:
     schema = T.StructType([*kept.schema.fields[:-1], *T._parse_datatype_string(PREDICTION).fields])
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @tb.stage_task
     def label(batches):
         m = shared.value
         limit = max(1 << 16, BLOCK_CHARS // max(1, len(m.languages) // 8))
-        for batch, texts in ((b.slice(i, j - i), t[i:j]) for b in batches
-                             for t in [b.column(b.num_columns - 1).to_pylist()] for i, j in tb.slices(t)):
+        for batch in tb.slices(batches, len(keep)):
+            texts = batch.columns[-1].to_pylist()
             found = [(w.row, w.start, w.end, _scores(w, m)) for w in _words(texts, limit)] if m.languages else []
             lang, score, spans = [UNDETERMINED] * len(texts), np.zeros(len(texts)), [[] for _ in texts]
             if found:

@@ -12,7 +12,6 @@ of terms that some query holds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 from math import floor, log
 
@@ -22,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickguard.llm import text_blocks as tb
 from clickguard.llm.best_rows import BestRows, blocks
 from clickguard.sources.files import materialize
 
@@ -30,7 +30,6 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 ITEMS_AT_ONCE = 4096  # queries that share one pass over the documents
 ITEM_TILE, DOCUMENT_TILE = 32, 512
-SLICE_BYTES = 1 << 23  # text that is split into terms at once
 IMPACT = 1_000_000  # no term's impact is higher
 MERGES = 64  # parts in which each query's results are ranked before the last ranking
 
@@ -44,22 +43,14 @@ def terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return found.filter(filled), row[filled.to_numpy(zero_copy_only=False)]
 
 
-def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """Consecutive rows of a batch with about ``SLICE_BYTES`` of text each."""
-    size = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
-    cuts = np.flatnonzero(np.diff(size // SLICE_BYTES, prepend=0)).tolist()
-    for start, end in zip([0, *cuts], [*cuts, len(size)]):
-        if end > start:
-            yield batch.slice(start, end - start)
-
-
 def _term_counts(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
     """Per document: ``id``, number of terms ``n``, the vocabulary's terms in it and how often each occurs."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
+    @tb.stage_task
     def count(batches):
         known = shared.value
-        for part in (p for b in batches for p in _slices(b, 1)):
+        for part in tb.slices(batches):
             found, row = terms(part.column(1))
             n = np.bincount(row, minlength=len(part))
             at = pc.index_in(found, value_set=known).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)

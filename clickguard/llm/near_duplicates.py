@@ -89,10 +89,10 @@ def _second(shingles: np.ndarray) -> np.ndarray:
 def _signatures(docs: DataFrame, words: int, bands: int, band_rows: int) -> DataFrame:
     """Per document: size and 128-bit digest of its shingle set, and its bucket keys."""
 
+    @tb.stage_task
     def sign(batches):
-        for batch, texts in ((b.slice(i, j - i), t[i:j]) for b in batches
-                             for t in [b.column(1).to_pylist()] for i, j in tb.slices(t)):
-            sets = shingle_sets(texts, words)
+        for batch in tb.slices(batches):
+            sets = shingle_sets(batch.column(1).to_pylist(), words)
             digests = [[f(s).sum(dtype=np.uint64).astype(np.int64) for s in sets] for f in (lambda s: s, _second)]
             keys = [band_keys(s, bands, band_rows).view(np.int64) if len(s) else [] for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -121,6 +121,7 @@ def compare(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
     left = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text"))
     right = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text"))
 
+    @tb.stage_task
     def check(frames):
         for frame in frames:
             for start in range(0, len(frame), 500):

@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickguard.llm import text_blocks as tb
 from clickguard.llm.token_ids import encoder
 
 
@@ -114,6 +115,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), e
     fields = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     fields += ", ids array<int>" if with_ids else ""
 
+    @tb.stage_task
     def pack(batches):
         ids_of, packer = encoder(tokenizer), Packer(limits)
         base = TaskContext.get().partitionId() << 33
@@ -135,13 +137,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), e
             return pa.RecordBatch.from_arrays(arrays, ["doc_id", "start", "length", "ids_crc32", "doc_tokens",
                                                        "sequence_id", "offset", "ids"][:len(arrays)])
 
-        for batch in batches:
-            ids, texts, prompts = (batch.column(i).to_pylist() for i in range(3))
-            for a in range(0, len(ids), 1000):
-                bodies = ids_of.encode(texts[a:a + 1000])
-                heads = ids_of.encode(prompts[a:a + 1000])
+        for batch in tb.slices(batches):
+            for part in (batch.slice(a, 1000) for a in range(0, len(batch), 1000)):
+                ids, texts, prompts = (part.column(i).to_pylist() for i in range(3))
                 examples = []
-                for doc_id, head, body in zip(ids[a:a + 1000], heads, bodies):
+                for doc_id, head, body in zip(ids, ids_of.encode(prompts), ids_of.encode(texts)):
                     tokens = np.concatenate([head, body, np.array([end_id], np.uint32)])
                     waiting[count] = (doc_id, tokens)
                     examples.append((count, len(tokens), len(head)))

@@ -8,14 +8,19 @@ where neither words nor tokens continue.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import re
 import unicodedata
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, wraps
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 19
 OTHER, LETTER, NUMBER, SPACE = 0, 1, 2, 3
 
 #: Code points with the Unicode property White_Space.
@@ -24,6 +29,51 @@ WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x20
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 
+_stage: int | None = None
+_stage_caches: list = []
+
+
+def stage_cache(build: Callable) -> Callable:
+    """Keep the last result of ``build`` for the tasks of one stage."""
+    cached = lru_cache(maxsize=1)(build)
+    _stage_caches.append(cached)
+    return cached
+
+
+def _release() -> None:
+    """Give freed memory back to the system; allocators keep much of it otherwise."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def stage_task(work: Callable) -> Callable:
+    """A function over a task's batches that leaves little memory behind.
+
+    Python workers outlive the stage they were started for. So the first task of
+    another stage drops what the one before kept, and each task ends by giving
+    its freed memory back. Otherwise every stage of a long job would add to its executors' memory.
+    """
+    @wraps(work)
+    def run(batches):
+        enter_stage()
+        yield from work(batches)
+        _release()
+    return run
+
+
+def enter_stage() -> None:
+    """Drop the caches of an earlier stage."""
+    global _stage
+    stage = TaskContext.get().stageId()
+    if stage != _stage:
+        for cache in _stage_caches:
+            cache.cache_clear()
+        _release()
+        _stage = stage
+
 
 def parts(text: str | None, limit: int) -> Iterator[str]:
     """Cut a text into parts of about ``limit`` characters; nothing for a null or empty text."""
@@ -55,14 +105,14 @@ def blocks(texts, limit: int = BLOCK_CHARS) -> Iterator[tuple[np.ndarray, list[s
         yield np.array(rows), held
 
 
-def slices(texts, limit: int = 2 * BLOCK_CHARS) -> Iterator[tuple[int, int]]:
-    """Consecutive ranges of rows with about ``limit`` characters each."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size >= limit or i == len(texts) - 1:
-            yield start, i + 1
-            start, size = i + 1, 0
+def slices(batches, column: int = 1, limit: int = 2 * BLOCK_CHARS) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of each batch with about ``limit`` bytes of text in ``column``."""
+    for batch in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = (np.flatnonzero(np.diff(size // limit, prepend=0)) + 1).tolist()
+        for start, end in zip([0, *cuts], [*cuts, len(size)]):
+            if end > start:
+                yield batch.slice(start, end - start)
 
 
 def code_points(text: str) -> np.ndarray:
@@ -105,7 +155,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-@lru_cache(maxsize=4)
+@stage_cache
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(_MULTIPLIER, -1, 1 << 64)
     up, down = np.full(n, _MULTIPLIER, np.uint64), np.full(n, inverse, np.uint64)
@@ -120,7 +170,7 @@ class SpanHashes:
     """
 
     def __init__(self, symbols: np.ndarray):
-        size = 1 << max(21, int(len(symbols) + 1).bit_length())
+        size = 1 << max(20, int(len(symbols) + 1).bit_length())
         up, self._down = _powers(size)
         self._sums = np.zeros(len(symbols) + 1, np.uint64)
         np.cumsum(mix(symbols.astype(np.uint64) + np.uint64(1)) * up[:len(symbols)], out=self._sums[1:])

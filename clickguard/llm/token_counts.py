@@ -9,7 +9,6 @@ built. Only the distinct words of a block of texts are read.
 from __future__ import annotations
 
 import json
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -90,7 +89,7 @@ class PieceCounter:
         return total
 
 
-@lru_cache(maxsize=1)
+@tb.stage_cache
 def _counter(path: str) -> tuple[PieceCounter, dict[int, int]]:
     return PieceCounter(read_pieces(path)), {}
 
@@ -104,9 +103,10 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     ``read_pieces`` that every worker can read. Repeated rows are counted alike.
     """
 
+    @tb.stage_task
     def count(batches):
         counter, known = _counter(vocabulary)
-        for batch in batches:
+        for batch in tb.slices(batches):
             texts = batch.column(1).to_pylist()
             words, tokens = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
             for rows, held in tb.blocks(texts):

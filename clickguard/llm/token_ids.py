@@ -9,7 +9,7 @@ words go through the tokenizer; most words of a corpus repeat.
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+import re
 from itertools import islice
 
 import numpy as np
@@ -54,15 +54,18 @@ def split_starts(cp: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
 
 
 class TokenIds:
-    """Encode texts with the tokenizer of a ``tokenizers`` JSON file; special tokens in a text are plain text."""
+    """Encode texts with the tokenizer of a ``tokenizers`` JSON file, which reads special tokens in a text as such."""
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         spec = json.loads(self._tokenizer.to_str())
         splitter = spec["pre_tokenizer"] or {}
         self._by_word = spec["normalizer"] is None and splitter.get("type") == "ByteLevel" \
-            and splitter["use_regex"] and not splitter["add_prefix_space"]
+            and splitter["use_regex"] and not splitter["add_prefix_space"] \
+            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"])
+        self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        longest_first = sorted(self._special, key=len, reverse=True)
+        self._find_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._known: dict[int, int] = {}
         self._offsets, self._lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self._pool = np.zeros(0, np.uint32)
@@ -94,6 +97,16 @@ class TokenIds:
         if not self._by_word:
             return [np.array(e.ids, np.uint32) for e in
                     self._tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+        cut = {i: self._find_special.split(t) for i, t in enumerate(texts) if t and self._find_special.search(t)}
+        found = self._encode_plain([None if i in cut else t for i, t in enumerate(texts)])
+        for i, parts in cut.items():  # text and special tokens in turn
+            ids = self._encode_plain(parts[::2])
+            special = [np.array([self._special[s]], np.uint32) for s in parts[1::2]]
+            found[i] = np.concatenate([x for pair in zip(ids, [*special, special[0][:0]]) for x in pair])
+        return found
+
+    def _encode_plain(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of texts without special tokens."""
         found: list[list[np.ndarray]] = [[] for _ in texts]
         for rows, held in tb.blocks(texts):
             block = "".join(held)
@@ -118,7 +131,7 @@ class TokenIds:
         return [np.concatenate(x) if x else np.zeros(0, np.uint32) for x in found]
 
 
-@lru_cache(maxsize=1)
+@tb.stage_cache
 def encoder(path: str) -> TokenIds:
     """The encoder of this process; the tasks that a worker runs share its known words."""
     return TokenIds(path)

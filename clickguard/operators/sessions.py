@@ -54,14 +54,16 @@ def _slice(seconds: int):
     return F.floor(micros / F.lit(seconds * 1_000_000)).cast("long")
 
 
-def _per_slice(events: DataFrame, slice_seconds: int) -> DataFrame:
+def session_slices(events: DataFrame, slice_seconds: int | None = SLICE_SECONDS) -> DataFrame:
     """One row per (session, slice): distinct click times in order, click counts and the first open.
 
     Tasks combine their events before the shuffle. Event times have whole
     seconds, so an hour leaves at most 3,600 click times however many clicks it saw.
+    Without ``slice_seconds`` a session is one slice.
     """
     click_time = F.when(_is_click(), F.col("event_time"))
-    return events.withColumn("_slice", _slice(slice_seconds)).groupBy(*SESSION_KEY, "_slice").agg(
+    index = F.lit(0).cast("long") if slice_seconds is None else _slice(slice_seconds)
+    return events.withColumn("_slice", index).groupBy(*SESSION_KEY, "_slice").agg(
         F.array_sort(F.collect_set(click_time)).alias("_times"),
         F.count(click_time).alias("_timed_clicks"),
         F.count_if(_is_click()).alias("_clicks"),
@@ -89,15 +91,20 @@ def click_gaps(events: DataFrame) -> DataFrame:
 
 
 def session_measures(events: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
-    """One row per session with first times and the four session measures.
+    """One row per session with first times and the four session measures."""
+    return measures_of_slices(session_slices(events, slice_seconds))
 
-    Events are aggregated per (session, time slice). Across slices, the gap
-    from a slice's first click to the last click of the session's earlier
-    slices completes the consecutive-click gaps, so the smallest gap is exact.
+
+def measures_of_slices(slices: DataFrame) -> DataFrame:
+    """The session measures from all slices of the sessions.
+
+    Across slices, the gap from a slice's first click to the last click of the
+    session's earlier slices completes the consecutive-click gaps, so the
+    smallest gap is exact.
     """
     earlier = Window.partitionBy(*SESSION_KEY).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     last_click = F.try_element_at("_times", F.lit(-1))
-    slices = _per_slice(events, slice_seconds).withColumn("_prev_last", F.last(last_click, ignorenulls=True).over(earlier))
+    slices = slices.withColumn("_prev_last", F.last(last_click, ignorenulls=True).over(earlier))
     times = F.col("_times")
     gaps = F.transform(times, lambda t, i: seconds_between(F.get(times, i - 1), t))
     within = F.when(F.col("_timed_clicks") > F.size(times), F.lit(0.0)).otherwise(F.array_min(gaps))

@@ -42,11 +42,16 @@ def deliver(chunked: DataFrame, landing: str, chunk: int, rows_per_file: int = R
 
 
 def run_until_caught_up(spark, landing: str, schema: T.StructType, process_batch, checkpoint: str,
-                        max_files_per_trigger: int = 1000, name: str | None = None) -> None:
-    """Stream everything that has landed through ``process_batch(df, batch_id)``, then stop."""
+                        max_files_per_trigger: int = 1000, name: str | None = None, aggregate=None) -> None:
+    """Stream everything that has landed through ``process_batch(df, batch_id)``, then stop.
+
+    ``aggregate`` groups the stream first. Its groups are kept as state, and a
+    batch holds the groups that its rows changed.
+    """
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(landing))
-    writer = stream.writeStream.foreachBatch(process_batch).option("checkpointLocation", checkpoint)
+    stream = aggregate(stream) if aggregate else stream
+    writer = stream.writeStream.outputMode("update").foreachBatch(process_batch).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     query = writer.trigger(availableNow=True).start()

@@ -5,14 +5,14 @@ Every job reads its input as a file stream and processes micro-batches with
 replayed after a failure replaces its own output instead of adding to it, and
 the checkpoint makes a restart resume where the last run stopped.
 
-Features depend on all of a subscriber's events, and events can arrive late
-and out of order, so no row is ever dropped as late: each batch appends its
-clean events to an event store partitioned by a hash bucket of the
-subscriber, then recomputes the features of the subscribers it touched from
-their buckets only (partition pruning). The feature table is merge-on-read:
-each batch writes the new rows of the subscribers it touched, and the current
-table is the latest row per subscriber. Every ``COMPACT_EVERY`` batches the
-whole current table is written, and readers start from there.
+Events can arrive late and out of order, and no row is ever dropped as late.
+So each email session is kept as streaming state: its distinct click times,
+its click count and its first open. A batch reads and changes the state of the
+sessions it has events of, and no event is read twice. Changed sessions are
+written as measures. A subscriber's features are means over sessions, so a batch
+writes what it adds to the sums behind them: the new measures less the old
+ones. The features are the sums over all batches. Every ``COMPACT_EVERY``
+batches the totals are written as well, and readers start from there.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickguard.operators import clean, features, rules, sessions
-from clickguard.sources import pages, tables
+from clickguard.sources import files, pages, tables
 from clickguard.streaming.delivery import chunk_bounds, deliver, run_until_caught_up, with_chunk, write_batch
 
 BUCKETS = 64
@@ -32,40 +32,68 @@ def subscriber_bucket(col: str = "subscriber_id", buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def latest_rows(table: DataFrame, key: str = "subscriber_id", version: str = "batch_id") -> DataFrame:
-    """Current state of a merge-on-read table: the row with the highest ``version`` per ``key``."""
-    cols = [c for c in table.columns if c not in (key, version, "bucket")]
-    best = table.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_r"))
-    return best.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
+MEASURES = ("clks_b4_opn", "opn_to_first_clk_gap", "min_clk_time_gap", "click_counts")
+SUMS = tuple(f"{kind}_{m}" for m in MEASURES for kind in ("sum", "n"))
 
 
-def write_features(touched: DataFrame, store: str, batch_id: int) -> None:
-    """Store a batch's feature rows; every ``COMPACT_EVERY`` batches with those of all other subscribers."""
-    spark = touched.sparkSession
-    whole = batch_id > 0 and batch_id % COMPACT_EVERY == 0
-    if whole:
-        # A replayed batch must not read its own earlier output, which it replaces.
-        others = current_features(spark, store, batch_id).join(touched.select("subscriber_id"), "subscriber_id", "left_anti")
-        touched = touched.unionByName(others)
-    write_batch(touched.withColumn("whole", F.lit(int(whole))), store, batch_id, ("whole",))
+def _parts(sessions_changed: DataFrame, sign: int) -> DataFrame:
+    """What sessions add to (1) or take from (-1) their subscriber's sums and counts."""
+    parts = [c for m in MEASURES for c in (F.coalesce(F.col(m).cast("double"), F.lit(0.0)) * sign, F.col(m).isNotNull().cast("long") * sign)]
+    return sessions_changed.select("subscriber_id", *[p.alias(name) for p, name in zip(parts, SUMS)])
 
 
-def current_features(spark: SparkSession, store: str, before: int | None = None) -> DataFrame:
-    """The latest features of each subscriber (of batches earlier than ``before``)."""
-    stored = spark.read.parquet(store)
-    stored = stored if before is None else stored.where(F.col("batch_id") < before)
-    start = stored.where("whole = 1").agg(F.max("batch_id")).first()[0]
-    stored = stored if start is None else stored.where(F.col("batch_id") >= start)
-    return latest_rows(stored.select("subscriber_id", *sessions.FEATURES, "batch_id"))
+def _totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("subscriber_id").agg(*[F.sum(c).alias(c) for c in SUMS])
+
+
+def _before(spark: SparkSession, store: str, batch_id: int) -> DataFrame | None:
+    """Rows that earlier batches wrote; a replayed batch must not read its own output, which it replaces."""
+    stored = files.stored_table(spark, store)
+    return None if stored is None else stored.where(F.col("batch_id") < batch_id)
 
 
-def _stream_in_chunks(spark: SparkSession, source: DataFrame, order: Column, root: str, chunks: int, process_batch, name: str) -> None:
+def _since_totals(stored: DataFrame) -> DataFrame:
+    """The parts to add up: the latest totals, and what later batches added."""
+    start = stored.where("whole = 1").agg(F.max("batch_id")).first()[0]
+    return stored.where("whole = 0") if start is None else stored.where(
+        (F.col("batch_id") > start) | ((F.col("batch_id") == start) & (F.col("whole") == 1)))
+
+
+def update_features(changed: DataFrame, root: str, batch_id: int) -> None:
+    """Store the measures of a batch's changed sessions and what they add to their subscribers' sums."""
+    spark = changed.sparkSession
+    # Written first, so that the stream's state is updated once however often the rows are read.
+    changed = files.materialize(spark, changed.select(*sessions.SESSION_KEY, *MEASURES).withColumn("bucket", subscriber_bucket()), "changed_sessions")
+    parts = _parts(changed, 1)
+    earlier = _before(spark, f"{root}/sessions", batch_id)
+    if earlier is not None:
+        touched = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
+        old = earlier.where(F.col("bucket").isin(touched)).join(changed.select(*sessions.SESSION_KEY), list(sessions.SESSION_KEY), "left_semi")
+        last = old.groupBy(*sessions.SESSION_KEY).agg(F.max_by(F.struct(*MEASURES), "batch_id").alias("m"))
+        parts = parts.unionByName(_parts(last.select("subscriber_id", "m.*"), -1))
+    write_batch(_totals(parts).withColumn("whole", F.lit(0)), f"{root}/sums", batch_id, ("whole",))
+    write_batch(changed, f"{root}/sessions", batch_id, ("bucket",))
+    if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+        so_far = spark.read.parquet(f"{root}/sums").where((F.col("batch_id") < batch_id) | (F.col("whole") == 0))
+        totals = files.materialize(spark, _totals(_since_totals(so_far)), "feature_totals")
+        write_batch(totals.withColumn("whole", F.lit(1)), f"{root}/sums", batch_id, ("whole",))
+
+
+def current_features(spark: SparkSession, root: str) -> DataFrame:
+    """The unfilled features of each subscriber after the latest batch."""
+    totals = _totals(_since_totals(spark.read.parquet(f"{root}/sums")))
+    means = [F.when(F.col(f"n_{m}") > 0, F.col(f"sum_{m}") / F.col(f"n_{m}")).alias(f) for m, f in zip(MEASURES, sessions.FEATURES)]
+    return totals.select("subscriber_id", *means)
+
+
+def _stream_in_chunks(spark: SparkSession, source: DataFrame, order: Column, root: str, chunks: int, process_batch, name: str,
+                      aggregate=None) -> None:
     """Let ``source`` arrive in ``chunks`` consecutive parts; after each, a new query resumes from the checkpoint."""
     ordered = source.withColumn("_order", order)
     chunked = with_chunk(ordered, F.col("_order"), chunk_bounds(ordered, F.col("_order"), chunks)).drop("_order")
     for chunk in range(chunks):
         deliver(chunked, f"{root}/landing", chunk)
-        run_until_caught_up(spark, f"{root}/landing", source.schema, process_batch, f"{root}/checkpoint", name=name)
+        run_until_caught_up(spark, f"{root}/landing", source.schema, process_batch, f"{root}/checkpoint", name=name, aggregate=aggregate)
 
 
 def _log_in_file_order(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
@@ -90,29 +118,20 @@ def stream_clean_events(spark: SparkSession, data_dir: str, root: str, chunks: i
 
 def _feature_stream(spark: SparkSession, data_dir: str, root: str, chunks: int, after_batch=None) -> None:
     log, order = _log_in_file_order(spark, data_dir)
-    event_store = f"{root}/clean_events"
-    feature_store = f"{root}/features"
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        events = clean.clean_events(batch).withColumn("bucket", subscriber_bucket()).persist()
-        write_batch(events, event_store, batch_id, ("bucket",))
-        touched = [r["bucket"] for r in events.select("bucket").distinct().collect()]
-        if touched:
-            subs = events.select("subscriber_id").distinct()
-            history = spark.read.parquet(event_store).where(F.col("bucket").isin(touched))
-            history = history.join(subs, "subscriber_id", "left_semi").drop("bucket", "batch_id")
-            write_features(sessions.raw_features(history), feature_store, batch_id)
-        events.unpersist()
+    def process(changed: DataFrame, batch_id: int) -> None:
+        update_features(sessions.measures_of_slices(changed), root, batch_id)
         if after_batch is not None:
             after_batch(batch_id)
 
-    _stream_in_chunks(spark, log, order, root, chunks, process, "subscriber_features")
+    _stream_in_chunks(spark, log, order, root, chunks, process, "subscriber_features",
+                      aggregate=lambda stream: sessions.session_slices(clean.clean_events(stream), None))
 
 
 def stream_subscriber_features(spark: SparkSession, data_dir: str, root: str, chunks: int = 2) -> DataFrame:
     """Unfilled per-subscriber features kept current while the log streams in."""
     _feature_stream(spark, data_dir, root, chunks)
-    return current_features(spark, f"{root}/features")
+    return current_features(spark, root)
 
 
 def stream_rule_flags(spark: SparkSession, data_dir: str, root: str, chunks: int = 2) -> DataFrame:
@@ -125,7 +144,7 @@ def stream_rule_flags(spark: SparkSession, data_dir: str, root: str, chunks: int
     flag_store = f"{root}/flags"
 
     def refresh_flags(batch_id: int) -> None:
-        labelled = rules.rule_label(features.fill_features(current_features(spark, f"{root}/features")))
+        labelled = rules.rule_label(features.fill_features(current_features(spark, root)))
         write_batch(labelled, flag_store, batch_id)
 
     _feature_stream(spark, data_dir, root, chunks, after_batch=refresh_flags)

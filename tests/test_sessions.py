@@ -119,7 +119,7 @@ def test_burst_within_an_hour_is_counted_per_second(spark):
     burst = spark.range(40_000).select(
         F.lit(9).cast("long").alias("subscriber_id"), F.lit("A").alias("email_id"), F.lit("clicks").alias("subject_type"),
         (start + F.make_dt_interval(secs=(F.col("id") % 3600))).alias("event_time"))
-    rows = sessions._per_slice(burst, 3600).collect()
+    rows = sessions.session_slices(burst, 3600).collect()
     assert [(len(r["_times"]), r["_clicks"]) for r in rows] == [(3600, 40_000)]
     assert sessions.session_measures(burst).first()["min_clk_time_gap"] == 0.0
     gaps = {r["gap_seconds"]: r["count"] for r in sessions.click_gaps(burst).groupBy("gap_seconds").count().collect()}

@@ -34,7 +34,7 @@ def test_stream_clean_events_equals_batch(spark, odd, tmp_path):
 def test_stream_features_and_flags_equal_batch(spark, sf001, tmp_path):
     flags = jobs.stream_rule_flags(spark, sf001, str(tmp_path / "flags"))
     assert _bag(flags) == _bag(fq.rule_labels(spark, sf001))
-    feats = jobs.current_features(spark, str(tmp_path / "flags" / "features"))
+    feats = jobs.current_features(spark, str(tmp_path / "flags"))
     from clickguard.plans import pipeline
     raw = pipeline.raw_feature_table(spark, sf001, materialize=False)
     assert _bag(feats, ["subscriber_id", *fq.sessions.FEATURES]) == _bag(raw, ["subscriber_id", *fq.sessions.FEATURES])
@@ -72,14 +72,27 @@ def test_chunks_land_in_file_order_as_several_files(spark, tiny, tmp_path, monke
     assert len([f for f in os.listdir(tmp_path / "order" / "landing") if f.endswith(".parquet")]) > 4
 
 
-def test_compaction_keeps_the_latest_features(spark, tmp_path, monkeypatch):
+def test_changed_sessions_replace_their_part_of_the_features(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
-    store = str(tmp_path / "features")
-    batches = [{1: 1.0, 2: 1.0}, {2: 2.0}, {3: 3.0}, {1: 4.0}]
-    for batch_id, rows in [*enumerate(batches), (3, batches[3])]:
-        df = spark.createDataFrame([(i, v, v, v, v) for i, v in rows.items()],
-                                   "subscriber_id long, " + ", ".join(f"{c} double" for c in jobs.sessions.FEATURES))
-        jobs.write_features(df, store, batch_id)
-    got = {r["subscriber_id"]: r["click_counts_avg"] for r in jobs.current_features(spark, store).collect()}
-    assert got == {1: 4.0, 2: 2.0, 3: 3.0}
-    assert spark.read.parquet(store).where("whole = 1").count() == 3
+    root = str(tmp_path / "features")
+    # Clicks by (subscriber, campaign); a null count is a session without clicks. The third batch is replayed.
+    batches = [{(1, "a"): 1, (2, "a"): 1, (2, "b"): None}, {(2, "a"): 2, (1, "b"): 4}, {(3, "a"): 3, (2, "b"): 8}, {(1, "a"): 9}]
+    for batch_id, rows in [*enumerate(batches[:3]), (2, batches[2]), (3, batches[3])]:
+        df = spark.createDataFrame([(i, e, 0, 1.0, None, n) for (i, e), n in rows.items()],
+                                   "subscriber_id long, email_id string, clks_b4_opn int, opn_to_first_clk_gap double, "
+                                   "min_clk_time_gap double, click_counts long")
+        jobs.update_features(df, root, batch_id)
+    got = {r["subscriber_id"]: tuple(r)[1:] for r in jobs.current_features(spark, root).collect()}
+    assert got == {1: (0.0, 1.0, None, 6.5), 2: (0.0, 1.0, None, 5.0), 3: (0.0, 1.0, None, 3.0)}
+    assert {r["subscriber_id"] for r in spark.read.parquet(f"{root}/sums").where("whole = 1").collect()} == {1, 2, 3}
+
+
+def test_late_events_change_only_their_sessions(spark, tiny, tmp_path):
+    changed = []
+    with pytest.MonkeyPatch.context() as patch:
+        update = jobs.update_features
+        patch.setattr(jobs, "update_features", lambda df, root, batch_id: (update(df, root, batch_id), changed.append(
+            spark.read.parquet(f"{root}/sessions").where(f"batch_id = {batch_id}").count())))
+        jobs.stream_subscriber_features(spark, tiny, str(tmp_path), chunks=3)
+    sessions = fq.pipeline.clean_events(spark, tiny).select("subscriber_id", "email_id").distinct().count()
+    assert len(changed) == 3 and sessions <= sum(changed) < 1.5 * sessions

@@ -32,6 +32,8 @@ Q = 8
 EDIT_PERCENT = 8
 #: Characters of a passage that a document must hold at a stretch; shorter ones are often common phrases.
 WINDOW = 40
+#: Characters that a passage needs to be looked for at all. One shorter than a window must also begin and end with a word.
+LEAST_CHARS = 20
 BENCHMARK_BLOCK_CHARS = 2_000_000
 _FILTER_BITS = 22
 _ALIGNED_AT_ONCE = 1 << 14
@@ -65,6 +67,8 @@ class Passages:
     @classmethod
     def of(cls, items: list[tuple], edit_percent: int) -> Passages:
         symbols = [_trimmed(normalise(tb.code_points(text))[0]) for _, text in items]
+        items = [item for item, s in zip(items, symbols) if len(s) >= LEAST_CHARS]
+        symbols = [s for s in symbols if len(s) >= LEAST_CHARS]
         grams = [tb.SpanHashes(s).windows(Q) for s in symbols]
         sizes = np.array([len(s) for s in symbols], np.int64)
         gram = np.concatenate([np.zeros(0, np.uint64), *grams])
@@ -143,7 +147,12 @@ def _matches(symbols: np.ndarray, p: Passages) -> Iterator[tuple[int, int, int,
             regions, first, end, edits = regions[good], first[good], end[good], edits[good]
             # Backwards from the end, the same alignment finds the start.
             _, back = align(passage[::-1], regions[:, ::-1], length - end)
-            yield from sorted({(k, int(f + length - b), int(f + e), int(c), True) for f, e, b, c in zip(first, end, back, edits)})
+            start, end = first + length - back, first + end
+            if len(passage) < WINDOW:
+                edge = np.isin(np.pad(symbols, (1, length)), (0, 32))  # of each place, whether the one before it is no letter or digit
+                words = edge[np.maximum(start, 0)] & edge[end + 1]
+                start, end, edits = start[words], end[words], edits[words]
+            yield from sorted({(k, int(s), int(e), int(c), True) for s, e, c in zip(start, end, edits)})
 
 
 def _parts(symbols: np.ndarray, p: Passages, owner: np.ndarray, place: np.ndarray,
@@ -192,12 +201,16 @@ def _parts(symbols: np.ndarray, p: Passages, owner: np.ndarray, place: np.ndarra
 
 
 def _settled(matches: Iterable[tuple[int, int, int, int, int, bool]]) -> list[tuple[int, int, int, int, int, bool]]:
-    """Each whole match once, and parts joined where they overlap, without those that whole matches cover."""
+    """Each whole match once (of overlapping ones the closest), and parts joined where they overlap, without those that whole matches cover."""
     whole, parts = defaultdict(list), []
     for match in sorted(set(matches)):
         row, k, start, end, edits, is_whole = match
         if is_whole:
-            whole[row, k].append(match)
+            held = whole[row, k]
+            if not held or start >= held[-1][3]:
+                held.append(match)
+            elif edits < held[-1][4]:
+                held[-1] = match
         elif parts and parts[-1][:2] == (row, k) and start < parts[-1][3]:
             parts[-1] = (row, k, parts[-1][2], max(end, parts[-1][3]), min(edits, parts[-1][4]), False)
         else:
@@ -246,8 +259,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, edit_percent: int = EDI
     passage is found, ``edits`` are at most ``edit_percent`` % of its characters.
     Else the stretch is covered by windows of ``WINDOW`` characters of the passage
     with at most that share of edits each, and ``edits`` are those of the closest
-    window. A passage needs at least 8 letters, digits and
-    spaces between to be looked for; null texts match nothing. Repeated rows
+    window. A passage needs at least ``LEAST_CHARS`` letters, digits and
+    spaces between to be looked for, as shorter ones are common phrases; null texts match nothing. Repeated rows
     give repeated matches.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter("text is not null")

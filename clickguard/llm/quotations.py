@@ -2,9 +2,9 @@
 
 Quoted lines start with one ``>`` per level. Lines quoted once come from the
 message that is answered. They are normalised, hashed and linked to the latest
-earlier message of the conversation that wrote them, or else to the first
-message of an earlier conversation. The links give each message its place in a
-reply tree, and the quotations are removed.
+earlier message of the conversation that wrote them, or else, if they are long,
+to the first message of an earlier conversation. The links give each message its
+place in a reply tree, and the quotations that found their author are removed.
 """
 
 from __future__ import annotations
@@ -19,6 +19,10 @@ QUOTE = r"^\s*(?:>\s?)+"
 ATTRIBUTION = r"^(?:On|Am|Le|El)\b.*\b(?:wrote|schrieb.*|a écrit|escribió)\s*:\s*$"
 
 
+#: Characters that a quotation from another conversation needs; shorter lines are written again and again.
+FAR_CHARS = 40
+
+
 def quote_level(line: Column) -> Column:
     return F.char_length(F.regexp_replace(F.regexp_extract(line, QUOTE, 0), "[^>]", ""))
 
@@ -48,11 +52,13 @@ def _whole_levels(lines: Column) -> Column:
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
-    """Order ``messages`` (``conv_id``, ``turn``, ``text`` and others) by replies and drop quotations.
+    """Order ``messages`` (``conv_id``, ``turn``, ``text`` and others) by replies and drop what they quote.
 
     A message answers the earlier one that wrote most of the lines it quotes once
     (ties: the latest). If none wrote them, lines quoted twice count, and so on
-    with deeper levels. Returns the columns of ``messages`` with the message's own
+    with deeper levels. Quoted lines that no earlier message wrote, such as code
+    with prompts, stay in the text. So does a text without any other quotation,
+    as it is. Returns the columns of ``messages`` with the message's own
     text, plus ``parent_conv_id``, ``parent_turn``, ``root_conv_id``,
     ``root_turn`` and ``depth`` (0 for a message that answers none), sorted by
     root, depth and turn. Rows that repeat a conversation and turn are linked as
@@ -65,16 +71,18 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     lines = messages.filter("conv_id is not null and turn is not null") \
         .select(F.struct("conv_id", "turn").alias("id"), _lines(F.col("text")).alias("lines")) \
         .select("id", F.explode(F.concat("lines", _whole_levels(F.col("lines")))).alias("line")).select("id", "line.*") \
-        .select("id", "level", "weight", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
+        .select("id", "level", "weight", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"),
+                (F.char_length("key") >= FAR_CHARS).alias("long"))
     # Of one turn, quoted lines come first: a message does not answer itself.
     before = Window.partitionBy("id.conv_id", "h1", "h2").orderBy("id.turn", F.desc("level")) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     own = F.when(F.col("level") == 0, F.col("id"))
     quoted = lines.withColumn("near", F.last(own, ignorenulls=True).over(before)).filter("level > 0")
-    far = lines.filter("level = 0").groupBy("h1", "h2").agg(F.min("id").alias("far"))
-    parents = quoted.join(materialize(spark, far, "own_lines"), ["h1", "h2"], "left") \
-        .withColumn("parent", F.coalesce("near", F.when(F.col("far") < F.col("id"), F.col("far")))).filter("parent is not null") \
-        .groupBy("id", "level", "parent").agg(F.sum("weight").alias("weight")) \
+    far = lines.filter("level = 0 and long").groupBy("h1", "h2").agg(F.min("id").alias("far"))
+    traced = quoted.join(materialize(spark, far, "own_lines"), ["h1", "h2"], "left") \
+        .withColumn("parent", F.coalesce("near", F.when(F.col("far") < F.col("id"), F.col("far")))).filter("parent is not null")
+    traced = materialize(spark, traced.select("id", "level", "weight", "h1", "parent"), "traced_lines")
+    parents = traced.groupBy("id", "level", "parent").agg(F.sum("weight").alias("weight")) \
         .groupBy("id").agg(F.max(F.struct(-F.col("level"), "weight", "parent")).alias("best")) \
         .select("id", F.col("best.parent").alias("parent"))
     parents = materialize(spark, parents, "parents")
@@ -92,12 +100,16 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         above = at_root if above is None else above.unionByName(at_root)
         known = above.unionByName(climbing)
 
-    links = parents.join(above, "id").select("id", "parent", "top", "depth")
+    found = traced.groupBy("id").agg(F.collect_set("h1").alias("found"))
+    links = parents.join(above, "id").join(found, "id").select("id", "parent", "top", "depth", "found")
     rows = messages.withColumn("id", F.struct("conv_id", "turn")).join(links, "id", "left")
-    kept = F.filter(F.split("text", "\n"), lambda x: ~x.rlike(QUOTE) & ~x.rlike(ATTRIBUTION))
+    blank = F.xxhash64(F.lit(""))
+    gone = lambda x: x.rlike(ATTRIBUTION) | x.rlike(QUOTE) & ((F.xxhash64(_key(x)) == blank) | F.array_contains("found", F.xxhash64(_key(x))))
+    own = F.btrim(F.array_join(F.filter(F.split("text", "\n"), lambda x: ~gone(x)), "\n"), F.lit("\n"))
+    own = F.when(F.col("found").isNull(), F.col("text")).otherwise(own)
     root = F.coalesce("top", "id")
     return rows.select(
-        *[F.btrim(F.array_join(kept, "\n"), F.lit("\n")).alias(c) if c == "text" else F.col(f"`{c}`") for c in messages.columns],
+        *[own.alias(c) if c == "text" else F.col(f"`{c}`") for c in messages.columns],
         F.col("parent.conv_id").alias("parent_conv_id"), F.col("parent.turn").alias("parent_turn"),
         root["conv_id"].alias("root_conv_id"), root["turn"].alias("root_turn"),
         F.coalesce("depth", F.lit(0)).cast("long").alias("depth")).orderBy("root_conv_id", "root_turn", "depth", "turn")

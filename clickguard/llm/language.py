@@ -179,13 +179,13 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0, text:
     """
     kept = docs.select(*keep, F.col(text).alias("__text"))
     schema = T.StructType([*kept.schema.fields[:-1], *T._parse_datatype_string(PREDICTION).fields])
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared, place = docs.sparkSession.sparkContext.broadcast(model), len(keep)
 
     @tb.stage_task
     def label(batches):
         m = shared.value
         limit = max(1 << 16, BLOCK_CHARS // max(1, len(m.languages) // 8))
-        for batch in tb.slices(batches, len(keep)):
+        for batch in tb.slices(batches, place):
             texts = batch.columns[-1].to_pylist()
             found = [(w.row, w.start, w.end, _scores(w, m)) for w in _words(texts, limit)] if m.languages else []
             lang, score, spans = [UNDETERMINED] * len(texts), np.zeros(len(texts)), [[] for _ in texts]

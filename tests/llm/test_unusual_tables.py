@@ -65,3 +65,12 @@ def test_pipeline_without_labels(spark, tmp_path, rows):
     spark.createDataFrame(rows, DOCS).withColumn("score", F.lit("other")).write.parquet(f"{tmp_path}/documents.parquet")
     passages(spark).write.parquet(f"{tmp_path}/benchmark.parquet")
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {r[0] for r in rows if r[1]}
+
+
+def test_pipeline_with_labels(spark, tmp_path):
+    english, german = "the other thing with that weather ", "und nicht schlecht gemacht zwischen "
+    rows = [(i, f"{(english if i % 2 else german) * 5} number {i} of these texts is {i * i}", "en" if i % 2 else "de", "web", 0) for i in range(20)]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    passages(spark, [(1, "an unseen passage of quite a few words")]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    packed = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert packed and packed <= set(range(20))

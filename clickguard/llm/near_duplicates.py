@@ -106,17 +106,29 @@ def _similar_size(a: str, b: str, percent: int):
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _least_common(n: int, percent: int) -> int:
-    """Fewest shingles that a set of ``n`` shares with any set linked to it."""
-    return -(-n * percent // 100)
+def _rare_shingles(around: DataFrame, percent: int) -> DataFrame:
+    """Rows of ``around`` with each ``shingle`` that a document linked to theirs can be found by.
+
+    Such a document shares a least number of shingles that the hub lacks. So of
+    a row's shingles that other documents around the hub have too, as many less
+    one can be left out. Left out are the most common, so that a passage which
+    many documents share does not pair them all.
+    """
+    spark = around.sparkSession
+    each = around.select("hub", "id", F.explode("rest").alias("shingle"))
+    shared = materialize(spark, each.groupBy("hub", "shingle").agg(F.count("*").alias("owners")).filter("owners > 1"), "shared_shingles")
+    lists = each.join(shared, ["hub", "shingle"]).groupBy("hub", "id") \
+        .agg(F.array_sort(F.collect_list(F.struct("owners", "shingle"))).alias("shared"))
+    needed = F.greatest(F.lit(1), F.ceil(F.col("n") * percent / 100) - F.col("common"))
+    kept = F.slice("shared.shingle", F.lit(1), F.greatest(F.lit(0), F.size("shared") - needed + 1).cast("int"))
+    return materialize(spark, around.drop("rest").join(lists, ["hub", "id"]).withColumn("shingle", F.explode(kept)).drop("shared"), "rare_shingles")
 
 
 def compare(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Compare the full shingle sets of each pair (``a``, ``b``).
 
     Returns ``a``, ``b``, ``n`` (size of a's set), ``common`` (shingles in both),
-    ``linked``, and ``rest``: shingles of a that b lacks. Of these the largest
-    hashes are left out, as many as a document linked to a must share besides one.
+    ``linked``, and ``rest``: the shingles of a that b lacks.
     """
     left = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text"))
     right = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text"))
@@ -134,8 +146,7 @@ def compare(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
                     rest = own[~np.isin(own, other, assume_unique=True)]
                     common = len(own) - len(rest)
                     linked = 100 * common >= percent * (len(other) + len(rest))
-                    needed = max(1, _least_common(len(own), percent) - common)
-                    found.append((a, b, len(own), common, linked, rest[:max(0, len(rest) - needed + 1)].view(np.int64)))
+                    found.append((a, b, len(own), common, linked, rest.view(np.int64)))
                 yield pd.DataFrame(found, columns=["a", "b", "n", "common", "linked", "rest"])
 
     return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "a_text", "b_text") \
@@ -177,7 +188,7 @@ def _open_pairs(stars: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     enough = F.least("common", "x_common") * (100 + percent) >= (F.col("n") + F.col("x_n")) * percent
     bare = around.drop("rest")
     by_size = bare.join(outside(bare), "hub").filter(differ & enough)
-    listed = around.withColumn("shingle", F.explode("rest")).drop("rest")
+    listed = _rare_shingles(around, percent)
     by_shingle = listed.join(outside(listed, "shingle"), ["hub", "shingle"]).filter(differ & ~enough)
     pair = F.greatest("x_id", "id").alias("a"), F.least("x_id", "id").alias("b")
     return by_size.select(*pair).unionByName(by_shingle.select(*pair)).distinct()

@@ -21,14 +21,15 @@ from clickguard.sources.files import materialize
 MALE_TITLES = ["Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr", "Г-н", "Господин", "Κύριος"]
 FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Г-жа", "Госпожа", "Κυρία"]
 OTHER_TITLES = ["Dr", "Prof", "Doctor", "Professor", "Доктор"]
-TITLE = r"(?<![\p{L}\p{N}])(?:" + "|".join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES) + r")\.? "
+# The first character is tested first, as it rules out most places of a text.
+TITLE = r"(?=\p{Lu})(?<![\p{L}\p{N}])(?:" + "|".join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES) + r")\.? "
 #: Capitals may follow an apostrophe or hyphen within a name; the s of a possessive is not part of it.
 NAME_WORD = r"\p{Lu}(?:\p{L}|['’-](?=\p{Lu}))+"
 NAME = f"{TITLE}{NAME_WORD}(?: {NAME_WORD})?"
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 PHONE = r"\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,5}"
-ADDRESS = r"(?<![0-9.vV])(?<![Vv]ersion )(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9])"
-CARD = r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])"
+ADDRESS = r"(?=[0-9])(?<![0-9.vV])(?<![Vv]ersion )(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9])"
+CARD = r"(?=[0-9])(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])"
 ENTITY = "|".join([EMAIL, PHONE, ADDRESS, CARD, NAME])
 
 #: Letters from which names are built, per script: consonants and vowels, and a female ending.

@@ -93,19 +93,20 @@ def _without_python_forms(text: Column) -> Column:
     return _replace_outside_strings(text, "{,", r"([{,]\s*)(-?\d+(?:\.\d+)?|null)(?=\s*:)", '$2"$3"')
 
 
-def with_payload_ids(df, column: str = "properties", keys: tuple[str, ...] = PAYLOAD_KEYS):
+def with_payload_ids(df, column: str = "properties", keys: tuple[str, ...] = PAYLOAD_KEYS, text_keys: tuple[str, ...] = ()):
     """Add the payload's top-level ``keys`` (as strings) and ``parse_ok`` as columns; one row out per row in.
 
     A key is null when absent, null-valued, only nested, or when the payload
     is not a mapping. ``parse_ok`` is false when the text is null or neither a
-    Python literal nor JSON; all keys are then null.
+    Python literal nor JSON; all keys are then null. ``text_keys`` are read
+    likewise, but are also null where their value is no text.
 
     The parsed payload comes out of a generator over a one-element array, so a
     later filter on the ids cannot be pushed below it with the parse copied
     into the condition: every payload is normalised and parsed exactly once.
     """
     cols = list(df.columns)
-    maps = "array<struct<" + ",".join(f"`{k}`:string" for k in keys) + ">>"
+    maps = "array<struct<" + ",".join([*(f"`{k}`:string" for k in keys), *(f"`{k}`:variant" for k in text_keys)]) + ">>"
 
     def parse(text: Column, as_type: str) -> Column:
         return F.from_json(F.concat(F.lit("["), text, F.lit("]")), as_type, _JSON_OPTIONS)
@@ -117,5 +118,7 @@ def with_payload_ids(df, column: str = "properties", keys: tuple[str, ...] = PAY
     # Only payloads that hold no mapping pay for the last, validity-only parse.
     values = F.coalesce(F.array_size("_m"), F.array_size(parse(rewritten, "array<string>")), F.lit(0))
     # Several values side by side are a tuple, which has no keys.
-    ids = [F.when(F.array_size("_m") == 1, F.get("_m", F.lit(0))[k]).alias(k) for k in keys]
+    value = lambda k: F.when(F.array_size("_m") == 1, F.get("_m", F.lit(0))[k])
+    ids = [value(k).alias(k) for k in keys]
+    ids += [F.when(F.schema_of_variant(value(k)) == "STRING", value(k).cast("string")).alias(k) for k in text_keys]
     return step.select(*cols, *ids, (values > 0).alias("parse_ok"))

@@ -32,12 +32,13 @@ def open_click_payloads(log: DataFrame, types=OPEN_CLICK_TYPES) -> DataFrame:
     return with_payload_ids(keep_event_types(log, types))
 
 
-def _to_clean(parsed: DataFrame) -> DataFrame:
+def _to_clean(parsed: DataFrame, *more) -> DataFrame:
     return parsed.where(F.col("parse_ok") & F.col("campaign_id").isNotNull()).select(
         "subscriber_id",
         F.col("campaign_id").alias("email_id"),
         "subject_type",
         parse_time_strict(F.col("created_at"), F.col("id"), "created_at").alias("event_time"),
+        *more,
     )
 
 
@@ -50,6 +51,16 @@ def clean_events(log: DataFrame, types=OPEN_CLICK_TYPES) -> DataFrame:
     return _to_clean(open_click_payloads(log, types))
 
 
+def clean_events_with_links(log: DataFrame) -> DataFrame:
+    """Clean events with the ``link`` that a click followed: its url up to the first ``?`` or ``#``.
+
+    What follows there differs from mail to mail. ``link`` is null for opens and for clicks without a url.
+    """
+    parsed = with_payload_ids(keep_event_types(log), text_keys=("url",))
+    followed = (F.col("subject_type") == "clicks") & (F.col("url") != "")
+    return _to_clean(parsed, F.when(followed, F.regexp_extract("url", "^[^?#]*", 0)).alias("link"))
+
+
 def cleaning_outcomes(log: DataFrame, types=OPEN_CLICK_TYPES) -> DataFrame:
     """Every open/click row's cleaning outcome in one pass: ``outcome`` is 'clean',
     'quarantine' (payload does not parse) or 'dropped' (no campaign id).

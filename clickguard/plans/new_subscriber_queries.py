@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from clickguard.operators import clean, features, forest, rules, sessions, subscribers
+from clickguard.operators import clean, drift, features, forest, rules, sessions, subscribers
 from clickguard.operators.sessions import FEATURES
 from clickguard.plans import detectors, pipeline
 from clickguard.session import work_dir
@@ -40,6 +40,12 @@ def score_events(model: PipelineModel, fills: dict, events: DataFrame) -> DataFr
     return forest.score(model, filled).select("subscriber_id", *FEATURES, "bot_probability", "bot_score")
 
 
+def new_subscriber_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved activity of subscribers that the activity log doesn't have yet."""
+    known = pipeline.activity_log(spark, data_dir).select("subscriber_id").distinct()
+    return pages.events_from_pages(tables.read_activity_pages(spark, data_dir)).join(known, "subscriber_id", "left_anti")
+
+
 def score_new_subscribers(spark: SparkSession, data_dir: str, detector: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Score the subscribers of the saved activity pages that the activity log doesn't have yet; written as a table.
 
@@ -50,7 +56,18 @@ def score_new_subscribers(spark: SparkSession, data_dir: str, detector: str | No
     if load_detector(spark, detector) is None:
         save_detector(spark, data_dir, detector)
     model, fills = load_detector(spark, detector)
-    known = pipeline.activity_log(spark, data_dir).select("subscriber_id").distinct()
-    events = pages.events_from_pages(tables.read_activity_pages(spark, data_dir)).join(known, "subscriber_id", "left_anti")
-    files.write_parquet(score_events(model, fills, events), out_dir)
+    files.write_parquet(score_events(model, fills, new_subscriber_events(spark, data_dir)), out_dir)
     return spark.read.parquet(out_dir)
+
+
+def scoring_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far new subscribers' features are from those a detector learned from, before either is filled.
+
+    One row per feature: the size of both groups, the share without a value,
+    and the distance of the two distributions, 0 for equal and 1 for separate
+    ones. A large distance says that a new detector is due.
+    """
+    known = pipeline.raw_feature_table(spark, data_dir)
+    new = files.materialize(spark, sessions.raw_features(clean.clean_events(new_subscriber_events(spark, data_dir))), "new_features")
+    return drift.compare_columns(known, new, FEATURES).toDF(
+        "feature", "known_subscribers", "new_subscribers", "known_missing", "new_missing", "distance")

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickguard.operators import subscribers
 from clickguard.plans import pipeline
 from clickguard.sources import files, pages, tables
 from clickguard.session import work_dir
@@ -57,6 +58,37 @@ def refresh_subscriber_snapshot(spark: SparkSession, data_dir: str, store: str |
     return spark.read.parquet(f"{store}/v{version + 1}")
 
 
+def plan_activity_fetch(spark: SparkSession, data_dir: str, store: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """The subscribers whose activity the next fetch has to collect, and why; written as a table.
+
+    The subscriber list in ``store`` is refreshed first. Of its eligible
+    subscribers, those whose last fetch broke off ('failed'), who were never
+    fetched ('missing') or whose counters moved after it ('changed') are listed
+    with the first reason that holds. The mail service no longer knows
+    subscribers whose fetch ended with status 404, so they are left out.
+    """
+    out_dir = out_dir or work_dir(spark, "activity_fetch_plan")
+    counters = ("sent", "opens_count", "clicks_count")
+    listed = subscribers.eligible(refresh_subscriber_snapshot(spark, data_dir, store)).select("id", *counters)
+    fetched = tables.read_activity_pages(spark, data_dir)
+    outcomes = pages.activity_fetch_summary(fetched).select(F.col("subscriber_id").alias("id"), "complete", "end_status")
+    fetch_times = fetched.where("page = 1").groupBy(F.col("subscriber_id").alias("id")).agg(F.max("fetched_at").alias("fetched_at"))
+    list_times = pages.subscriber_records(tables.read_subscriber_pages(spark, data_dir)) \
+        .groupBy("id").agg(F.max("fetched_at").alias("listed_at"))
+    logged = pipeline.activity_log(spark, data_dir).select(F.col("subscriber_id").alias("id"), F.lit(True).alias("logged")).distinct()
+    before = pipeline.subscriber_table(spark, data_dir).select("id", F.struct(*counters).alias("before"))
+    known = listed
+    for part in (outcomes, fetch_times, list_times, logged, before):
+        known = known.join(part, "id", "left")
+    changed = F.col("listed_at").isNotNull() & ~F.struct(*counters).eqNullSafe(F.col("before")) \
+        & (F.col("fetched_at").isNull() | (F.col("fetched_at") <= F.col("listed_at")))
+    reason = F.when(~F.col("complete"), "failed").when(F.col("complete").isNull() & F.col("logged").isNull(), "missing") \
+        .when(changed, "changed")
+    plan = known.where("end_status is null or end_status <> 404").select("id", reason.alias("reason")).where("reason is not null")
+    files.write_parquet(plan, out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def append_activity_pages(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Merge page events into the stored event log by event id; a rerun adds nothing.
 

@@ -4,13 +4,17 @@ Three patterns find assignments to secret-like names, access keys and long hex
 strings. Other long strings of mixed characters are tested for randomness in
 the encoding that their characters suggest: a chi-squared test of uniform
 letters, a runs test and a serial-correlation test. A string is given up when
-it is shown not to be random. This is decided for all strings of one encoding
-and length class together, by the Benjamini-Hochberg rule, so that the share of
-random strings given up by mistake stays bounded for short and long ones alike.
+it is shown not to be random, and reported only when its letters are also shown
+to be too unlike those of words and names. Both are decided for all strings of
+one encoding and length class together, by the Benjamini-Hochberg rule. So the
+share of harmless strings among those reported stays bounded for short and long
+ones alike, and so does the share of random strings given up.
 """
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +41,30 @@ SHAPES = {"hex": "^[0-9A-F]+$", "base32": "^[A-Z2-7]+$", "base32_lower": "^[a-z2
 #: Encodings whose letters have both cases.
 BOTH_CASES = ("base64", "base64url")
 
+#: How often the letters a to z occur in English text, in percent.
+LETTERS = (8.17, 1.49, 2.78, 4.25, 12.70, 2.23, 2.02, 6.09, 6.97, 0.15, 0.77, 4.03, 2.41,
+           6.75, 7.51, 1.93, 0.10, 5.99, 6.33, 9.06, 2.76, 0.98, 2.36, 0.15, 1.97, 0.07)
+#: In long names: the share of digits and signs, and of the letters in the rarer case.
+NAME_DIGITS, NAME_RARE_CASE = 0.2, 0.15
+#: Letters of words depend on each other, so their sums vary more than those of single letters.
+NAME_SPREAD = 2.0
+
+
+def _name_scores(alphabet: str, capitals: float) -> list[float]:
+    """For each character, the logarithm of how much more frequent it is in names than in random strings.
+
+    ``capitals`` is the share of capitals among the letters. Two more values
+    follow: the mean and the variance of the scores in names.
+    """
+    cases = {c.isupper() for c in alphabet if c.isalpha()}
+    case = {True: capitals, False: 1 - capitals} if len(cases) > 1 else {True: 1.0, False: 1.0}
+    letters = [LETTERS[ord(c.lower()) - ord("a")] * case[c.isupper()] if c.isalpha() else 0.0 for c in alphabet]
+    others = letters.count(0.0)
+    shares = [(1 - NAME_DIGITS) * x / sum(letters) if x else NAME_DIGITS / others for x in letters]
+    scores = [log(share * len(alphabet)) for share in shares]
+    mean = sum(p * s for p, s in zip(shares, scores))
+    return [*scores, mean, sum(p * s * s for p, s in zip(shares, scores)) - mean * mean]
+
 
 def _spans(texts: DataFrame, kind: str) -> DataFrame:
     """Matches of one kind with their places: the lengths of matches and of the text between, added up."""
@@ -66,9 +94,12 @@ def upper_tail(z: Column) -> Column:
 
 
 def randomness(strings: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``encoding`` and ``p``: how probable a random string of that encoding is to look as uneven.
+    """Add ``encoding``, ``p`` and ``p_name``.
 
-    ``encoding`` is null for strings that no encoding fits or that lack digits or letters.
+    ``p`` says how probable a random string of that encoding is to look as
+    uneven, ``p_name`` how probable a name of words and numbers is to have as
+    unusual letters. ``encoding`` is null for strings that no encoding fits or that
+    lack digits or letters.
     """
     text = F.col(value)
     hex_like = text.rlike("^[0-9a-f]+$")
@@ -102,27 +133,49 @@ def randomness(strings: DataFrame, value: str = "value") -> DataFrame:
     products = total(F.transform(neighbours, lambda p: (p["a"] - mean) * (p["b"] - mean)))
     serial = 2 * upper_tail(F.abs(products) / (F.sqrt(F.col("n") - 1) * (F.col("k") * F.col("k") - 1) / 12))
     p = F.least(F.lit(1.0), 3 * F.least(uniform, switching, serial))
-    return rows.withColumn("p", F.when(F.col("encoding").isNotNull(), p)).drop("letters", "v", "n", "k")
 
+    def as_name(capitals: float) -> Column:
+        tables = F.create_map(*[x for name, letters in ALPHABETS.items()
+                                for x in (F.lit(name), F.array(*map(F.lit, _name_scores(letters, capitals))))])
+        scores = tables[F.col("encoding")]
+        score = total(F.transform("v", lambda x: F.element_at(scores, x.cast("int"))))
+        return upper_tail((F.col("n") * F.element_at(scores, -2) - score) / F.sqrt(NAME_SPREAD * F.col("n") * F.element_at(scores, -1)))
 
-def random_strings(strings: DataFrame, false_discovery: float = 0.05) -> DataFrame:
-    """The rows whose ``value`` passes for random, decided per encoding and length class (a power of two).
+    p_name = F.greatest(as_name(NAME_RARE_CASE), as_name(1 - NAME_RARE_CASE))
+    known = F.col("encoding").isNotNull()
+    return rows.withColumns({"p": F.when(known, p), "p_name": F.when(known, p_name)}).drop("letters", "v", "n", "k")
 
-    P-values are counted in classes of a twentieth of a decade, so the table that
-    the rule is read from has a bounded size.
+
+def _cuts(tested: DataFrame, p_class: str, rate: float) -> DataFrame:
+    """Per encoding and length class, the lowest class of p-values that the Benjamini-Hochberg rule rejects."""
+    stratum = Window.partitionBy("encoding", "length_class")
+    return tested.groupBy("encoding", "length_class", p_class).count() \
+        .withColumn("rank", F.sum("count").over(stratum.orderBy(F.desc(p_class)))) \
+        .withColumn("all", F.sum("count").over(stratum)) \
+        .filter(F.pow(F.lit(10.0), -F.col(p_class) / 20) <= rate * F.col("rank") / F.col("all")) \
+        .groupBy("encoding", "length_class").agg(F.min(p_class).alias("cut"))
+
+
+def random_strings(strings: DataFrame, false_discovery: float = 0.05, missed: float = 0.05) -> DataFrame:
+    """The rows whose ``value`` passes for random and not for a name, decided per encoding and length class (a power of two).
+
+    ``false_discovery`` bounds the expected share of harmless strings among
+    those returned, ``missed`` that of random ones among those given up as not
+    random. P-values are counted in classes of a twentieth of a decade, so the
+    tables that the rules are read from have a bounded size.
     """
+    def p_class(p: str) -> Column:
+        return F.floor(-20 * F.log10(F.greatest(p, F.lit(1e-100)))).cast("int")
+
     tested = randomness(strings).filter("encoding is not null") \
         .withColumn("length_class", F.floor(F.log2(F.char_length("value"))).cast("int")) \
-        .withColumn("p_class", F.floor(-20 * F.log10(F.greatest("p", F.lit(1e-100)))).cast("int"))
+        .withColumns({"p_class": p_class("p"), "name_class": p_class("p_name")})
     tested = materialize(strings.sparkSession, tested, "random_strings")
-    stratum = Window.partitionBy("encoding", "length_class")
-    cut = tested.groupBy("encoding", "length_class", "p_class").count() \
-        .withColumn("rank", F.sum("count").over(stratum.orderBy(F.desc("p_class")))) \
-        .withColumn("all", F.sum("count").over(stratum)) \
-        .filter(F.pow(F.lit(10.0), -F.col("p_class") / 20) <= false_discovery * F.col("rank") / F.col("all")) \
-        .groupBy("encoding", "length_class").agg(F.min("p_class").alias("cut"))
-    return tested.join(F.broadcast(cut), ["encoding", "length_class"], "left") \
-        .filter(F.col("cut").isNull() | (F.col("p_class") < F.col("cut")))
+    stratum = ["encoding", "length_class"]
+    # A string that is given up counts as a name in the second decision.
+    judged = tested.join(F.broadcast(_cuts(tested, "p_class", missed)), stratum, "left") \
+        .withColumn("name_class", F.when(F.col("p_class") >= F.col("cut"), 0).otherwise(F.col("name_class"))).drop("cut")
+    return judged.join(F.broadcast(_cuts(judged, "name_class", false_discovery)), stratum).filter("name_class >= cut")
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def test_human_link_clicks(spark, odd, log):
 
 
 def test_only_text_is_a_url(spark):
-    payloads = ["{'url': 'a\\x41\\'b'}", "{'url': 12}", '{"url": "12"}', "{'url': None}", "{'url': ['x']}", "{'u': 1}", "[1]", "{", "{'url': ('a' 'b')}"]
+    payloads = ["{'url': 'a\\x41\\'b'}", "{'url': 12}", '{"url": "12"}', "{'url': None}", "{'url': ['x']}", "{'u': 1}", "[1]", "{", "{'url': 'a' 'b'}"]
     df = spark.createDataFrame(list(enumerate(payloads)), "i int, properties string")
     got = {r["i"]: r["url"] for r in with_payload_ids(df, text_keys=("url",)).collect()}
     assert [got[i] for i in range(9)] == ["aA'b", None, "12", None, None, None, None, None, "ab"]

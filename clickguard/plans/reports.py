@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickguard.functions.columns import parse_time, parse_time_strict
 from clickguard.functions.payload import with_payload_ids
-from clickguard.operators import clean, profile, sessions
+from clickguard.operators import clean, profile, sessions, stats, subscribers
 from clickguard.plans import pipeline
 from clickguard.plans import subscriber_queries as sq
 from clickguard.sources import files
@@ -129,28 +129,30 @@ def activity_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscriber_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile of the cleaned export: shape, summaries, box figures, histograms and tier sizes."""
-    subs = pipeline.subscriber_table(spark, data_dir)
-    shape = subs.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("email").alias("distinct_emails"),
-                     F.count_if(F.col("email").isNull()).alias("null_emails"),
-                     F.count_if(F.col("subscribed_at").isNull()).alias("null_subscribed_at"))
-    elig = pipeline.eligible_with_tier(spark, data_dir)
-    tiers = elig.groupBy("tier").agg(F.count(F.lit(1)).alias("rows"), F.min("ctor").alias("min_ctor"),
-                                     F.max("ctor").alias("max_ctor"))
-    summary = sq.subscriber_metric_summary(spark, data_dir)
-    box = sq.metric_box_stats(spark, data_dir)
-    parts = [
-        _rows(shape, "shape", F.lit("subscribers"), {c: F.col(c) for c in shape.columns}),
-        _rows(summary, "summary", F.concat_ws("/", "tier", "variable"),
+    """Profile of the cleaned export: shape, summaries, box figures, histograms and tier ranges.
+
+    Cleaning keeps one subscriber per email and then the eligible ones. The
+    shape section shows the export before and after it.
+    """
+    raw = pipeline.subscriber_table(spark, data_dir)
+    cleaned = files.materialize(spark, subscribers.clean_export(raw), "clean_export")
+    shapes = [("export", raw), ("cleaned", cleaned)]
+    tiers = cleaned.groupBy("tier").agg(F.count(F.lit(1)).alias("rows"), F.min("ctor").alias("min_ctor"),
+                                        F.max("ctor").alias("max_ctor"))
+    box = profile.box_stats(stats.to_long(cleaned, subscribers.METRIC_COLUMNS, [], "variable", "value"))
+    parts = [_rows(df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("email").alias("distinct_emails"),
+                          F.count_if(F.col("email").isNull()).alias("null_emails"),
+                          F.count_if(F.col("subscribed_at").isNull()).alias("null_subscribed_at")),
+                   "shape", F.lit(name), {c: F.col(c) for c in ("rows", "distinct_emails", "null_emails", "null_subscribed_at")})
+             for name, df in shapes]
+    parts += [
+        _rows(sq.describe_metrics(cleaned), "summary", F.concat_ws("/", "tier", "variable"),
               {c: F.col(c) for c in ("n", "mean", "std", "min", "q25", "q50", "q75", "max")}),
         _rows(box, "box", F.col("variable"),
               {c: F.col(c) for c in ("q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers")}),
-        _rows(sq.ctor_histogram(spark, data_dir), "ctor_histogram", F.col("bin"),
-              {"lower": F.col("lower"), "upper": F.col("upper"), "rows": F.col("rows")}),
-        _rows(sq.sent_histogram(spark, data_dir), "sent_histogram", F.col("bin"),
-              {"lower": F.col("lower"), "upper": F.col("upper"), "rows": F.col("rows")}),
+        *[_rows(profile.histogram(cleaned, column, bins), f"{column}_histogram", F.col("bin"),
+                {"lower": F.col("lower"), "upper": F.col("upper"), "rows": F.col("rows")}) for column, bins in (("ctor", 60), ("sent", 100))],
         _rows(tiers, "tiers", F.coalesce("tier", F.lit("none")),
               {"rows": F.col("rows"), "min_ctor": F.col("min_ctor"), "max_ctor": F.col("max_ctor")}),
     ]
     return _stack(parts)
-

@@ -50,7 +50,11 @@ def subscriber_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscriber_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe counters and rates of eligible subscribers, overall and per tier (finite values)."""
-    elig = pipeline.eligible_with_tier(spark, data_dir)
+    return describe_metrics(pipeline.eligible_with_tier(spark, data_dir))
+
+
+def describe_metrics(elig: DataFrame) -> DataFrame:
+    """Describe the counters and rates of subscribers with a ``tier``, overall and per tier (finite values)."""
     long_df = stats.to_long(elig, subscribers.METRIC_COLUMNS, ["tier"], "variable", "value")
     both = long_df.unionByName(long_df.withColumn("tier", F.lit("all")))
     return profile.describe(both.where(F.col("tier").isNotNull()), ["tier", "variable"], finite_only=True)

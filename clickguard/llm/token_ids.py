@@ -66,6 +66,7 @@ class TokenIds:
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._find_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._line_feed = self._tokenizer.encode("\n", add_special_tokens=False).ids[-1:]
         self._known: dict[int, int] = {}
         self._offsets, self._lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self._pool = np.zeros(0, np.uint32)
@@ -74,10 +75,11 @@ class TokenIds:
         """Add words to the table of ids. They are encoded as lines of one text, which split like single words."""
         blank = [i for i, w in enumerate(words) if w.isspace()]
         lines = [i for i, w in enumerate(words) if not w.isspace()]
-        text = self._tokenizer.encode("\n".join(words[i] for i in lines), add_special_tokens=False)
-        line, ids = np.array(text.word_ids, np.int64), np.array(text.ids, np.uint32)
-        of_word = line % 2 == 0
-        counts = np.bincount(line[of_word] // 2, minlength=len(lines))
+        # The fast form returns ids alone. No word holds a line feed, so its id ends a line.
+        text, = self._tokenizer.encode_batch_fast(["\n".join(words[i] for i in lines)], add_special_tokens=False)
+        ids = np.array(text.ids, np.uint32)
+        of_word = ids != self._line_feed
+        counts = np.bincount(np.cumsum(~of_word)[of_word], minlength=len(lines))
         alone = [self._tokenizer.encode(words[i], add_special_tokens=False).ids for i in blank]
         lengths = np.concatenate([counts, [len(x) for x in alone]]).astype(np.int64)
         at = range(len(self._known), len(self._known) + len(keys))

@@ -127,6 +127,16 @@ def test_csv_round_trip_hard_values(spark, tmp_path):
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == sorted(rows, key=lambda r: r[0])
 
 
+def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path):
+    from clickguard.sources import files
+    df = spark.range(0, 3000, 1, 1).selectExpr("id", "repeat('a, b', 250) AS p")
+    files.write_csv(df, str(tmp_path / "csv"), file_bytes=300_000)
+    sizes = [f.stat().st_size for f in (tmp_path / "csv").glob("*.csv")]
+    assert sum(sizes) > 3_000_000 and max(sizes) < 400_000
+    back = files.read_csv(spark, str(tmp_path / "csv"), df.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
 def test_csv_empty_string_reads_as_null(spark, tmp_path):
     from clickguard.sources import files
     # CSV hand-over cannot tell an empty string from a missing value; both read back as null.

@@ -23,9 +23,10 @@ log = logging.getLogger(__name__)
 def payloads_to_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The event log with every payload as JSON text, written to ``out_dir`` with its quarantine.
 
-    One pass writes a table partitioned by ``readable``. Rows whose payload is
-    neither JSON nor a Python literal have null ``properties`` there and keep
-    their text as ``original``; ``unreadable_payloads`` lists them.
+    One pass writes a table with both. Rows whose payload is neither JSON nor a
+    Python literal have 0 as ``readable`` and null ``properties`` there and keep
+    their text as ``original``; ``unreadable_payloads`` lists them. The table has
+    no partitions: for these, every task would first sort all its payloads.
     """
     out_dir = out_dir or work_dir(spark, "json_events")
     raw = pipeline.activity_log(spark, data_dir)
@@ -33,8 +34,7 @@ def payloads_to_json(spark: SparkSession, data_dir: str, out_dir: str | None = N
     readable = F.col("properties").isNotNull()
     out = read.select(*tables.ACTIVITY_LOG_SCHEMA.names, F.when(~readable, F.col("original")).alias("original"),
                       readable.cast("int").alias("readable"))
-    # Static overwrite: a run without unreadable payloads also replaces an earlier quarantine.
-    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("readable").parquet(out_dir)
+    files.write_parquet(out, out_dir)
     return _json_events(spark, out_dir).select(*tables.ACTIVITY_LOG_SCHEMA.names)
 
 

@@ -46,6 +46,17 @@ def test_payloads_to_json(spark, odd, tmp_path):
     assert lost and Counter(map(tuple, store_queries.unreadable_payloads(spark, str(tmp_path)).collect())) == lost
 
 
+def test_payloads_are_written_without_a_sort(spark, tmp_path):
+    """Partitions of the written table would need one, which holds all payloads of a task in memory."""
+    rows = [(i, "email_open", i, "opens", text, "", "", 1) for i, text in enumerate(("{'a': None}", "no literal"))]
+    spark.createDataFrame(rows, tables.ACTIVITY_LOG_SCHEMA).write.parquet(f"{tmp_path}/in/activity_log.parquet")
+    out = tmp_path / "out"
+    got = store_queries.payloads_to_json(spark, f"{tmp_path}/in", str(out)).collect()
+    assert {r["id"]: r["properties"] for r in got} == {0: '{"a": null}', 1: None}
+    assert [tuple(r) for r in store_queries.unreadable_payloads(spark, str(out)).collect()] == [(1, "no literal")]
+    assert list(out.glob("*.parquet")) and not [f for f in out.iterdir() if f.is_dir()]
+
+
 def gone(folder) -> set:
     pages = pq.read_table(f"{folder}/activity_pages.parquet").to_pandas()
     latest = pages[pages["fetched_at"] == pages.groupby("subscriber_id")["fetched_at"].transform("max")]

@@ -13,10 +13,11 @@ nearest mean. Only k centres per start reach the driver.
 The mean silhouette is computed exactly with Euclidean (not squared)
 distances. Equal points are merged into one with a weight. Distances are
 summed block against block inside tasks: the points are cut into blocks, each
-task receives one block to score and one to measure against, and returns per
-point the distance sum to each cluster of every clustering, which are then
-added up. Work is quadratic in the distinct points, as the definition is, but
-no task holds more than two blocks and no pair is ever materialised as a row.
+task receives two of them, measures every distance between them once, and
+returns per point of either the distance sum to each cluster of every
+clustering, which are then added up. Work is quadratic in the distinct points,
+as the definition is, but no task holds more than two blocks and no pair is
+ever materialised as a row.
 """
 
 from __future__ import annotations
@@ -36,8 +37,10 @@ from clickguard.operators.sessions import CLUSTER_FEATURES
 from clickguard.operators.stats import column_quantiles
 
 DEFAULT_SEEDS = tuple(range(42, 52))
-# Two blocks of this size need about 32 MB for each array of their distances.
-SILHOUETTE_BLOCK_ROWS = 2048
+# Each point is sent once per block and returns as often, so large blocks keep the shuffles small.
+SILHOUETTE_BLOCK_ROWS = 16384
+# So many points of either block are measured at a time; their distances (512 KB) stay in the processor's cache.
+TILE_ROWS = 256
 # Starts fitted at the same time; each is a series of short jobs.
 PARALLEL_FITS = 8
 
@@ -148,6 +151,33 @@ def cluster_profile(df: DataFrame, label: str, features) -> DataFrame:
         F.count(F.lit(1)).alias("subscribers"), *[F.bround(F.avg(c), 4).alias(c) for c in features])
 
 
+def _tiles(groups: np.ndarray) -> list[tuple[slice, int]]:
+    """Stretches of at most ``TILE_ROWS`` rows of one group each; ``groups`` is sorted."""
+    starts = [*np.flatnonzero(np.diff(groups, prepend=-1)), len(groups)]
+    return [(slice(i, min(i + TILE_ROWS, end)), groups[start])
+            for start, end in zip(starts, starts[1:]) for i in range(start, end, TILE_ROWS)]
+
+
+def _distance_sums(points, weights, groups, others, other_weights, other_groups) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted distance sums of ``points`` to each group of ``others``, and the other way round.
+
+    Points come as one array per coordinate, sorted by group.
+    """
+    there = np.zeros((len(groups), other_groups.max(initial=-1) + 1))
+    back = np.zeros((len(other_groups), groups.max(initial=-1) + 1))
+    other_tiles = _tiles(other_groups)
+    for rows, group in _tiles(groups):
+        for columns, other_group in other_tiles:
+            distance = 0.0
+            for x, y in zip(points, others):
+                step = np.subtract.outer(x[rows], y[columns])
+                distance += np.square(step, out=step)
+            np.sqrt(distance, out=distance)
+            there[rows, other_group] += distance @ other_weights[columns]
+            back[columns, group] += weights[rows] @ distance
+    return there, back
+
+
 def silhouettes(scaled: DataFrame, cols, centers_by_k: dict, block_rows: int = SILHOUETTE_BLOCK_ROWS) -> dict:
     """Exact mean silhouettes of several clusterings of the same rows, in one pass: ``{k: silhouette}``.
 
@@ -160,26 +190,34 @@ def silhouettes(scaled: DataFrame, cols, centers_by_k: dict, block_rows: int = S
     blocks = max(1, math.ceil(points.count() / block_rows))
     sizes = points.agg(*[F.sum(F.when(F.col(f"_k{k}") == j, F.col("_w")).otherwise(0)).alias(f"d{k}_{j}")
                          for k, j in clusters]).first().asDict()
-    block = F.pmod(F.xxhash64(*cols), F.lit(blocks))
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    pairs = points.select("*", block.alias("_qb"), every.alias("_rb"), F.lit(False).alias("_ref")) \
-        .unionByName(points.select("*", every.alias("_qb"), block.alias("_rb"), F.lit(True).alias("_ref")))
-
-    def block_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-        scored, others = pdf[~pdf["_ref"]], pdf[pdf["_ref"]]
-        distance = np.zeros((len(scored), len(others)))
-        for c in cols:
-            step = np.subtract.outer(scored[c].to_numpy(), others[c].to_numpy())
-            distance += np.square(step, out=step)
-        np.sqrt(distance, out=distance)
-        members = np.column_stack([(others[f"_k{k}"] == j) * others["_w"] for k, j in clusters]).astype(float)
-        sums = pd.DataFrame(distance @ members, columns=[f"d{k}_{j}" for k, j in clusters])
-        return pd.concat([scored[[*cols, "_w", *(f"_k{k}" for k in ks)]].reset_index(drop=True), sums], axis=1)
-
-    kept = [*cols, "_w", *(f"_k{k}" for k in ks)]
+    # Every pair of blocks, and every block with itself, is one group.
+    pairs = points.withColumn("_block", F.pmod(F.xxhash64(*cols), F.lit(blocks)).cast("int")) \
+        .withColumn("_with", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))) \
+        .withColumn("_low", F.least("_block", "_with")).withColumn("_high", F.greatest("_block", "_with")) \
+        .repartition(blocks * (blocks + 1) // 2, "_low", "_high")
+    labels = [f"_k{k}" for k in ks]
+
+    def block_sums(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        # Points that share their cluster in every clustering form a group.
+        pdf = pdf.sort_values(labels, ignore_index=True)
+        sides = []
+        for block in key:
+            side = pdf[pdf["_block"] == block]
+            groups = side.groupby(labels).ngroup().to_numpy()
+            firsts = side[labels].drop_duplicates()
+            members = np.column_stack([firsts[f"_k{k}"] == j for k, j in clusters]).astype(float)
+            sides.append((side, members, ([side[c].to_numpy() for c in cols], side["_w"].to_numpy(float), groups)))
+        (low, low_members, low_points), (high, high_members, high_points) = sides
+        there, back = _distance_sums(*low_points, *high_points)
+        scored = [(low, there @ high_members)] + ([(high, back @ low_members)] if key[0] != key[1] else [])
+        return pd.concat([pd.concat([side[[*cols, "_w", *labels]].reset_index(drop=True),
+                                     pd.DataFrame(sums, columns=[f"d{k}_{j}" for k, j in clusters])], axis=1)
+                          for side, sums in scored])
+
+    kept = [*cols, "_w", *labels]
     schema = ", ".join([*(f"`{c}` double" for c in cols), "_w long", *(f"_k{k} int" for k in ks),
                         *(f"d{k}_{j} double" for k, j in clusters)])
-    totals = pairs.groupBy("_qb", "_rb").applyInPandas(block_sums, schema) \
+    totals = pairs.groupBy("_low", "_high").applyInPandas(block_sums, schema) \
         .groupBy(*kept).agg(*[F.sum(f"d{k}_{j}").alias(f"d{k}_{j}") for k, j in clusters])
 
     def score(k):

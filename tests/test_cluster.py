@@ -66,6 +66,18 @@ def test_silhouette_matches_brute_force(spark):
     assert got[4] == pytest.approx(_brute_silhouette(pts, labels), rel=1e-9)
 
 
+def test_one_measurement_gives_the_distance_sums_of_both_blocks():
+    rng = np.random.default_rng(3)
+    # The first group is longer than one tile.
+    groups, others = np.repeat([0, 1], [cluster.TILE_ROWS + 40, 3]), np.repeat([0, 1, 2], [5, 30, 1])
+    a, b = rng.normal(0, 9, (3, len(groups))), rng.normal(4, 1, (3, len(others)))
+    wa, wb = rng.integers(1, 9, len(groups)).astype(float), rng.integers(1, 9, len(others)).astype(float)
+    there, back = cluster._distance_sums(a, wa, groups, b, wb, others)
+    distance = np.sqrt(((a[:, :, None] - b[:, None, :]) ** 2).sum(0))
+    assert there == pytest.approx(np.column_stack([distance[:, others == g] @ wb[others == g] for g in range(3)]), rel=1e-12)
+    assert back == pytest.approx(np.column_stack([wa[groups == g] @ distance[groups == g] for g in range(2)]), rel=1e-12)
+
+
 def test_cluster_label_ignores_numbering(spark):
     rows = [(1, 0, 0.9, 5.0), (2, 0, 0.8, 4.0), (3, 1, 0.0, 1.0), (4, 1, 0.1, 2.0)]
     df = spark.createDataFrame(rows, "subscriber_id long, cluster int, clks_b4_opn_prop double, click_counts_avg double")

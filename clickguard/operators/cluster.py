@@ -102,8 +102,9 @@ def best_kmeans(scaled: DataFrame, cols, ks=(2,), seeds=DEFAULT_SEEDS) -> dict:
     """
     cols, ks = list(cols), list(ks)
     data = _complete(scaled, cols).cache()
-    points = data.select(array_to_vector(F.array(*cols)).alias("features")).cache()
-    points.count()
+    data.count()
+    # Not cached: KMeans then keeps its own vectors, and no step has to decode cached columns again.
+    points = data.select(array_to_vector(F.array(*cols)).alias("features"))
 
     def fit(start):
         k, seed = start
@@ -117,7 +118,6 @@ def best_kmeans(scaled: DataFrame, cols, ks=(2,), seeds=DEFAULT_SEEDS) -> dict:
     with ThreadPool(PARALLEL_FITS) as pool:
         fits = pool.map(inheritable_thread_target(scaled.sparkSession)(fit), [(k, seed) for k in ks for seed in seeds], chunksize=1)
         best = dict(zip(ks, pool.map(inheritable_thread_target(scaled.sparkSession)(settle), ks, chunksize=1)))
-    points.unpersist()
     data.unpersist()
     missing = [k for k in ks if best[k] is None]
     if missing:

@@ -55,6 +55,20 @@ def test_kmeans_recovers_planted_groups_and_is_valid(spark):
     assert fit["wcss"] == pytest.approx(wcss)
 
 
+def test_starts_get_points_that_kmeans_keeps_itself(spark, monkeypatch):
+    cached = []
+
+    class Watched(cluster.KMeans):
+        def fit(self, dataset, params=None):
+            cached.append(dataset.storageLevel.useMemory)
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(cluster, "KMeans", Watched)
+    cluster.best_kmeans(_two_groups(spark)[0], ("x", "y", "z"), [2], seeds=(1, 2))
+    # KMeans decodes a cached DataFrame anew in every step.
+    assert cached == [False, False]
+
+
 def test_silhouette_matches_brute_force(spark):
     _, pts = _two_groups(spark, 25)
     # Equal points, and a cluster with a single member.
